@@ -51,3 +51,19 @@ def round2(c, digits: int = 2) -> Column:
 def bround2(c, digits: int = 2) -> Column:
     """Half to even, as pandas / numpy rounding."""
     return F.bround(_col(c), digits)
+
+
+def literal_rows(columns: list[tuple[str, str]], rows: list[tuple]) -> Column:
+    """Generator of fixed rows from one input row: ``select(literal_rows(...))``.
+
+    ``columns`` are (name, type) pairs; each row is a tuple of Columns or
+    plain values.  Used to unpivot one-row aggregates into labelled rows.
+    """
+    structs = []
+    for row in rows:
+        fields = []
+        for (name, dtype), value in zip(columns, row):
+            v = value if isinstance(value, Column) else F.lit(value)
+            fields.append(v.cast(dtype).alias(name))
+        structs.append(F.struct(*fields))
+    return F.inline(F.array(*structs))
