@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.functions.stats import exact_quantiles
-from tillwise.operators import briefing, dashboard, marts, marts_sql, measures
+from tillwise.operators import anomaly, briefing, dashboard, forecast, marts, marts_sql, measures, quality
 from tillwise.operators.expressions import evaluate_expressions
-from tillwise.plans.warehouse import Warehouse, warehouse
+from tillwise.plans.warehouse import ENTITIES, Warehouse, warehouse
 
 
 def _memo(w: Warehouse, name: str, build):
@@ -517,3 +517,120 @@ def briefing_top_products(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def health_tier_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
     return briefing.health_tier_summary(_health(warehouse(spark, raw_dir)))
+
+
+# --------------------------------------------------------------------------
+# Bronze and data quality
+# --------------------------------------------------------------------------
+
+def _union_all(frames: list[DataFrame]) -> DataFrame:
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
+def bronze_ingest(spark: SparkSession, raw_dir: str, run_id: str = "adhoc") -> DataFrame:
+    """Write the seven bronze tables for ``run_id`` and report files and lines loaded."""
+    from tillwise.sources.bronze import ingest_summary, write_bronze
+    from tillwise.sources.layers import default_store
+    w = warehouse(spark, raw_dir)
+    store = default_store(spark)
+    parts = []
+    for entity in ENTITIES:
+        write_bronze(store, w.raw(entity), entity, run_id)
+        written = store.read("bronze", entity).where(F.col("run_id") == run_id)
+        parts.append(ingest_summary(entity, written))
+    return _union_all(parts)
+
+
+def schema_drift_log(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per feed file: missing expected columns and unexpected extra columns."""
+    from tillwise.sources.bronze import schema_drift
+    w = warehouse(spark, raw_dir)
+    return _union_all([schema_drift(w.raw(e), e) for e in ENTITIES])
+
+
+def dq_nulls(spark: SparkSession, raw_dir: str) -> DataFrame:
+    w = warehouse(spark, raw_dir)
+    return _union_all([quality.dq_nulls(w.bronze(e), e) for e in ENTITIES])
+
+
+def dq_duplicates(spark: SparkSession, raw_dir: str) -> DataFrame:
+    w = warehouse(spark, raw_dir)
+    return _union_all([quality.dq_duplicates(w.bronze(e), e) for e in ENTITIES])
+
+
+def dq_ranges(spark: SparkSession, raw_dir: str) -> DataFrame:
+    w = warehouse(spark, raw_dir)
+    return _union_all([r for e in ENTITIES if (r := quality.dq_ranges(w.bronze(e), e)) is not None])
+
+
+def dq_referential(spark: SparkSession, raw_dir: str) -> DataFrame:
+    w = warehouse(spark, raw_dir)
+    return quality.dq_referential({e: w.bronze(e) for e in ENTITIES})
+
+
+def dq_reconciliation(spark: SparkSession, raw_dir: str) -> DataFrame:
+    w = warehouse(spark, raw_dir)
+    landed = w.table("landed_files")
+    return _union_all([quality.dq_reconciliation(e, w.raw(e), landed, w.bronze(e), w.silver(e)) for e in ENTITIES])
+
+
+def _report(w: Warehouse) -> DataFrame:
+    def build():
+        spark, raw_dir = w.spark, w.raw_dir
+        return _keep(w, quality.quality_report(
+            {e: w.bronze(e) for e in ENTITIES}, dq_nulls(spark, raw_dir), dq_duplicates(spark, raw_dir),
+            dq_ranges(spark, raw_dir), dq_referential(spark, raw_dir), dq_reconciliation(spark, raw_dir)))
+    return _memo(w, "quality_report", build)
+
+
+def quality_report(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Every quality check of every entity in one table."""
+    return _report(warehouse(spark, raw_dir))
+
+
+def quality_status_gate(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Counts per severity, overall status and whether downstream phases run."""
+    return quality.quality_status(_report(warehouse(spark, raw_dir)))
+
+
+# --------------------------------------------------------------------------
+# Anomalies and forecasts
+# --------------------------------------------------------------------------
+
+def anomaly_iqr(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Order lines with net sales outside the interquartile fences."""
+    return anomaly.anomaly_iqr(warehouse(spark, raw_dir).silver_orders, "net_sales")
+
+
+def anomaly_zscore(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Products whose unit margin is more than three standard deviations out."""
+    return anomaly.anomaly_zscore(warehouse(spark, raw_dir).silver_products)
+
+
+def anomaly_isolation_forest(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The 5 % most isolated order lines over net sales, discount and quantity."""
+    return anomaly.anomaly_isolation_forest(warehouse(spark, raw_dir).silver_orders)
+
+
+def anomaly_suite(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """All detectors in one table with deterministic ids."""
+    w = warehouse(spark, raw_dir)
+    return _memo(w, "anomaly_suite", lambda: anomaly.anomaly_suite(w.silver_orders, w.silver_products))
+
+
+def forecast_holt(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Daily net sales and a 30-day Holt forecast with a 95 % band."""
+    return forecast.forecast(warehouse(spark, raw_dir).silver_orders, "HOLT")
+
+
+def forecast_regression(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Daily net sales and a 30-day linear-trend forecast with a prediction interval."""
+    return forecast.forecast(warehouse(spark, raw_dir).silver_orders, "REGRESSION")
+
+
+def forecast_by_channel(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Holt forecast of daily net sales for every sales channel."""
+    return forecast.forecast(warehouse(spark, raw_dir).silver_orders, "HOLT", keys=["channel"])
