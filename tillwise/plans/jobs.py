@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.functions.stats import exact_quantiles
-from tillwise.operators import anomaly, briefing, dashboard, forecast, marts, marts_sql, measures, quality
+from tillwise.operators import anomaly, briefing, dashboard, forecast, marts, marts_sql, measures, modeling, quality
 from tillwise.operators.expressions import evaluate_expressions
 from tillwise.plans.warehouse import ENTITIES, Warehouse, warehouse
 
@@ -634,3 +634,120 @@ def forecast_regression(spark: SparkSession, raw_dir: str) -> DataFrame:
 def forecast_by_channel(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Holt forecast of daily net sales for every sales channel."""
     return forecast.forecast(warehouse(spark, raw_dir).silver_orders, "HOLT", keys=["channel"])
+
+
+# --------------------------------------------------------------------------
+# Any-table model over the silver tables and the uploaded workbook
+# --------------------------------------------------------------------------
+
+MODEL_TABLES = ("orders", "customers", "products", "payments", "returns", "inventory", "marketing")
+
+
+def _model(w: Warehouse) -> dict:
+    def build():
+        frames = {e: w.silver(e).drop("source_file", "raw_row") for e in MODEL_TABLES}
+        frames["workbook"] = _keep(w, modeling.clean_sheet(w.table("workbook_orders")))
+        infos = [modeling.profile_table(name, df) for name, df in frames.items()]
+        classes = modeling.classify(infos, modeling.key_links(infos))
+        links = modeling.relationships(infos, classes)
+        lows = [t.min_date for t in infos if t.min_date is not None]
+        highs = [t.max_date for t in infos if t.max_date is not None]
+        return {"tables": infos, "classes": classes, "links": links,
+                "lo": min(lows) if lows else None, "hi": max(highs) if highs else None}
+    return _memo(w, "model", build)
+
+
+def column_profile(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Type, null and distinct counts, samples and role flags of every model column."""
+    m = _model(warehouse(spark, raw_dir))
+    rows = [(c.table, c.name, c.dtype, c.null_count, c.unique_count, c.is_key, c.is_metric, c.is_date,
+             c.is_category, c.samples) for t in m["tables"] for c in t.columns]
+    return spark.createDataFrame(rows, "table_name string, column_name string, dtype string, null_count bigint, "
+                                       "unique_count bigint, is_key boolean, is_metric boolean, is_date boolean, "
+                                       "is_category boolean, samples array<string>")
+
+
+def table_keys(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Primary or two-column key and first date column with its range, per model table."""
+    m = _model(warehouse(spark, raw_dir))
+    rows = [(t.name, t.rows, t.primary_key, t.composite_key, t.date_column, t.min_date, t.max_date)
+            for t in m["tables"]]
+    return spark.createDataFrame(rows, "table_name string, row_count bigint, primary_key string, "
+                                       "composite_key array<string>, date_column string, min_date date, max_date date")
+
+
+def classify_tables(spark: SparkSession, raw_dir: str) -> DataFrame:
+    m = _model(warehouse(spark, raw_dir))
+    rows = [(name, kind, metrics, dims) for name, (kind, metrics, dims) in m["classes"].items()]
+    return spark.createDataFrame(rows, "table_name string, table_type string, metric_count int, dimension_links int")
+
+
+def infer_relationships(spark: SparkSession, raw_dir: str) -> DataFrame:
+    m = _model(warehouse(spark, raw_dir))
+    rows = [(lk.from_table, lk.from_column, lk.to_table, lk.to_column, lk.cardinality, lk.cross_filtering)
+            for lk in m["links"]]
+    return spark.createDataFrame(rows, "from_table string, from_column string, to_table string, to_column string, "
+                                       "cardinality string, cross_filtering string")
+
+
+def calendar_dim(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Whole years of days covering every date found in the model tables."""
+    m = _model(warehouse(spark, raw_dir))
+    return modeling.calendar(spark, m["lo"], m["hi"])
+
+
+def decompose_flat(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Customer and product dimensions split off the workbook sheet, with the fact."""
+    w = warehouse(spark, raw_dir)
+    sheet = _keep(w, modeling.clean_sheet(w.table("workbook_orders")))
+    parts = modeling.decompose_flat(sheet)
+    rows = [(name, df.count(), key) for name, df, key in parts]
+    return spark.createDataFrame(rows, "table_name string, row_count bigint, key_column string")
+
+
+def synthesize_measures(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Measure catalog of the inferred model, with current values where the
+    measure language can evaluate them (one aggregate pass per fact)."""
+    w = warehouse(spark, raw_dir)
+    m = _model(w)
+    catalog = modeling.measure_catalog(m["tables"], m["classes"], m["links"], m["hi"] is not None)
+    by_table = {t.name: t.df for t in m["tables"]}
+    values = {}
+    for table in dict.fromkeys(item["table_name"] for item in catalog):
+        items = [(i, item["expression"]) for i, item in enumerate(catalog)
+                 if item["table_name"] == table and item["evaluable"]]
+        if items:
+            for r in evaluate_expressions(by_table[table], table, items).collect():
+                values[r["expr_id"]] = r["value"]
+    rows = [(c["table_name"], c["measure_name"], c["expression"], c["category"], c["format_string"], values.get(i))
+            for i, c in enumerate(catalog)]
+    return spark.createDataFrame(rows, "table_name string, measure_name string, expression string, category string, "
+                                       "format_string string, value double")
+
+
+def model_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
+    m = _model(warehouse(spark, raw_dir))
+    has_calendar = any(t.date_column for t in m["tables"])
+    cal_rows = modeling.calendar(spark, m["lo"], m["hi"]).count() if has_calendar else 0
+    kinds = [k for k, _, _ in m["classes"].values()]
+    row = (len(m["tables"]) + (1 if has_calendar else 0), sum(t.rows for t in m["tables"]) + cal_rows,
+           len(m["links"]), kinds.count("fact"), kinds.count("dimension") + (1 if has_calendar else 0), has_calendar)
+    return spark.createDataFrame([row], "table_count int, total_rows bigint, relationship_count int, fact_count int, "
+                                        "dimension_count int, has_calendar boolean")
+
+
+def any_table_model(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Dashboard manifest of the inferred model: KPIs, trend and top lists of its main fact."""
+    m = _model(warehouse(spark, raw_dir))
+    fact = modeling.pick_fact(m["tables"], m["classes"])
+    return modeling.dashboard_manifest(fact)
+
+
+def safe_preview(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """First 50 workbook rows as display text."""
+    return modeling.safe_preview(warehouse(spark, raw_dir).table("workbook_orders"))
+
+
+def workbook_import(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Canonical typed order lines from the uploaded workbook sheet."""
+    return modeling.workbook_import(warehouse(spark, raw_dir).table("workbook_orders"))
