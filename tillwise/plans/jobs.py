@@ -530,12 +530,20 @@ def _union_all(frames: list[DataFrame]) -> DataFrame:
     return out
 
 
+def store_for(spark: SparkSession, raw_dir: str):
+    """The session's layer store for one feed folder."""
+    import hashlib
+
+    from tillwise.sources.layers import LayerStore, default_store
+    digest = hashlib.sha1(raw_dir.rstrip("/").encode()).hexdigest()[:12]
+    return LayerStore(spark, f"{default_store(spark).root}/{digest}")
+
+
 def bronze_ingest(spark: SparkSession, raw_dir: str, run_id: str = "adhoc") -> DataFrame:
     """Write the seven bronze tables for ``run_id`` and report files and lines loaded."""
     from tillwise.sources.bronze import ingest_summary, write_bronze
-    from tillwise.sources.layers import default_store
     w = warehouse(spark, raw_dir)
-    store = default_store(spark)
+    store = store_for(spark, raw_dir)
     parts = []
     for entity in ENTITIES:
         write_bronze(store, w.raw(entity), entity, run_id)
@@ -551,38 +559,57 @@ def schema_drift_log(spark: SparkSession, raw_dir: str) -> DataFrame:
     return _union_all([schema_drift(w.raw(e), e) for e in ENTITIES])
 
 
-def dq_nulls(spark: SparkSession, raw_dir: str) -> DataFrame:
-    w = warehouse(spark, raw_dir)
+def _dq_nulls(w: Warehouse) -> DataFrame:
     return _union_all([quality.dq_nulls(w.bronze(e), e) for e in ENTITIES])
 
 
-def dq_duplicates(spark: SparkSession, raw_dir: str) -> DataFrame:
-    w = warehouse(spark, raw_dir)
+def _dq_duplicates(w: Warehouse) -> DataFrame:
     return _union_all([quality.dq_duplicates(w.bronze(e), e) for e in ENTITIES])
 
 
-def dq_ranges(spark: SparkSession, raw_dir: str) -> DataFrame:
-    w = warehouse(spark, raw_dir)
+def _dq_ranges(w: Warehouse) -> DataFrame:
     return _union_all([r for e in ENTITIES if (r := quality.dq_ranges(w.bronze(e), e)) is not None])
 
 
-def dq_referential(spark: SparkSession, raw_dir: str) -> DataFrame:
-    w = warehouse(spark, raw_dir)
+def _dq_referential(w: Warehouse) -> DataFrame:
     return quality.dq_referential({e: w.bronze(e) for e in ENTITIES})
 
 
-def dq_reconciliation(spark: SparkSession, raw_dir: str) -> DataFrame:
-    w = warehouse(spark, raw_dir)
+def _dq_reconciliation(w: Warehouse) -> DataFrame:
     landed = w.table("landed_files")
     return _union_all([quality.dq_reconciliation(e, w.raw(e), landed, w.bronze(e), w.silver(e)) for e in ENTITIES])
 
 
+def dq_nulls(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Missing values per required column of each bronze entity."""
+    return _dq_nulls(warehouse(spark, raw_dir))
+
+
+def dq_duplicates(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Rows sharing their business key, per entity."""
+    return _dq_duplicates(warehouse(spark, raw_dir))
+
+
+def dq_ranges(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Numbers outside their allowed range, per entity and column."""
+    return _dq_ranges(warehouse(spark, raw_dir))
+
+
+def dq_referential(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Orphan references from child to parent entities."""
+    return _dq_referential(warehouse(spark, raw_dir))
+
+
+def dq_reconciliation(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Landed lines against bronze and silver rows, per entity."""
+    return _dq_reconciliation(warehouse(spark, raw_dir))
+
+
 def _report(w: Warehouse) -> DataFrame:
     def build():
-        spark, raw_dir = w.spark, w.raw_dir
         return _keep(w, quality.quality_report(
-            {e: w.bronze(e) for e in ENTITIES}, dq_nulls(spark, raw_dir), dq_duplicates(spark, raw_dir),
-            dq_ranges(spark, raw_dir), dq_referential(spark, raw_dir), dq_reconciliation(spark, raw_dir)))
+            {e: w.bronze(e) for e in ENTITIES}, _dq_nulls(w), _dq_duplicates(w), _dq_ranges(w),
+            _dq_referential(w), _dq_reconciliation(w)))
     return _memo(w, "quality_report", build)
 
 
@@ -751,3 +778,72 @@ def safe_preview(spark: SparkSession, raw_dir: str) -> DataFrame:
 def workbook_import(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Canonical typed order lines from the uploaded workbook sheet."""
     return modeling.workbook_import(warehouse(spark, raw_dir).table("workbook_orders"))
+
+
+# --------------------------------------------------------------------------
+# Batch writes
+# --------------------------------------------------------------------------
+
+def star_build(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Write the eight dimensions and five facts; report rows per table."""
+    from tillwise.plans.batch import write_star
+    return write_star(warehouse(spark, raw_dir), store_for(spark, raw_dir))
+
+
+def export_marts(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Export the star schema and every mart as headed CSV folders with row counts."""
+    from tillwise.plans.batch import MART_TABLES, STAR_TABLES, export_csv
+    w = warehouse(spark, raw_dir)
+    tables = {name: getattr(w, name) for name in STAR_TABLES}
+    tables.update({name: globals()[name](spark, raw_dir) for name in MART_TABLES})
+    return export_csv(tables, store_for(spark, raw_dir))
+
+
+def warehouse_batch_run(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Full batch: bronze, gate, silver, gold, marts, anomalies, forecast, export, audit."""
+    from tillwise.plans.batch import run_id_for
+    from tillwise.plans.batch import warehouse_batch_run as run
+    return run(spark, raw_dir, store_for(spark, raw_dir), run_id_for(raw_dir))
+
+
+def file_registry_upsert(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Merge the landed-file log into the persistent registry of the 100 newest files."""
+    from tillwise.plans.batch import merge_registry
+    return merge_registry(store_for(spark, raw_dir), warehouse(spark, raw_dir).table("landed_files"))
+
+
+# --------------------------------------------------------------------------
+# Streaming ingestion of landed files
+# --------------------------------------------------------------------------
+
+LANDED_MANIFESTS = "landed_files*.parquet"
+
+
+def _stream(spark: SparkSession, raw_dir: str, refresh: bool):
+    from tillwise.streaming.ingest import BronzeStream, feed_line_source, new_stream_root
+    from tillwise.streaming.refresh import refresh_after_batch
+    w = warehouse(spark, raw_dir)
+    key = "stream_refresh" if refresh else "stream_ingest"
+
+    def build():
+        stream = BronzeStream(spark, new_stream_root(spark, key), feed_line_source(spark, raw_dir),
+                              after_batch=refresh_after_batch(raw_dir) if refresh else None)
+        stream.run(raw_dir, glob=LANDED_MANIFESTS)
+        return stream
+    return _memo(w, key, build)
+
+
+def stream_ingest(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Stream the landed-file log and append each accepted file's lines to bronze once."""
+    return _stream(spark, raw_dir, refresh=False).summary()
+
+
+def stream_refresh(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Stream with a gate, silver and mart rebuild after every batch; the final daily financials."""
+    from tillwise.streaming.refresh import refreshed_mart
+    return refreshed_mart(_stream(spark, raw_dir, refresh=True))
+
+
+def stream_run_log(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """One audit row per ingestion micro-batch."""
+    return _stream(spark, raw_dir, refresh=False).run_log()
