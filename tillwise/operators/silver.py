@@ -189,3 +189,86 @@ SILVER_BUILDERS = {
     "inventory": silver_inventory,
     "marketing": silver_marketing,
 }
+
+
+# --------------------------------------------------------------------------
+# Reference SQL (DuckDB) of the silver tables, used by tests
+# --------------------------------------------------------------------------
+
+def _silver_ctes() -> dict[str, str]:
+    from tillwise.functions.sqltext import blank, clip, date, label, lines, number, ratio_pos
+    last = "QUALIFY row_number() OVER (PARTITION BY {k} ORDER BY source_file DESC, raw_row DESC) = 1"
+    return {
+        "o_parsed": (
+            f"SELECT {blank('order_id')} AS order_id, {blank('customer_id')} AS customer_id, "
+            f"{blank('product_id')} AS product_id, {date('order_date')} AS order_date, "
+            f"{number('quantity')} AS quantity, {number('unit_price')} AS unit_price, "
+            f"{number('discount')} AS discount_raw, {label('channel')} AS channel, {label('location')} AS location, "
+            f"upper({blank('status')}) AS status, source_file, raw_row FROM {lines('raw_orders')}"),
+        "o_scale": ("SELECT CASE WHEN quantile_cont(discount_raw, 0.5) > 1 THEN 100.0 ELSE 1.0 END AS s "
+                    "FROM o_parsed WHERE discount_raw IS NOT NULL"),
+        "o_disc": ("SELECT o_parsed.*, CASE WHEN discount_raw IS NOT NULL THEN "
+                   "least(greatest(discount_raw / s, 0.0), 1.0) END AS discount_pct FROM o_parsed, o_scale"),
+        "silver_orders": (
+            "SELECT order_id, customer_id, product_id, order_date, quantity, unit_price, discount_pct, channel, "
+            "location, status, quantity * unit_price AS gross_revenue, "
+            "quantity * unit_price * coalesce(discount_pct, 0.0) AS discount_amount, "
+            "quantity * unit_price - quantity * unit_price * coalesce(discount_pct, 0.0) AS net_sales, "
+            "source_file, raw_row FROM o_disc WHERE order_id IS NOT NULL AND order_date IS NOT NULL "
+            "AND quantity IS NOT NULL AND unit_price IS NOT NULL"),
+        "silver_customers": (
+            f"SELECT {blank('customer_id')} AS customer_id, {blank('name')} AS name, lower({blank('email')}) AS email, "
+            f"{label('city')} AS city, {label('region')} AS region, {date('signup_date')} AS signup_date, "
+            f"{label('segment')} AS segment, source_file FROM {lines('raw_customers')} "
+            f"WHERE {blank('customer_id')} IS NOT NULL " + last.format(k=blank("customer_id"))),
+        "silver_products": (
+            f"SELECT product_id, product_name, category, subcategory, supplier, cost, selling_price, "
+            f"{ratio_pos('selling_price - cost', 'selling_price')} AS margin_pct, source_file FROM ("
+            f"SELECT {blank('product_id')} AS product_id, {blank('product_name')} AS product_name, "
+            f"{label('category')} AS category, {label('subcategory')} AS subcategory, {label('supplier')} AS supplier, "
+            f"{clip(number('cost'))} AS cost, {clip(number('selling_price'))} AS selling_price, source_file "
+            f"FROM {lines('raw_products')} WHERE {blank('product_id')} IS NOT NULL "
+            + last.format(k=blank("product_id")) + ")"),
+        "silver_payments": (
+            f"SELECT {blank('payment_id')} AS payment_id, {blank('order_id')} AS order_id, "
+            f"{date('payment_date')} AS payment_date, {label('payment_method')} AS payment_method, "
+            f"{clip(number('amount'))} AS amount, upper({blank('payment_status')}) AS payment_status, failure_reason, "
+            f"source_file FROM {lines('raw_payments')} WHERE {blank('payment_id')} IS NOT NULL "
+            f"AND {blank('order_id')} IS NOT NULL " + last.format(k=blank("payment_id"))),
+        "silver_returns": (
+            f"SELECT {blank('return_id')} AS return_id, {blank('order_id')} AS order_id, "
+            f"{blank('product_id')} AS product_id, {date('return_date')} AS return_date, "
+            f"{clip(number('quantity_returned'))} AS quantity_returned, {label('return_reason')} AS return_reason, "
+            f"source_file FROM {lines('raw_returns')} WHERE {blank('return_id')} IS NOT NULL "
+            f"AND {blank('order_id')} IS NOT NULL " + last.format(k=blank("return_id"))),
+        "silver_inventory": (
+            f"SELECT * FROM (SELECT {blank('product_id')} AS product_id, {label('warehouse')} AS warehouse, "
+            f"{date('snapshot_date')} AS snapshot_date, {clip(number('units_available'))} AS units_available, "
+            f"{clip(number('units_reserved'))} AS units_reserved, {clip(number('units_sold'))} AS units_sold, "
+            f"source_file, raw_row FROM {lines('raw_inventory')}) "
+            "WHERE product_id IS NOT NULL AND warehouse IS NOT NULL AND snapshot_date IS NOT NULL"),
+        "silver_marketing": (
+            f"SELECT *, {ratio_pos('clicks', 'impressions')} AS ctr FROM (SELECT {blank('campaign_id')} AS campaign_id, "
+            f"{date('date')} AS date, {label('channel')} AS channel, {clip(number('spend'))} AS spend, "
+            f"{clip(number('impressions'))} AS impressions, {clip(number('clicks'))} AS clicks, "
+            f"{clip(number('orders_attributed'))} AS orders_attributed, "
+            f"{clip(number('revenue_attributed'))} AS revenue_attributed, source_file, raw_row "
+            f"FROM {lines('raw_marketing')}) WHERE campaign_id IS NOT NULL AND date IS NOT NULL"),
+    }
+
+
+SILVER_CTES = _silver_ctes()
+
+
+def _silver_sql(name: str) -> str:
+    from tillwise.functions.sqltext import with_ctes
+    return with_ctes(SILVER_CTES, f"SELECT * FROM {name}")
+
+
+SILVER_ORDERS_SQL = _silver_sql("silver_orders")
+SILVER_CUSTOMERS_SQL = _silver_sql("silver_customers")
+SILVER_PRODUCTS_SQL = _silver_sql("silver_products")
+SILVER_PAYMENTS_SQL = _silver_sql("silver_payments")
+SILVER_RETURNS_SQL = _silver_sql("silver_returns")
+SILVER_INVENTORY_SQL = _silver_sql("silver_inventory")
+SILVER_MARKETING_SQL = _silver_sql("silver_marketing")

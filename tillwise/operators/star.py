@@ -181,3 +181,86 @@ def fact_marketing(marketing: DataFrame, campaigns: DataFrame, lookups: DataFram
         "spend", "impressions", "clicks", "orders_attributed", "revenue_attributed", "ctr",
         ratio_pos("orders_attributed", "clicks").alias("conversion_rate"),
         ratio_pos("revenue_attributed", "spend").alias("roas"))
+
+
+# --------------------------------------------------------------------------
+# Reference SQL (DuckDB) of the star schema, used by tests
+# --------------------------------------------------------------------------
+
+def _star_ctes() -> dict[str, str]:
+    from tillwise.operators.silver import SILVER_CTES
+    ctes = dict(SILVER_CTES)
+    ctes.update({
+        "dim_customer": ("SELECT CAST(row_number() OVER (ORDER BY customer_id) AS INTEGER) AS customer_key, customer_id, "
+                         "name, email, city, region, signup_date, segment FROM silver_customers"),
+        "dim_product": ("SELECT CAST(row_number() OVER (ORDER BY product_id) AS INTEGER) AS product_key, product_id, "
+                        "product_name, category, subcategory, supplier, cost, selling_price FROM silver_products"),
+        "lookup_values": (
+            "SELECT DISTINCT 'channel' AS dimension, channel AS value FROM silver_orders WHERE channel IS NOT NULL "
+            "UNION SELECT DISTINCT 'location', location FROM silver_orders WHERE location IS NOT NULL "
+            "UNION SELECT DISTINCT 'supplier', supplier FROM silver_products WHERE supplier IS NOT NULL "
+            "UNION SELECT DISTINCT 'payment_method', payment_method FROM silver_payments "
+            "WHERE payment_method IS NOT NULL"),
+        "dim_lookups": (
+            "SELECT dimension, value, CAST(row_number() OVER (PARTITION BY dimension ORDER BY value) AS INTEGER) "
+            "AS value_key, CASE WHEN dimension = 'location' THEN regexp_extract(trim(value), '(\\S+)$', 1) END "
+            "AS region FROM lookup_values"),
+        "dim_campaign": (
+            "SELECT CAST(row_number() OVER (ORDER BY campaign_id) AS INTEGER) AS campaign_key, campaign_id, channel "
+            "FROM (SELECT campaign_id, arg_min(channel, (source_file, raw_row)) AS channel FROM silver_marketing "
+            "GROUP BY campaign_id)"),
+        "order_lines": (
+            "SELECT o.*, o.quantity * p.cost AS cogs, o.net_sales - coalesce(o.quantity * p.cost, 0.0) AS gross_profit, "
+            "CASE WHEN o.net_sales > 0 THEN (o.net_sales - coalesce(o.quantity * p.cost, 0.0)) / o.net_sales END "
+            "AS gross_margin_pct, CAST(strftime(o.order_date, '%Y%m%d') AS INTEGER) AS date_key, dc.customer_key, "
+            "dp.product_key, ch.value_key AS channel_key, lo.value_key AS location_key "
+            "FROM silver_orders o LEFT JOIN silver_products p ON o.product_id = p.product_id "
+            "LEFT JOIN dim_customer dc ON o.customer_id = dc.customer_id "
+            "LEFT JOIN dim_product dp ON o.product_id = dp.product_id "
+            "LEFT JOIN dim_lookups ch ON ch.dimension = 'channel' AND ch.value = o.channel "
+            "LEFT JOIN dim_lookups lo ON lo.dimension = 'location' AND lo.value = o.location"),
+        "first_price": ("SELECT order_id, arg_min(unit_price, (source_file, raw_row)) AS order_unit_price "
+                        "FROM silver_orders GROUP BY order_id"),
+        "return_lines": (
+            "SELECT r.return_id, r.order_id, r.product_id, dp.product_key, r.return_date, "
+            "CAST(strftime(r.return_date, '%Y%m%d') AS INTEGER) AS date_key, r.quantity_returned, f.order_unit_price, "
+            "r.quantity_returned * coalesce(f.order_unit_price, 0.0) AS return_value, r.return_reason "
+            "FROM silver_returns r LEFT JOIN first_price f ON r.order_id = f.order_id "
+            "LEFT JOIN dim_product dp ON r.product_id = dp.product_id"),
+    })
+    return ctes
+
+
+STAR_CTES = _star_ctes()
+
+
+def _star_sql(body: str) -> str:
+    from tillwise.functions.sqltext import with_ctes
+    return with_ctes(STAR_CTES, body)
+
+
+DIM_CUSTOMER_SQL = _star_sql("SELECT * FROM dim_customer")
+DIM_PRODUCT_SQL = _star_sql("SELECT * FROM dim_product")
+DIM_LOOKUPS_SQL = _star_sql("SELECT * FROM dim_lookups")
+DIM_CAMPAIGN_SQL = _star_sql("SELECT * FROM dim_campaign")
+FACT_ORDERS_SQL = _star_sql("SELECT " + ", ".join(FACT_ORDER_COLUMNS) + " FROM order_lines")
+FACT_PAYMENTS_SQL = _star_sql(
+    "SELECT payment_id, order_id, CAST(strftime(payment_date, '%Y%m%d') AS INTEGER) AS date_key, "
+    "l.value_key AS payment_method_key, amount, payment_status, failure_reason FROM silver_payments p "
+    "LEFT JOIN dim_lookups l ON l.dimension = 'payment_method' AND l.value = p.payment_method")
+FACT_RETURNS_SQL = _star_sql(
+    "SELECT return_id, order_id, product_key, date_key, quantity_returned, order_unit_price, return_value, "
+    "return_reason FROM return_lines")
+FACT_INVENTORY_SQL = _star_sql(
+    "SELECT i.source_file, i.raw_row, dp.product_key, s.value_key AS supplier_key, i.warehouse, "
+    "CAST(strftime(i.snapshot_date, '%Y%m%d') AS INTEGER) AS date_key, i.units_available, i.units_reserved, "
+    "i.units_sold, i.units_available * dp.cost AS inventory_value, i.units_available = 0 AS is_stockout "
+    "FROM silver_inventory i LEFT JOIN dim_product dp ON i.product_id = dp.product_id "
+    "LEFT JOIN dim_lookups s ON s.dimension = 'supplier' AND s.value = dp.supplier")
+FACT_MARKETING_SQL = _star_sql(
+    "SELECT m.source_file, m.raw_row, c.campaign_key, l.value_key AS channel_key, "
+    "CAST(strftime(m.date, '%Y%m%d') AS INTEGER) AS date_key, spend, impressions, clicks, orders_attributed, "
+    "revenue_attributed, ctr, CASE WHEN clicks > 0 THEN orders_attributed / clicks END AS conversion_rate, "
+    "CASE WHEN spend > 0 THEN revenue_attributed / spend END AS roas FROM silver_marketing m "
+    "LEFT JOIN dim_campaign c ON m.campaign_id = c.campaign_id "
+    "LEFT JOIN dim_lookups l ON l.dimension = 'channel' AND l.value = m.channel")
