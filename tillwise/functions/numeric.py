@@ -67,3 +67,15 @@ def literal_rows(columns: list[tuple[str, str]], rows: list[tuple]) -> Column:
             fields.append(v.cast(dtype).alias(name))
         structs.append(F.struct(*fields))
     return F.inline(F.array(*structs))
+
+
+def round_scaled_even(c, digits: int) -> Column:
+    """Half-to-even rounding of the scaled double (``rint(x * 10^d) / 10^d``).
+
+    This is how array rounding in pandas and numpy behaves: 121.725 stored
+    as 121.72500000000001 scales to exactly 12172.5 and rounds to 121.72,
+    where rounding the decimal text (Spark ``bround``, Python ``round``)
+    gives 121.73.
+    """
+    scale = float(10 ** digits)
+    return F.bround(_col(c) * scale, 0) / scale

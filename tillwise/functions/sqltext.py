@@ -54,3 +54,9 @@ def lines(table: str) -> str:
 
 def with_ctes(ctes: dict[str, str], body: str) -> str:
     return "WITH " + ",\n".join(f"{name} AS ({sql})" for name, sql in ctes.items()) + "\n" + body
+
+
+def bround(expr: str, digits: int) -> str:
+    """Half-to-even rounding of the scaled double, as pandas and Spark ``bround`` do."""
+    scale = 10 ** digits
+    return f"(round_even(({expr}) * {scale}, 0) / {scale})"

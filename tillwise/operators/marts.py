@@ -16,7 +16,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.functions.numeric import literal_rows, ratio_pos
+from tillwise.functions.numeric import literal_rows, ratio_pos, round_scaled_even
 from tillwise.functions.stats import exact_quantiles
 
 DISCOUNT_THRESHOLD = 0.25
@@ -279,17 +279,17 @@ def inventory_risk(inventory: DataFrame, products: DataFrame, lines: DataFrame)
             .join(daily_demand(lines), "product_id", "left")
             .withColumn("avg_daily_demand", F.coalesce("avg_daily_demand", _z())))
     units, demand, sold = F.col("units_available"), F.col("avg_daily_demand"), F.col("total_units_sold")
-    doi = F.bround(F.when(demand != 0, units / demand), 1)
+    doi = round_scaled_even(F.when(demand != 0, units / demand), 1)
     dead = (units > 0) & (sold == 0)
     tier = (F.when(units == 0, "HIGH - Stockout").when(F.col("days_of_inventory") < 7, "HIGH - Low Stock")
             .when(F.col("is_dead_stock"), "MEDIUM - Dead Stock")
             .when(F.col("days_of_inventory") <= 30, "MEDIUM - Watch").otherwise("LOW"))
     return (base.withColumn("inventory_value", units * F.coalesce("cost", _z()))
             .withColumn("days_of_inventory", doi)
-            .withColumn("inventory_turnover", F.bround(F.when(units != 0, demand * 365 / units), 2))
-            .withColumn("sell_through_rate", F.bround(F.when(units + sold != 0, sold / (units + sold)), 4))
+            .withColumn("inventory_turnover", round_scaled_even(F.when(units != 0, demand * 365 / units), 2))
+            .withColumn("sell_through_rate", round_scaled_even(F.when(units + sold != 0, sold / (units + sold)), 4))
             .withColumn("estimated_stockout_impact",
-                        F.bround(F.col("stockout_days") * demand * F.coalesce("selling_price", _z()), 2))
+                        round_scaled_even(F.col("stockout_days") * demand * F.coalesce("selling_price", _z()), 2))
             .withColumn("is_dead_stock", dead)
             .withColumn("risk_tier", tier)
             .select("product_id", "warehouse", "snapshot_date", "product_name", "category", "supplier",
@@ -317,18 +317,18 @@ def marketing_efficiency(marketing: DataFrame, lines: DataFrame) -> DataFrame:
         F.sum("clicks").alias("clicks"), F.sum("orders_attributed").alias("orders_attributed"),
         F.sum("revenue_attributed").alias("revenue_attributed"))
     out = per.crossJoin(F.broadcast(overall_margin(lines)))
-    roas = F.bround(F.when(F.col("spend") != 0, F.col("revenue_attributed") / F.col("spend")), 2)
+    roas = round_scaled_even(F.when(F.col("spend") != 0, F.col("revenue_attributed") / F.col("spend")), 2)
     tier = (F.when(F.col("roas").isNull(), "Unknown").when(F.col("roas") >= 4, "Strong")
             .when(F.col("roas") >= 2.5, "Average").when(F.col("roas") >= 1, "Weak").otherwise("Loss-Making"))
     gp = F.col("revenue_attributed") * F.col("overall_margin")
-    return (out.withColumn("gross_profit", F.bround(gp, 2))
-            .withColumn("ctr", F.bround(F.when(F.col("impressions") != 0, F.col("clicks") / F.col("impressions")), 6))
-            .withColumn("conversion_rate", F.bround(F.when(F.col("clicks") != 0,
+    return (out.withColumn("gross_profit", round_scaled_even(gp, 2))
+            .withColumn("ctr", round_scaled_even(F.when(F.col("impressions") != 0, F.col("clicks") / F.col("impressions")), 6))
+            .withColumn("conversion_rate", round_scaled_even(F.when(F.col("clicks") != 0,
                                                            F.col("orders_attributed") / F.col("clicks")), 6))
-            .withColumn("cac", F.bround(F.when(F.col("orders_attributed") != 0,
+            .withColumn("cac", round_scaled_even(F.when(F.col("orders_attributed") != 0,
                                                F.col("spend") / F.col("orders_attributed")), 2))
             .withColumn("roas", roas)
-            .withColumn("contribution_after_marketing", F.bround(F.col("gross_profit") - F.col("spend"), 2))
+            .withColumn("contribution_after_marketing", round_scaled_even(F.col("gross_profit") - F.col("spend"), 2))
             .withColumn("efficiency_tier", tier)
             .select("campaign_id", "channel", "period_start", "period_end", "spend", "impressions", "clicks",
                     "orders_attributed", "revenue_attributed", "gross_profit", "ctr", "conversion_rate", "cac",
@@ -410,3 +410,95 @@ def investigation_queue(anomalies: DataFrame, profitability: DataFrame, median_m
         F.lit("Review price, supplier cost and discount policy for this product.").alias("recommendation"),
         F.lit("OPEN").alias("status"))
     return a.unionByName(t)
+
+
+# --------------------------------------------------------------------------
+# Reference SQL (DuckDB), used by tests
+# --------------------------------------------------------------------------
+
+def _mart_sql(ctes: dict[str, str], body: str) -> str:
+    from tillwise.functions.sqltext import with_ctes
+    from tillwise.operators.star import STAR_CTES
+    return with_ctes({**STAR_CTES, **ctes}, body)
+
+
+DAILY_FINANCIALS_SQL = _mart_sql({
+    "kept": "SELECT * FROM order_lines WHERE order_date IS NOT NULL AND channel IS NOT NULL AND location IS NOT NULL",
+    "first_line": ("SELECT order_id, arg_min(order_date, (source_file, raw_row)) AS d, "
+                   "arg_min(channel, (source_file, raw_row)) AS c, arg_min(location, (source_file, raw_row)) AS l "
+                   "FROM kept GROUP BY order_id"),
+    "order_returns": "SELECT order_id, sum(return_value) AS rv FROM return_lines GROUP BY order_id",
+    "group_returns": ("SELECT d, c, l, sum(rv) AS rv FROM first_line JOIN order_returns USING (order_id) "
+                      "GROUP BY d, c, l"),
+    "sums": ("SELECT order_date AS d, channel AS c, location AS l, count(DISTINCT order_id) AS order_count, "
+             "sum(gross_revenue) AS gross_revenue, sum(discount_amount) AS discount_amount, sum(net_sales) AS net_sales, "
+             "sum(coalesce(cogs, 0.0)) AS cogs, sum(quantity) AS units_sold FROM kept GROUP BY order_date, channel, "
+             "location"),
+    "joined": ("SELECT s.*, coalesce(g.rv, 0.0) AS return_value, s.net_sales - coalesce(g.rv, 0.0) AS net_revenue "
+               "FROM sums s LEFT JOIN group_returns g ON s.d = g.d AND s.c = g.c AND s.l = g.l"),
+}, "SELECT d AS report_date, c AS channel, l AS region, 'All' AS category, order_count, gross_revenue, "
+   "discount_amount, net_sales, return_value, net_revenue, cogs, net_revenue - cogs AS gross_profit, units_sold, "
+   "CASE WHEN net_revenue > 0 THEN (net_revenue - cogs) / net_revenue END AS gross_margin_pct, "
+   "net_revenue / order_count AS avg_order_value FROM joined")
+
+INVENTORY_RISK_SQL = _mart_sql({
+    "latest": ("SELECT product_id, warehouse, "
+               "arg_max(snapshot_date, (snapshot_date, source_file, raw_row)) AS snapshot_date, "
+               "arg_max(units_available, (snapshot_date, source_file, raw_row)) AS units_available, "
+               "count(*) FILTER (WHERE units_available = 0) AS stockout_days, sum(units_sold) AS total_units_sold "
+               "FROM silver_inventory GROUP BY product_id, warehouse"),
+    "demand": ("SELECT product_id, sum(quantity) / count(DISTINCT order_date) AS d FROM silver_orders "
+               "WHERE product_id IS NOT NULL AND (status IS NULL OR status <> 'CANCELLED') GROUP BY product_id"),
+    "base": ("SELECT l.*, p.product_name, p.category, p.supplier, p.cost, p.selling_price, coalesce(dm.d, 0.0) AS d "
+             "FROM latest l LEFT JOIN silver_products p USING (product_id) LEFT JOIN demand dm USING (product_id)"),
+    "calc": ("SELECT *, (round_even((CASE WHEN d <> 0 THEN units_available / d END) * 10, 0) / 10) AS doi, "
+             "units_available > 0 AND total_units_sold = 0 AS dead FROM base"),
+}, "SELECT product_id, warehouse, snapshot_date, product_name, category, supplier, units_available, "
+   "units_available * coalesce(cost, 0.0) AS inventory_value, stockout_days, d AS avg_daily_demand, "
+   "doi AS days_of_inventory, (round_even((CASE WHEN units_available <> 0 THEN d * 365 / units_available END) * 100, 0) / 100) "
+   "AS inventory_turnover, (round_even((CASE WHEN units_available + total_units_sold <> 0 THEN total_units_sold / "
+   "(units_available + total_units_sold) END) * 10000, 0) / 10000) AS sell_through_rate, "
+   "(round_even((stockout_days * d * coalesce(selling_price, 0.0)) * 100, 0) / 100) AS estimated_stockout_impact, "
+   "dead AS is_dead_stock, CASE WHEN units_available = 0 THEN 'HIGH - Stockout' "
+   "WHEN doi < 7 THEN 'HIGH - Low Stock' WHEN dead THEN 'MEDIUM - Dead Stock' WHEN doi <= 30 THEN 'MEDIUM - Watch' "
+   "ELSE 'LOW' END AS risk_tier FROM calc")
+
+MARKETING_EFFICIENCY_SQL = _mart_sql({
+    "margin": ("SELECT CASE WHEN sum(net_sales) > 0 THEN sum(gross_profit) / sum(net_sales) ELSE 0.25 END AS m "
+               "FROM order_lines"),
+    "per": ("SELECT campaign_id, channel, min(date) AS period_start, max(date) AS period_end, sum(spend) AS spend, "
+            "sum(impressions) AS impressions, sum(clicks) AS clicks, sum(orders_attributed) AS orders_attributed, "
+            "sum(revenue_attributed) AS revenue_attributed FROM silver_marketing WHERE channel IS NOT NULL "
+            "GROUP BY campaign_id, channel"),
+    "calc": ("SELECT per.*, (round_even((revenue_attributed * m) * 100, 0) / 100) AS gross_profit, "
+             "(round_even((CASE WHEN impressions <> 0 THEN clicks / impressions END) * 1000000, 0) / 1000000) AS ctr, "
+             "(round_even((CASE WHEN clicks <> 0 THEN orders_attributed / clicks END) * 1000000, 0) / 1000000) AS conversion_rate, "
+             "(round_even((CASE WHEN orders_attributed <> 0 THEN spend / orders_attributed END) * 100, 0) / 100) AS cac, "
+             "(round_even((CASE WHEN spend <> 0 THEN revenue_attributed / spend END) * 100, 0) / 100) AS roas FROM per, margin"),
+}, "SELECT campaign_id, channel, period_start, period_end, spend, impressions, clicks, orders_attributed, "
+   "revenue_attributed, gross_profit, ctr, conversion_rate, cac, roas, (round_even((gross_profit - spend) * 100, 0) / 100) "
+   "AS contribution_after_marketing, CASE WHEN roas IS NULL THEN 'Unknown' WHEN roas >= 4 THEN 'Strong' "
+   "WHEN roas >= 2.5 THEN 'Average' WHEN roas >= 1 THEN 'Weak' ELSE 'Loss-Making' END AS efficiency_tier FROM calc")
+
+PRODUCT_PROFITABILITY_SQL = _mart_sql({
+    "sales": ("SELECT product_id, sum(net_sales) AS revenue, sum(quantity) AS units_sold, "
+              "sum(discount_amount) AS discount_amount, coalesce(sum(cogs), 0.0) AS cogs, count(*) AS order_count "
+              "FROM order_lines WHERE product_id IS NOT NULL GROUP BY product_id"),
+    "rets": ("SELECT product_id, sum(return_value) AS return_value, sum(quantity_returned) AS quantity_returned "
+             "FROM return_lines WHERE product_id IS NOT NULL GROUP BY product_id"),
+    "stock": ("SELECT product_id, avg(units_available) AS units_in_inventory, "
+              "count(*) FILTER (WHERE units_available = 0) AS stockout_days FROM silver_inventory GROUP BY product_id"),
+    "base": ("SELECT s.*, coalesce(r.return_value, 0.0) AS return_value, "
+             "coalesce(r.quantity_returned, 0.0) AS quantity_returned, st.units_in_inventory, st.stockout_days, "
+             "s.revenue - s.cogs - coalesce(r.return_value, 0.0) AS gross_profit FROM sales s "
+             "LEFT JOIN rets r USING (product_id) LEFT JOIN stock st USING (product_id)"),
+    "ratios": ("SELECT *, CASE WHEN revenue > 0 THEN gross_profit / revenue END AS gross_margin_pct, "
+               "CASE WHEN units_sold > 0 THEN quantity_returned / units_sold END AS return_rate FROM base"),
+    "med": ("SELECT quantile_cont(revenue, 0.5) AS mr, quantile_cont(gross_margin_pct, 0.5) AS mm FROM ratios"),
+}, "SELECT r.product_id, p.product_name, p.category, p.subcategory, p.supplier, revenue, units_sold, "
+   "discount_amount, cogs, order_count, return_value, quantity_returned, units_in_inventory, stockout_days, "
+   "gross_profit, gross_margin_pct, return_rate, CASE WHEN units_in_inventory > 0 AND units_sold = 0 "
+   "THEN 'Dead Stock Candidate' WHEN revenue >= mr AND coalesce(gross_margin_pct, 0.0) >= mm THEN 'Revenue Winner' "
+   "WHEN revenue >= mr THEN 'Revenue Trap' WHEN coalesce(gross_margin_pct, 0.0) >= mm THEN 'Hidden Winner' "
+   "ELSE 'Low Priority' END AS classification FROM ratios r CROSS JOIN med "
+   "LEFT JOIN silver_products p USING (product_id)")
