@@ -502,3 +502,87 @@ PRODUCT_PROFITABILITY_SQL = _mart_sql({
    "WHEN revenue >= mr THEN 'Revenue Trap' WHEN coalesce(gross_margin_pct, 0.0) >= mm THEN 'Hidden Winner' "
    "ELSE 'Low Priority' END AS classification FROM ratios r CROSS JOIN med "
    "LEFT JOIN silver_products p USING (product_id)")
+
+_HEALTH_CTES = {
+    "ref_day": "SELECT max(order_date) AS a FROM silver_orders",
+    "cust": "SELECT * FROM order_lines WHERE customer_id IS NOT NULL",
+    "sales": (
+        "SELECT customer_id, sum(net_sales) AS total_revenue, sum(cogs) AS total_cogs, "
+        "count(DISTINCT order_id) AS order_count, sum(discount_amount) AS total_discount, sum(quantity) AS units_sold, "
+        "max(order_date) AS last_order_date, "
+        "coalesce(sum(net_sales) FILTER (WHERE order_date >= a - INTERVAL 30 DAY), 0.0) AS revenue_last_30d, "
+        "coalesce(sum(net_sales) FILTER (WHERE order_date >= a - INTERVAL 60 DAY AND order_date < a - INTERVAL 30 DAY), "
+        "0.0) AS revenue_prev_30d FROM cust, ref_day GROUP BY customer_id"),
+    "pairs": "SELECT DISTINCT order_id, customer_id FROM cust",
+    "rets": ("SELECT customer_id, sum(return_value) AS total_return_value, sum(quantity_returned) AS quantity_returned "
+             "FROM pairs JOIN return_lines USING (order_id) GROUP BY customer_id"),
+    "pays": ("SELECT customer_id, count(*) FILTER (WHERE payment_status = 'FAILED') / count(*) AS payment_fail_rate "
+             "FROM pairs JOIN silver_payments USING (order_id) GROUP BY customer_id"),
+    "base": (
+        "SELECT s.*, coalesce(r.total_return_value, 0.0) AS total_return_value, "
+        "coalesce(r.quantity_returned, 0.0) AS quantity_returned, p.payment_fail_rate, "
+        "s.total_revenue - coalesce(s.total_cogs, 0.0) - coalesce(r.total_return_value, 0.0) AS gross_profit, "
+        "CAST(a - s.last_order_date AS INTEGER) AS days_since_last_order FROM sales s "
+        "LEFT JOIN rets r USING (customer_id) LEFT JOIN pays p USING (customer_id), ref_day"),
+    "ratios": (
+        "SELECT *, CASE WHEN total_revenue > 0 THEN gross_profit / total_revenue END AS gross_margin_pct, "
+        "CASE WHEN units_sold > 0 THEN quantity_returned / units_sold END AS return_rate, "
+        "CASE WHEN total_revenue > 0 THEN total_discount / total_revenue END AS discount_dependency, "
+        "total_revenue / order_count AS avg_order_value, CASE WHEN revenue_prev_30d > 0 THEN "
+        "(revenue_last_30d - revenue_prev_30d) / revenue_prev_30d END AS revenue_trend_pct FROM base"),
+    "vals": (
+        "SELECT *, coalesce(CAST(days_since_last_order AS DOUBLE), 365.0) AS v_rec, CAST(order_count AS DOUBLE) AS v_freq, "
+        "total_revenue AS v_mon, coalesce(gross_margin_pct, 0.0) AS v_prof, coalesce(revenue_trend_pct, 0.0) AS v_trend, "
+        "coalesce(return_rate, 0.0) AS v_beh FROM ratios"),
+    "bounds": (
+        "SELECT min(v_rec) l1, max(v_rec) h1, min(v_freq) l2, max(v_freq) h2, min(v_mon) l3, max(v_mon) h3, "
+        "min(v_prof) l4, max(v_prof) h4, min(v_trend) l5, max(v_trend) h5, min(v_beh) l6, max(v_beh) h6 FROM vals"),
+    "scored": (
+        "SELECT vals.*, "
+        "0.20 * (1 - CASE WHEN h1 - l1 = 0 THEN 0.5 ELSE (v_rec - l1) / (h1 - l1) END) "
+        "+ 0.15 * CASE WHEN h2 - l2 = 0 THEN 0.5 ELSE (v_freq - l2) / (h2 - l2) END "
+        "+ 0.25 * CASE WHEN h3 - l3 = 0 THEN 0.5 ELSE (v_mon - l3) / (h3 - l3) END "
+        "+ 0.20 * CASE WHEN h4 - l4 = 0 THEN 0.5 ELSE (v_prof - l4) / (h4 - l4) END "
+        "+ 0.10 * CASE WHEN h5 - l5 = 0 THEN 0.5 ELSE (v_trend - l5) / (h5 - l5) END "
+        "+ 0.10 * (1 - CASE WHEN h6 - l6 = 0 THEN 0.5 ELSE (v_beh - l6) / (h6 - l6) END) AS health_score, "
+        "CASE WHEN h1 - l1 = 0 THEN 0.5 ELSE (v_rec - l1) / (h1 - l1) END AS n_rec, "
+        "CASE WHEN h2 - l2 = 0 THEN 0.5 ELSE (v_freq - l2) / (h2 - l2) END AS n_freq, "
+        "CASE WHEN h3 - l3 = 0 THEN 0.5 ELSE (v_mon - l3) / (h3 - l3) END AS n_mon FROM vals, bounds"),
+}
+
+CUSTOMER_HEALTH_SQL = _mart_sql(
+    _HEALTH_CTES,
+    "SELECT customer_id, c.name, c.segment, c.region, total_revenue, total_cogs, order_count, total_discount, "
+    "units_sold, last_order_date, total_return_value, quantity_returned, payment_fail_rate, gross_profit, "
+    "gross_margin_pct, return_rate, discount_dependency, avg_order_value, days_since_last_order, revenue_last_30d, "
+    "revenue_prev_30d, revenue_trend_pct, health_score, CASE WHEN health_score >= 0.70 THEN 'HIGH' "
+    "WHEN health_score >= 0.45 THEN 'MEDIUM' WHEN health_score >= 0.25 THEN 'LOW' ELSE 'AT-RISK' END AS health_tier "
+    "FROM scored LEFT JOIN silver_customers c USING (customer_id)")
+
+RFM_SCORE_SQL = _mart_sql(
+    {**_HEALTH_CTES,
+     "rfm": "SELECT customer_id, 1 - n_rec AS recency, n_freq AS frequency, n_mon AS monetary FROM scored"},
+    "SELECT *, 0.35 * recency + 0.35 * frequency + 0.30 * monetary AS rfm_score, "
+    "CASE WHEN 0.35 * recency + 0.35 * frequency + 0.30 * monetary >= 0.75 THEN 'Healthy' "
+    "WHEN 0.35 * recency + 0.35 * frequency + 0.30 * monetary >= 0.45 THEN 'Stable' "
+    "WHEN 0.35 * recency + 0.35 * frequency + 0.30 * monetary >= 0.20 THEN 'At-Risk' ELSE 'Dormant' END AS rfm_tier "
+    "FROM rfm")
+
+REVENUE_LEAKAGE_SQL = _mart_sql({
+    "lm": ("SELECT *, CASE WHEN net_sales > 0 AND cogs IS NOT NULL THEN (net_sales - cogs) / net_sales END AS m "
+           "FROM order_lines"),
+    "d": ("SELECT count(*) AS n, coalesce(sum(discount_amount) FILTER (WHERE m < 0.15), 0.0) AS impact, "
+          "avg(discount_pct) AS rate FROM lm WHERE discount_pct > 0.25"),
+    "t": "SELECT count(*) AS lines FROM order_lines",
+    "r": "SELECT count(*) AS n, coalesce(sum(return_value), 0.0) AS impact FROM return_lines",
+    "p": ("SELECT count(*) AS n, count(*) FILTER (WHERE payment_status = 'FAILED') AS failed, "
+          "coalesce(sum(amount) FILTER (WHERE payment_status = 'FAILED'), 0.0) AS impact FROM silver_payments"),
+    "l": ("SELECT count(*) AS n, coalesce(sum(gross_profit), 0.0) AS impact FROM order_lines "
+          "WHERE gross_margin_pct < 0.15"),
+}, "SELECT 'Discounts' AS leakage_type, d.impact AS estimated_impact, d.rate AS leakage_rate, "
+   "CAST(d.n AS DOUBLE) AS supporting_value, CAST(0.25 AS DOUBLE) AS threshold_used FROM d WHERE d.n > 0 "
+   "UNION ALL SELECT 'Returns', r.impact, r.n / greatest(t.lines, 1), CAST(r.n AS DOUBLE), NULL FROM r, t WHERE r.n > 0 "
+   "UNION ALL SELECT 'Payment Failure', p.impact, p.failed / greatest(p.n, 1), CAST(p.failed AS DOUBLE), NULL "
+   "FROM p WHERE p.n > 0 "
+   "UNION ALL SELECT 'Low Margin', l.impact, l.n / greatest(t.lines, 1), CAST(l.n AS DOUBLE), CAST(0.15 AS DOUBLE) FROM l, t "
+   "WHERE l.n > 0")
