@@ -357,3 +357,123 @@ def urgent_actions(queue: DataFrame) -> DataFrame:
     return queue.groupBy("entity_type").agg(
         F.count_if(is_open & F.col("severity").isin("CRITICAL", "HIGH")).alias("urgent_items"),
         F.count_if(is_open).alias("open_items"), sum0(F.when(is_open, F.col("priority_score"))).alias("total_priority"))
+
+
+# --------------------------------------------------------------------------
+# Reference SQL (DuckDB), used by tests
+# --------------------------------------------------------------------------
+
+def _dash_sql(ctes: dict[str, str], body: str) -> str:
+    from tillwise.functions.sqltext import with_ctes
+    from tillwise.operators.star import STAR_CTES
+    base = {"dash": (
+        "SELECT o.*, p.category, p.product_name, coalesce(o.quantity * p.cost, 0.0) AS cost, o.net_sales AS revenue, "
+        "o.net_sales - coalesce(o.quantity * p.cost, 0.0) AS profit, c.segment, c.customer_id IS NOT NULL AS known "
+        "FROM silver_orders o LEFT JOIN silver_products p ON o.product_id = p.product_id "
+        "LEFT JOIN silver_customers c ON o.customer_id = c.customer_id")}
+    return with_ctes({**STAR_CTES, **base, **ctes}, body)
+
+
+DASH_KPIS_SQL = _dash_sql({}, (
+    "SELECT coalesce(sum(revenue), 0.0) AS revenue, coalesce(sum(cost), 0.0) AS cost, "
+    "coalesce(sum(profit), 0.0) AS profit, CASE WHEN coalesce(sum(revenue), 0.0) = 0 THEN 0.0 ELSE "
+    "round_even(100 * sum(profit) / sum(revenue), 1) END AS margin_pct, count(*) AS orders, "
+    "coalesce(sum(quantity), 0.0) AS units, CASE WHEN count(*) = 0 THEN 0.0 ELSE coalesce(sum(revenue), 0.0) / "
+    "count(*) END AS aov, coalesce(sum(discount_amount), 0.0) AS discounts FROM dash"))
+
+DASH_MONTHLY_TREND_SQL = _dash_sql({}, (
+    "SELECT strftime(order_date, '%Y-%m') AS month, coalesce(sum(revenue), 0.0) AS revenue, "
+    "coalesce(sum(cost), 0.0) AS cost, coalesce(sum(quantity), 0.0) AS units, coalesce(sum(profit), 0.0) AS profit, "
+    "CASE WHEN coalesce(sum(revenue), 0.0) = 0 THEN 0.0 ELSE round_even(100 * sum(profit) / sum(revenue), 1) END "
+    "AS margin_pct FROM dash GROUP BY 1"))
+
+DASH_SEGMENTS_SQL = _dash_sql({}, (
+    "SELECT segment, coalesce(sum(revenue), 0.0) AS revenue, count(DISTINCT customer_id) AS customers FROM dash "
+    "WHERE known AND segment IS NOT NULL GROUP BY segment"))
+
+DASH_TOP_CATEGORIES_SQL = _dash_sql({}, (
+    "SELECT CAST(row_number() OVER (ORDER BY revenue DESC, category) AS INTEGER) AS rank, * FROM ("
+    "SELECT category, coalesce(sum(revenue), 0.0) AS revenue, coalesce(sum(profit), 0.0) AS profit FROM dash "
+    "WHERE category IS NOT NULL GROUP BY category) QUALIFY rank <= 8"))
+
+DASH_CHANNELS_SQL = _dash_sql({}, (
+    "SELECT CAST(row_number() OVER (ORDER BY revenue DESC, channel) AS INTEGER) AS rank, * FROM ("
+    "SELECT channel, coalesce(sum(revenue), 0.0) AS revenue, coalesce(sum(profit), 0.0) AS profit, "
+    "count(DISTINCT order_id) AS orders FROM dash WHERE channel IS NOT NULL GROUP BY channel) QUALIFY rank <= 6"))
+
+DASH_TOP_PRODUCTS_SQL = _dash_sql({}, (
+    "SELECT CAST(row_number() OVER (ORDER BY revenue DESC, product_id) AS INTEGER) AS rank, * FROM ("
+    "SELECT product_id, max(product_name) AS product_name, coalesce(sum(revenue), 0.0) AS revenue, "
+    "coalesce(sum(quantity), 0.0) AS units, coalesce(sum(profit), 0.0) AS profit FROM dash "
+    "WHERE product_id IS NOT NULL GROUP BY product_id) QUALIFY rank <= 10"))
+
+DASH_MARKETING_SQL = _dash_sql({}, (
+    "SELECT channel, coalesce(sum(spend), 0.0) AS spend, coalesce(sum(revenue_attributed), 0.0) AS revenue, "
+    "CASE WHEN coalesce(sum(spend), 0.0) = 0 THEN 0.0 ELSE round_even(sum(revenue_attributed) / sum(spend), 2) END "
+    "AS roas, coalesce(sum(impressions), 0.0) AS impressions, coalesce(sum(clicks), 0.0) AS clicks "
+    "FROM silver_marketing WHERE channel IS NOT NULL GROUP BY channel"))
+
+DASH_RETURNS_SQL = _dash_sql({
+    "t": ("SELECT coalesce((SELECT sum(quantity_returned) FROM silver_returns), 0.0) AS total_returned, "
+          "coalesce((SELECT sum(quantity) FROM silver_orders), 0.0) AS u"),
+}, ("SELECT return_reason, count(*) AS return_count, total_returned, CASE WHEN u = 0 THEN 0.0 ELSE "
+    "round_even(100 * total_returned / u, 2) END AS return_rate_pct FROM silver_returns, t "
+    "WHERE return_reason IS NOT NULL GROUP BY return_reason, total_returned, u"))
+
+STOCKOUT_TIMELINE_SQL = _dash_sql({}, (
+    "SELECT snapshot_date, warehouse, count(*) AS snapshots, count(*) FILTER (WHERE units_available = 0) AS stockouts, "
+    "count(DISTINCT product_id) FILTER (WHERE units_available = 0) AS stockout_products FROM silver_inventory "
+    "GROUP BY snapshot_date, warehouse"))
+
+DAILY_SPEND_VS_SALES_SQL = _dash_sql({
+    "sp": "SELECT date AS d, sum(spend) AS spend FROM silver_marketing GROUP BY date",
+    "sa": "SELECT order_date AS d, sum(net_sales) AS net_sales FROM silver_orders GROUP BY order_date",
+}, ("SELECT coalesce(sp.d, sa.d) AS report_date, coalesce(sp.spend, 0.0) AS spend, "
+    "coalesce(sa.net_sales, 0.0) AS net_sales, CASE WHEN coalesce(sp.spend, 0.0) <> 0 THEN "
+    "coalesce(sa.net_sales, 0.0) / sp.spend END AS roas_day FROM sp FULL OUTER JOIN sa ON sp.d = sa.d "
+    "WHERE coalesce(sp.d, sa.d) IS NOT NULL"))
+
+PAYMENT_FAILURE_HEATMAP_SQL = _dash_sql({
+    "p": ("SELECT *, coalesce(nullif(trim(failure_reason), ''), 'Unspecified') AS reason FROM silver_payments "
+          "WHERE payment_method IS NOT NULL"),
+    "tot": "SELECT payment_method, count(*) AS n FROM p GROUP BY payment_method",
+}, ("SELECT p.payment_method, reason AS failure_reason, coalesce(sum(amount), 0.0) AS failed_amount, "
+    "count(*) AS failed_count, count(*) / max(tot.n) AS failure_rate FROM p JOIN tot USING (payment_method) "
+    "WHERE payment_status = 'FAILED' GROUP BY p.payment_method, reason"))
+
+CAMPAIGN_MATRIX_SQL = _dash_sql({
+    "g": ("SELECT campaign_id, min(date) AS first_date, max(date) AS last_date, coalesce(sum(spend), 0.0) AS spend, "
+          "coalesce(sum(clicks), 0.0) AS clicks, coalesce(sum(revenue_attributed), 0.0) AS attributed_revenue "
+          "FROM silver_marketing GROUP BY campaign_id"),
+}, ("SELECT campaign_id, first_date, last_date, spend, clicks, CASE WHEN clicks = 0 THEN 0.0 ELSE spend / clicks END "
+    "AS cpc, attributed_revenue, CASE WHEN spend = 0 THEN 0.0 ELSE attributed_revenue / spend END AS roas FROM g"))
+
+PRICE_VOLUME_SQL = _dash_sql({
+    "g": ("SELECT product_name, avg(unit_price) AS mean_price, coalesce(sum(quantity), 0.0) AS units, "
+          "coalesce(sum(net_sales), 0.0) AS revenue FROM dash WHERE product_name IS NOT NULL GROUP BY product_name"),
+}, ("SELECT g.*, revenue / greatest(1.0, (SELECT max(revenue) FROM g)) * 350 + 50 AS bubble_size FROM g"))
+
+REGION_BAR_SQL = _dash_sql({
+    "rl": ("SELECT *, regexp_extract(trim(location), '(\\S+)$', 1) AS region FROM order_lines "
+           "WHERE location IS NOT NULL"),
+    "s": ("SELECT region, coalesce(sum(net_sales), 0.0) AS net_sales, coalesce(sum(cogs), 0.0) AS cg, "
+          "coalesce(sum(quantity), 0.0) AS units FROM rl GROUP BY region"),
+    "b": ("SELECT region, sum(quantity_returned) AS units_returned FROM (SELECT DISTINCT rl.region, r.return_id, "
+          "r.quantity_returned FROM return_lines r JOIN rl ON r.order_id = rl.order_id AND r.product_id = rl.product_id)"
+          " GROUP BY region"),
+}, ("SELECT s.region, net_sales, CASE WHEN net_sales = 0 THEN 0.0 ELSE (net_sales - cg) / net_sales END "
+    "AS gross_margin_pct, units, coalesce(units_returned, 0.0) AS units_returned, CASE WHEN units = 0 THEN 0.0 "
+    "ELSE coalesce(units_returned, 0.0) / units END AS return_rate_pct FROM s LEFT JOIN b USING (region)"))
+
+DISCOUNT_SCATTER_SQL = _dash_sql({}, (
+    "SELECT source_file, raw_row, order_id, channel, discount_pct, gross_revenue, net_sales FROM silver_orders "
+    "WHERE discount_pct IS NOT NULL AND gross_revenue IS NOT NULL"))
+
+FILTERED_DASHBOARD_SQL = _dash_sql({
+    "g": ("SELECT strftime(order_date, '%Y-%m') AS month, coalesce(sum(revenue), 0.0) AS revenue, "
+          "coalesce(sum(cost), 0.0) AS cost, coalesce(sum(profit), 0.0) AS profit, coalesce(sum(quantity), 0.0) AS units, "
+          "count(DISTINCT order_id) AS orders FROM dash WHERE category = 'Electronics' AND channel = 'Online Store' "
+          "AND strftime(order_date, '%Y-%m') BETWEEN '2024-07' AND '2025-06' GROUP BY 1"),
+}, ("SELECT g.*, CASE WHEN p.revenue IS NULL OR p.revenue = 0 THEN NULL ELSE 100 * (g.revenue - p.revenue) / "
+    "p.revenue END AS mom_growth_pct FROM g LEFT JOIN g p ON "
+    "p.month = strftime(CAST(g.month || '-01' AS DATE) - INTERVAL 1 MONTH, '%Y-%m')"))

@@ -222,3 +222,94 @@ def return_severity(lines: DataFrame, returns: DataFrame) -> DataFrame:
         .otherwise("CRITICAL")
     return m.withColumn("return_rate_pct", rate).withColumn("severity", sev).select(
         "product_id", "units_sold", "units_returned", "return_rate_pct", "severity")
+
+
+# --------------------------------------------------------------------------
+# Reference SQL (DuckDB), used by tests
+# --------------------------------------------------------------------------
+
+def _measure_sql(ctes: dict[str, str], body: str) -> str:
+    from tillwise.functions.sqltext import with_ctes
+    from tillwise.operators.star import STAR_CTES
+    return with_ctes({**STAR_CTES, **ctes}, body)
+
+
+def _div(a: str, b: str) -> str:
+    from tillwise.functions.sqltext import divide
+    return divide(a, b)
+
+
+MEASURES_CORE_SQL = _measure_sql({
+    "s": ("SELECT date_trunc('month', order_date) AS month, coalesce(sum(gross_revenue), 0.0) AS gross_revenue, "
+          "coalesce(sum(discount_amount), 0.0) AS total_discounts, coalesce(sum(net_sales), 0.0) AS net_sales, "
+          "coalesce(sum(cogs), 0.0) AS total_cogs, coalesce(sum(quantity), 0.0) AS units_sold, "
+          "count(DISTINCT order_id) AS order_count FROM order_lines WHERE order_date IS NOT NULL GROUP BY 1"),
+    "r": ("SELECT date_trunc('month', return_date) AS month, coalesce(sum(return_value), 0.0) AS total_returns, "
+          "coalesce(sum(quantity_returned), 0.0) AS units_returned FROM return_lines GROUP BY 1"),
+    "m": ("SELECT s.*, coalesce(r.total_returns, 0.0) AS total_returns, coalesce(r.units_returned, 0.0) AS "
+          "units_returned FROM s LEFT JOIN r USING (month)"),
+}, "SELECT CAST(month AS DATE) AS month, gross_revenue, total_discounts, net_sales, total_returns, "
+   "net_sales - total_returns AS net_revenue, total_cogs, net_sales - total_cogs AS gross_profit, "
+   f"{_div('net_sales - total_cogs', 'net_sales')} AS gross_margin_pct, order_count, units_sold, units_returned, "
+   f"{_div('net_sales', 'order_count')} AS avg_order_value, {_div('net_sales', 'units_sold')} AS avg_selling_price, "
+   f"{_div('total_discounts', 'gross_revenue')} AS discount_rate_pct, "
+   f"{_div('units_returned', 'units_sold')} AS return_rate_pct, "
+   f"{_div('total_returns', 'net_sales')} AS return_value_rate_pct, "
+   f"{_div('units_sold', 'order_count')} AS units_per_order FROM m")
+
+MEASURES_TIME_SQL = _measure_sql({
+    "daily": ("SELECT order_date AS d, sum(net_sales) AS ns, sum(coalesce(cogs, 0.0)) AS c FROM order_lines "
+              "WHERE order_date IS NOT NULL GROUP BY order_date"),
+    "mon": ("SELECT CAST(date_trunc('month', d) AS DATE) AS month, coalesce(sum(ns), 0.0) AS net_sales, "
+            "coalesce(sum(c), 0.0) AS cogs FROM daily GROUP BY 1"),
+    "ends": "SELECT month, CAST(last_day(month) AS DATE) AS e FROM mon",
+    "roll": ("SELECT ends.month, coalesce(sum(ns) FILTER (WHERE d > e - INTERVAL 7 DAY), 0.0) AS rolling_7d, "
+             "coalesce(sum(ns) FILTER (WHERE d > e - INTERVAL 30 DAY), 0.0) AS rolling_30d FROM ends "
+             "LEFT JOIN daily ON d <= e AND d > e - INTERVAL 30 DAY GROUP BY ends.month"),
+}, "SELECT m.month, m.net_sales, coalesce(py.net_sales, 0.0) AS net_sales_py, "
+   "m.net_sales - coalesce(py.net_sales, 0.0) AS yoy_abs, "
+   f"{_div('m.net_sales - coalesce(py.net_sales, 0.0)', 'coalesce(py.net_sales, 0.0)')} AS yoy_pct, "
+   "coalesce(pm.net_sales, 0.0) AS net_sales_pm, m.net_sales - coalesce(pm.net_sales, 0.0) AS mom_abs, "
+   f"{_div('m.net_sales - coalesce(pm.net_sales, 0.0)', 'coalesce(pm.net_sales, 0.0)')} AS mom_pct, "
+   "(SELECT sum(x.net_sales) FROM mon x WHERE year(x.month) = year(m.month) AND x.month <= m.month) AS net_sales_ytd, "
+   "(SELECT sum(x.net_sales - x.cogs) FROM mon x WHERE year(x.month) = year(m.month) AND x.month <= m.month) "
+   "AS gross_profit_ytd, r.rolling_7d, r.rolling_30d FROM mon m "
+   "LEFT JOIN mon py ON py.month = m.month - INTERVAL 12 MONTH "
+   "LEFT JOIN mon pm ON pm.month = m.month - INTERVAL 1 MONTH LEFT JOIN roll r ON r.month = m.month")
+
+MEASURES_INVENTORY_SQL = _measure_sql({
+    "inv": ("SELECT i.warehouse, i.units_available, i.units_available * p.cost AS v, i.units_available = 0 AS out "
+            "FROM silver_inventory i LEFT JOIN silver_products p USING (product_id)"),
+    "tc": "SELECT coalesce(sum(cogs), 0.0) AS total_cogs FROM order_lines",
+    "w": ("SELECT warehouse, coalesce(sum(units_available), 0.0) AS available_units, "
+          "coalesce(sum(coalesce(v, 0.0)), 0.0) AS holding_value, count(*) FILTER (WHERE out) AS stockout_rows "
+          "FROM inv GROUP BY warehouse"),
+}, "SELECT warehouse, available_units, holding_value, stockout_rows, "
+   f"{_div('total_cogs', 'holding_value')} AS turnover, "
+   f"{_div('holding_value', _div('total_cogs', '365.0'))} AS days_of_inventory FROM w, tc")
+
+MEASURES_MARKETING_SQL = _measure_sql({
+    "ch": "SELECT value AS channel FROM dim_lookups WHERE dimension = 'channel'",
+    "mk": ("SELECT channel, sum(spend) AS spend, sum(impressions) AS impressions, sum(clicks) AS clicks, "
+           "sum(orders_attributed) AS attributed_orders, sum(revenue_attributed) AS attributed_revenue "
+           "FROM silver_marketing GROUP BY channel"),
+    "sl": ("SELECT channel, sum(net_sales) AS ns, sum(cogs) AS cg FROM order_lines GROUP BY channel"),
+    "j": ("SELECT ch.channel, coalesce(spend, 0.0) AS spend, coalesce(impressions, 0.0) AS impressions, "
+          "coalesce(clicks, 0.0) AS clicks, coalesce(attributed_orders, 0.0) AS attributed_orders, "
+          "coalesce(attributed_revenue, 0.0) AS attributed_revenue, coalesce(ns, 0.0) AS ns, coalesce(cg, 0.0) AS cg "
+          "FROM ch LEFT JOIN mk USING (channel) LEFT JOIN sl USING (channel)"),
+}, "SELECT channel, spend, impressions, clicks, attributed_orders, attributed_revenue, "
+   f"{_div('clicks', 'impressions')} AS ctr, {_div('spend', 'clicks')} AS cpc, "
+   f"{_div('spend', 'attributed_orders')} AS cac, {_div('attributed_revenue', 'spend')} AS roas, "
+   f"ns - cg - spend AS net_contribution, {_div('ns - cg - spend', 'ns')} AS marketing_margin_pct FROM j")
+
+RETURN_SEVERITY_SQL = _measure_sql({
+    "sold": ("SELECT product_id, sum(quantity) AS units_sold FROM order_lines WHERE product_id IS NOT NULL "
+             "GROUP BY product_id HAVING sum(quantity) > 0"),
+    "back": ("SELECT product_id, sum(quantity_returned) AS units_returned FROM return_lines "
+             "WHERE product_id IS NOT NULL GROUP BY product_id"),
+    "j": ("SELECT product_id, units_sold, coalesce(units_returned, 0.0) AS units_returned, "
+          "100.0 * coalesce(units_returned, 0.0) / units_sold AS return_rate_pct FROM sold LEFT JOIN back "
+          "USING (product_id)"),
+}, "SELECT *, CASE WHEN return_rate_pct <= 3 THEN 'NORMAL' WHEN return_rate_pct <= 6 THEN 'ELEVATED' "
+   "ELSE 'CRITICAL' END AS severity FROM j")

@@ -111,6 +111,19 @@ def credit_memo_split(spark: SparkSession, raw_dir: str) -> DataFrame:
             .agg(F.count("*").alias("lines"), F.sum("quantity").alias("units"), F.sum("net_sales").alias("net_sales")))
 
 
+def _credit_memo_sql() -> str:
+    from tillwise.functions.sqltext import with_ctes
+    from tillwise.operators.silver import SILVER_CTES
+    return with_ctes(SILVER_CTES, (
+        "SELECT CAST(date_trunc('month', order_date) AS DATE) AS month, CASE WHEN quantity < 0 THEN 'credit' "
+        "ELSE 'sale' END AS kind, count(*) AS lines, sum(quantity) AS units, sum(net_sales) AS net_sales "
+        "FROM silver_orders WHERE quantity <> 0 GROUP BY 1, 2"))
+
+
+# Reference SQL (DuckDB) of the credit split, used by tests.
+CREDIT_MEMO_SPLIT_SQL = _credit_memo_sql()
+
+
 def orders_unknown_members(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Every order line mapped to a known or placeholder customer and product."""
     w = warehouse(spark, raw_dir)
