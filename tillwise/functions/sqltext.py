@@ -60,3 +60,34 @@ def bround(expr: str, digits: int) -> str:
     """Half-to-even rounding of the scaled double, as pandas and Spark ``bround`` do."""
     scale = 10 ** digits
     return f"(round_even(({expr}) * {scale}, 0) / {scale})"
+
+
+def decimal_rounding(text: str) -> str:
+    """Rewrite every ``round(x, n)`` to round the decimal form of ``x``.
+
+    SQL ``ROUND`` on exact numerics rounds half away from zero on the decimal
+    value; rounding a double directly can fall on the other side of a tie
+    (154.325 held as 154.32499999999999).  Casting to DECIMAL first matches
+    exact-numeric rounding and Spark's ``round`` of a double.
+    """
+    out, i = [], 0
+    while True:
+        j = text.find("round(", i)
+        if j < 0 or (j > 0 and (text[j - 1].isalnum() or text[j - 1] == "_")):
+            if j < 0:
+                out.append(text[i:])
+                break
+            out.append(text[i:j + 6])
+            i = j + 6
+            continue
+        out.append(text[i:j])
+        k = j + len("round(")
+        depth, m = 1, k
+        while depth:
+            depth += {"(": 1, ")": -1}.get(text[m], 0)
+            m += 1
+        inner = decimal_rounding(text[k:m - 1])
+        expr, _, digits = inner.rpartition(",")
+        out.append(f"CAST(round(CAST(({expr.strip()}) AS DECIMAL(38, 9)), {digits.strip()}) AS DOUBLE)")
+        i = m
+    return "".join(out)

@@ -153,3 +153,30 @@ def broadcast_if_small(df: DataFrame, max_rows: int = 2_000_000) -> DataFrame:
     re-planned at run time by adaptive execution).
     """
     return F.broadcast(df) if df.count() <= max_rows else df
+
+
+def global_rank(df: DataFrame, order: list, name: str, method: str = "row_number",
+                partitions: int | None = None) -> DataFrame:
+    """Add ``name`` = 1-based position of each row in ``order`` over the whole frame.
+
+    ``method`` is ``row_number`` (``order`` must be a total order) or
+    ``rank`` (ties share the lowest position).  Rows are range-partitioned on
+    the sort keys, so equal keys meet in one partition; each partition is
+    ranked on its own and shifted by the row count of the partitions before
+    it.  No step holds more than one partition.
+    """
+    spark = df.sparkSession
+    if partitions is None:
+        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(partitions, *order).withColumn("_part", F.spark_partition_id()).persist()
+    counts = sorted((r["_part"], r["n"]) for r in ranged.groupBy("_part").agg(F.count("*").alias("n")).collect())
+    offsets, total = [], 0
+    for part, n in counts:
+        offsets.append((part, total))
+        total += n
+    offset_df = spark.createDataFrame(offsets or [(0, 0)], "_part int, _offset long")
+    fn = F.row_number() if method == "row_number" else F.rank()
+    numbered = ranged.withColumn("_within", fn.over(Window.partitionBy("_part").orderBy(*order)))
+    return (numbered.join(F.broadcast(offset_df), "_part")
+            .withColumn(name, (F.col("_within") + F.col("_offset")).cast("long"))
+            .drop("_part", "_within", "_offset"))

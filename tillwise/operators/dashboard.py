@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.numeric import literal_rows, sum0
 from tillwise.functions.parsing import last_word
+from tillwise.functions.stats import global_rank
 
 
 def dashboard_base(orders: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
@@ -167,8 +168,12 @@ def correlation_matrix(lines: DataFrame, columns=CORRELATION_COLUMNS) -> DataFra
     Columns with two or fewer distinct values are left out; all pairs are
     computed in one aggregate pass.
     """
-    distinct = lines.agg(*[F.count_distinct(c).alias(c) for c in columns]).first()
-    used = [c for c in columns if distinct[c] > 2]
+    # Only "more than two distinct values" matters: an approximate count
+    # settles large columns, an exact count only the few that look small.
+    approx = lines.agg(*[F.approx_count_distinct(c).alias(c) for c in columns]).first()
+    small = [c for c in columns if approx[c] <= 100]
+    exact = lines.agg(*[F.count_distinct(c).alias(c) for c in small]).first() if small else {}
+    used = [c for c in columns if (exact[c] if c in small else approx[c]) > 2]
     if not used:
         return lines.sparkSession.createDataFrame([], "col_a string, col_b string, correlation double")
     pairs = [(a, b) for i, a in enumerate(used) for b in used[i:]]
@@ -218,9 +223,9 @@ def health_histogram(health: DataFrame) -> DataFrame:
 
 def at_risk_customers(health: DataFrame, median_revenue: float | None) -> DataFrame:
     rows = health.where(F.col("health_tier").isin("AT-RISK", "LOW") & (F.col("total_revenue") > F.lit(median_revenue)))
-    rank = F.row_number().over(Window.orderBy(F.col("total_revenue").desc(), "customer_id")).cast("int")
-    return rows.select(rank.alias("spend_rank"), "customer_id", "name", "health_tier", "health_score",
-                       "total_revenue", "days_since_last_order")
+    ranked = global_rank(rows, [F.col("total_revenue").desc(), F.col("customer_id")], "spend_rank")
+    return ranked.select(F.col("spend_rank").cast("int"), "customer_id", "name", "health_tier", "health_score",
+                         "total_revenue", "days_since_last_order")
 
 
 def stockout_timeline(inventory: DataFrame) -> DataFrame:

@@ -171,7 +171,8 @@ def customer_health(lines: DataFrame, returns: DataFrame, payments: DataFrame, c
             .withColumn("avg_order_value", F.col("total_revenue") / F.col("order_count"))
             .withColumn("days_since_last_order", F.datediff(asof, "last_order_date"))
             .withColumn("revenue_trend_pct", ratio_pos(F.col("revenue_last_30d") - F.col("revenue_prev_30d"),
-                                                       "revenue_prev_30d")))
+                                                       "revenue_prev_30d"))
+            .persist())
     scored = _minmax(base, {
         "recency": F.coalesce(F.col("days_since_last_order").cast("double"), F.lit(365.0)),
         "frequency": F.col("order_count").cast("double"),

@@ -15,9 +15,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.functions.numeric import ratio_nz
+from tillwise.functions.stats import global_rank
 from tillwise.operators.marts import latest_snapshots
 
 MONEY = 2
+MONEY_TYPE = "decimal(18,4)"
+
+
+def _money(c):
+    return F.col(c).cast(MONEY_TYPE)
 
 
 def _z():
@@ -44,16 +50,18 @@ def sql_daily_financials(lines: DataFrame, returns: DataFrame, products: DataFra
             .withColumnRenamed("order_date", "report_date")
             .where(F.col("report_date").isNotNull() & F.col("channel").isNotNull()
                    & F.col("category").isNotNull() & F.col("region").isNotNull()))
+    # Money is summed as DECIMAL(18,4), so sums, windows and half-up rounding
+    # are exact and do not depend on the order in which partitions add up.
     sales = kept.groupBy(*grain).agg(
         F.count_distinct("order_id").alias("order_count"),
         F.sum("quantity").alias("units_sold"),
-        F.sum("gross_revenue").alias("gross_revenue"),
-        F.sum("discount_amount").alias("discount_amount"),
-        F.sum("net_sales").alias("net_sales"),
-        F.sum("cogs").alias("cogs"))
+        F.sum(_money("gross_revenue")).alias("gross_revenue"),
+        F.sum(_money("discount_amount")).alias("discount_amount"),
+        F.sum(_money("net_sales")).alias("net_sales"),
+        F.sum(_money("cogs")).alias("cogs"))
     per_key = returns.groupBy("order_id", "product_id").agg(
         F.sum("quantity_returned").alias("units_returned"), F.count("*").alias("return_count"),
-        F.sum("return_value").alias("return_value"))
+        F.sum(_money("return_value")).alias("return_value"))
     rets = (kept.select("order_id", "product_id", *grain).join(per_key, ["order_id", "product_id"])
             .groupBy(*grain).agg(F.sum("units_returned").alias("units_returned"),
                                  F.sum("return_count").alias("return_count"),
@@ -61,7 +69,7 @@ def sql_daily_financials(lines: DataFrame, returns: DataFrame, products: DataFra
     day = (sales.join(rets, grain, "left")
            .withColumn("units_returned", F.coalesce("units_returned", _z()))
            .withColumn("return_count", F.coalesce("return_count", F.lit(0)).cast("long"))
-           .withColumn("return_value", F.coalesce("return_value", _z()))
+           .withColumn("return_value", F.coalesce("return_value", F.lit(0).cast(MONEY_TYPE)))
            .withColumn("net_revenue", F.col("net_sales") - F.col("return_value"))
            .withColumn("gross_profit", F.col("net_revenue") - F.col("cogs")))
     series = Window.partitionBy("channel", "category", "region").orderBy("report_date")
@@ -69,7 +77,7 @@ def sql_daily_financials(lines: DataFrame, returns: DataFrame, products: DataFra
            .rangeBetween(Window.unboundedPreceding, Window.currentRow))
 
     def r(c):
-        return F.round(c, MONEY)
+        return F.round(c, MONEY).cast("double")
 
     return day.select(
         *grain, "order_count", "units_sold",
@@ -289,11 +297,15 @@ def sql_product_profitability(lines: DataFrame, returns: DataFrame, inventory: D
             .withColumn("return_value", F.coalesce("return_value", _z()))
             .withColumn("current_stock", F.coalesce("current_stock", _z()))
             .withColumn("realised_margin", ratio_nz("gross_profit", "net_sales")))
-    # Ranks run over one row per product, after aggregation.
-    by_rev = Window.orderBy(F.col("net_sales").asc_nulls_last())
-    by_margin = Window.orderBy(F.col("realised_margin").asc_nulls_last())
-    ranked = (base.withColumn("revenue_rank", F.percent_rank().over(by_rev))
-              .withColumn("margin_rank", F.percent_rank().over(by_margin)))
+    # Percent rank = (rank - 1) / (n - 1), 0 for a single product; ranks are
+    # computed range-partitioned, never in one partition.
+    base = base.persist()
+    n = base.count()
+    ranked = global_rank(base, [F.col("net_sales").asc_nulls_last()], "_rr", method="rank")
+    ranked = global_rank(ranked, [F.col("realised_margin").asc_nulls_last()], "_mr", method="rank")
+    denom = float(max(n - 1, 1))
+    ranked = (ranked.withColumn("revenue_rank", F.when(F.lit(n) > 1, (F.col("_rr") - 1) / denom).otherwise(0.0))
+              .withColumn("margin_rank", F.when(F.lit(n) > 1, (F.col("_mr") - 1) / denom).otherwise(0.0)))
     hi_r, hi_m = F.col("revenue_rank") >= 0.5, F.col("margin_rank") >= 0.5
     quadrant = (F.when((F.col("current_stock") > 0) & (F.col("units_sold") == 0), "Dead Stock Candidate")
                 .when(hi_r & hi_m, "Revenue Winner").when(hi_r, "Revenue Trap").when(hi_m, "Hidden Winner")
@@ -483,3 +495,211 @@ def sql_investigation_queue(profitability: DataFrame, health: DataFrame, anomali
         dev.alias("deviation_pct"), F.round("estimated_impact", 2).alias("estimated_impact"),
         F.round("priority_score", 2).alias("priority_score"), "confidence", evidence.alias("evidence_summary"),
         rec.alias("recommended_investigation"), F.lit("OPEN").alias("status"))
+
+
+# --------------------------------------------------------------------------
+# Reference SQL (DuckDB), used by tests
+# --------------------------------------------------------------------------
+
+def _view_sql(ctes: dict[str, str], body: str) -> str:
+    from tillwise.functions.sqltext import decimal_rounding, with_ctes
+    from tillwise.operators.star import STAR_CTES
+    return decimal_rounding(with_ctes({**STAR_CTES, **ctes}, body))
+
+
+_LIVE = "(status IS NULL OR status <> 'CANCELLED')"
+
+SQL_DAILY_FINANCIALS_SQL = _view_sql({
+    "kept": ("SELECT l.*, p.category, regexp_extract(trim(l.location), '(\\S+)$', 1) AS region FROM order_lines l "
+             f"LEFT JOIN silver_products p USING (product_id) WHERE {_LIVE} AND product_key IS NOT NULL "
+             "AND order_date IS NOT NULL AND channel IS NOT NULL AND p.category IS NOT NULL AND location IS NOT NULL"),
+    "sales": ("SELECT order_date AS report_date, channel, category, region, count(DISTINCT order_id) AS order_count, "
+              "sum(quantity) AS units_sold, sum(CAST(gross_revenue AS DECIMAL(18, 4))) AS gross_revenue, "
+              "sum(CAST(discount_amount AS DECIMAL(18, 4))) AS discount_amount, "
+              "sum(CAST(net_sales AS DECIMAL(18, 4))) AS net_sales, sum(CAST(cogs AS DECIMAL(18, 4))) AS cogs "
+              "FROM kept GROUP BY ALL"),
+    "rets": ("SELECT k.order_date AS report_date, k.channel, k.category, k.region, sum(r.quantity_returned) AS ur, "
+             "count(*) AS rc, sum(CAST(r.return_value AS DECIMAL(18, 4))) AS rv FROM kept k JOIN return_lines r "
+             "ON r.order_id = k.order_id AND r.product_id = k.product_id GROUP BY ALL"),
+    "day": ("SELECT s.*, coalesce(ur, 0.0) AS units_returned, coalesce(rc, 0) AS return_count, "
+            "coalesce(rv, 0) AS return_value, s.net_sales - coalesce(rv, 0) AS net_revenue, "
+            "s.net_sales - coalesce(rv, 0) - s.cogs AS gross_profit FROM sales s LEFT JOIN rets r "
+            "USING (report_date, channel, category, region)"),
+}, "SELECT report_date, channel, category, region, order_count, units_sold, round(gross_revenue, 2) AS gross_revenue, "
+   "round(discount_amount, 2) AS discount_amount, round(net_sales, 2) AS net_sales, round(return_value, 2) "
+   "AS return_value, round(net_revenue, 2) AS net_revenue, round(cogs, 2) AS cogs, round(gross_profit, 2) "
+   "AS gross_profit, units_returned, return_count, "
+   "round(sum(net_revenue) OVER (w ROWS BETWEEN 6 PRECEDING AND CURRENT ROW), 2) AS rolling_7d_revenue, "
+   "round(sum(net_revenue) OVER (w ROWS BETWEEN 29 PRECEDING AND CURRENT ROW), 2) AS rolling_30d_revenue, "
+   "round(sum(gross_profit) OVER (w ROWS BETWEEN 29 PRECEDING AND CURRENT ROW), 2) AS rolling_30d_gross_profit, "
+   "round(lag(net_revenue, 7) OVER w, 2) AS revenue_same_day_last_week, "
+   "round(lag(net_revenue, 30) OVER w, 2) AS revenue_30d_ago, "
+   "round(sum(net_revenue) OVER y, 2) AS ytd_revenue, round(sum(gross_profit) OVER y, 2) AS ytd_gross_profit "
+   "FROM day WINDOW w AS (PARTITION BY channel, category, region ORDER BY report_date), "
+   "y AS (PARTITION BY year(report_date), channel, category, region ORDER BY report_date)")
+
+_RISK_CTES = {
+    "latest": ("SELECT product_id, warehouse, arg_max(snapshot_date, (snapshot_date, source_file, raw_row)) "
+               "AS snapshot_date, arg_max(units_available, (snapshot_date, source_file, raw_row)) AS units_available, "
+               "count(*) AS snapshot_count, count(*) FILTER (WHERE units_available = 0) AS stockout_count, "
+               "avg(units_available) AS a, avg(units_sold) FILTER (WHERE units_sold <> 0) AS nz, "
+               "sum(units_sold) AS total_units_sold, max(units_available) AS max_units_available "
+               "FROM silver_inventory GROUP BY product_id, warehouse"),
+    "vel": (f"SELECT product_id, round(sum(quantity) / count(DISTINCT order_date), 2) AS v FROM silver_orders "
+            f"WHERE {_LIVE} AND product_id IS NOT NULL GROUP BY product_id"),
+    "j": ("SELECT l.*, p.selling_price, vel.v, CASE WHEN vel.v <> 0 THEN l.units_available / vel.v END AS doi, "
+          "coalesce(l.units_available > 0 AND coalesce(l.total_units_sold, 0.0) = 0, false) AS dead "
+          "FROM latest l JOIN silver_products p USING (product_id) LEFT JOIN vel USING (product_id)"),
+}
+
+SQL_INVENTORY_RISK_SQL = _view_sql(_RISK_CTES, "SELECT product_id, warehouse, snapshot_date, units_available, snapshot_count, stockout_count, "
+   "round(a, 2) AS avg_units_available, round(nz, 2) AS avg_nonzero_units_sold, total_units_sold, "
+   "max_units_available, v AS sales_velocity, round(doi, 2) AS days_of_inventory, "
+   "round(stockout_count * coalesce(nz, 0.0) * selling_price, 2) AS stockout_opportunity, dead AS is_dead_stock, "
+   "CASE WHEN units_available = 0 THEN 'HIGH - Stockout' WHEN doi < 7 THEN 'HIGH - Low Stock' "
+   "WHEN dead THEN 'MEDIUM - Dead Stock' WHEN doi <= 30 THEN 'MEDIUM - Watch' ELSE 'LOW' END AS risk_tier FROM j")
+
+SQL_PRODUCT_PROFITABILITY_SQL = _view_sql({
+    "ref_day": "SELECT max(order_date) AS a FROM silver_orders",
+    "kept": f"SELECT * FROM order_lines WHERE {_LIVE} AND product_key IS NOT NULL",
+    "sales": ("SELECT product_id, sum(net_sales) AS net_sales, sum(gross_profit) AS gross_profit, "
+              "sum(quantity) AS units_sold, count(DISTINCT order_id) AS order_count, "
+              "count(DISTINCT customer_id) AS customer_count, avg(discount_pct) AS avg_discount_pct, "
+              "coalesce(sum(net_sales) FILTER (WHERE order_date >= a - INTERVAL 30 DAY), 0.0) AS revenue_last_30d, "
+              "coalesce(sum(net_sales) FILTER (WHERE order_date >= a - INTERVAL 60 DAY AND order_date < a - "
+              "INTERVAL 30 DAY), 0.0) AS revenue_prev_30d FROM kept, ref_day GROUP BY product_id"),
+    "rets": ("SELECT product_id, sum(quantity_returned) AS units_returned, sum(return_value) AS return_value "
+             "FROM return_lines WHERE product_id IS NOT NULL GROUP BY product_id"),
+    "reason": ("SELECT product_id, arg_min(return_reason, (-n, return_reason)) AS top_return_reason FROM ("
+               "SELECT product_id, return_reason, count(*) AS n FROM return_lines WHERE product_id IS NOT NULL "
+               "AND return_reason IS NOT NULL GROUP BY ALL) GROUP BY product_id"),
+    "stock": ("SELECT product_id, sum(u) AS current_stock FROM (SELECT product_id, warehouse, "
+              "arg_max(units_available, (snapshot_date, source_file, raw_row)) AS u FROM silver_inventory "
+              "GROUP BY ALL) GROUP BY product_id"),
+    "base": ("SELECT s.*, d.category, coalesce(r.units_returned, 0.0) AS units_returned, "
+             "coalesce(r.return_value, 0.0) AS return_value, t.top_return_reason, "
+             "coalesce(st.current_stock, 0.0) AS current_stock, CASE WHEN s.net_sales <> 0 THEN "
+             "s.gross_profit / s.net_sales END AS realised_margin FROM sales s "
+             "LEFT JOIN dim_product d USING (product_id) LEFT JOIN rets r USING (product_id) "
+             "LEFT JOIN reason t USING (product_id) LEFT JOIN stock st USING (product_id)"),
+    "ranked": ("SELECT *, percent_rank() OVER (ORDER BY net_sales ASC NULLS LAST) AS revenue_rank, "
+               "percent_rank() OVER (ORDER BY realised_margin ASC NULLS LAST) AS margin_rank FROM base"),
+}, "SELECT product_id, category, net_sales, gross_profit, units_sold, order_count, customer_count, avg_discount_pct, "
+   "realised_margin, units_returned, return_value, top_return_reason, current_stock, revenue_rank, margin_rank, "
+   "revenue_last_30d, revenue_prev_30d, CASE WHEN current_stock > 0 AND units_sold = 0 THEN 'Dead Stock Candidate' "
+   "WHEN revenue_rank >= 0.5 AND margin_rank >= 0.5 THEN 'Revenue Winner' WHEN revenue_rank >= 0.5 "
+   "THEN 'Revenue Trap' WHEN margin_rank >= 0.5 THEN 'Hidden Winner' ELSE 'Low Priority' END AS quadrant FROM ranked")
+
+SQL_CHANNEL_ROLLUP_SQL = _view_sql({
+    "per": ("SELECT m.campaign_id, c.channel, sum(spend) AS spend, sum(revenue_attributed) AS revenue_attributed, "
+            "sum(orders_attributed) AS orders_attributed, sum(clicks) AS clicks, sum(impressions) AS impressions "
+            "FROM silver_marketing m LEFT JOIN dim_campaign c USING (campaign_id) GROUP BY m.campaign_id, c.channel"),
+}, "SELECT channel, count(*) AS campaign_count, sum(spend) AS spend, sum(revenue_attributed) AS revenue_attributed, "
+   "sum(orders_attributed) AS orders_attributed, CASE WHEN sum(orders_attributed) <> 0 THEN sum(spend) / "
+   "sum(orders_attributed) END AS blended_cac, CASE WHEN sum(spend) <> 0 THEN sum(revenue_attributed) / sum(spend) "
+   "END AS blended_roas, CASE WHEN sum(impressions) <> 0 THEN sum(clicks) / sum(impressions) END AS blended_ctr "
+   "FROM per GROUP BY channel")
+
+SQL_CUSTOMER_HEALTH_SQL = _view_sql({
+    "ref_day": "SELECT max(order_date) AS a FROM silver_orders",
+    "kept": f"SELECT * FROM order_lines WHERE {_LIVE} AND customer_key IS NOT NULL",
+    "sales": ("SELECT customer_id, count(DISTINCT order_id) AS order_count, sum(quantity) AS units_sold, "
+              "sum(gross_revenue) AS gross_revenue, sum(net_sales) AS net_sales, sum(discount_amount) AS discount_amount, "
+              "sum(cogs) AS cogs, sum(gross_profit) AS gross_profit, min(order_date) AS first_order_date, "
+              "max(order_date) AS last_order_date, "
+              "coalesce(sum(net_sales) FILTER (WHERE order_date >= a - INTERVAL 30 DAY), 0.0) AS revenue_last_30d, "
+              "coalesce(sum(net_sales) FILTER (WHERE order_date >= a - INTERVAL 60 DAY AND order_date < a - "
+              "INTERVAL 30 DAY), 0.0) AS revenue_prev_30d FROM kept, ref_day GROUP BY customer_id"),
+    "pairs": "SELECT DISTINCT order_id, customer_id FROM kept",
+    "ret": ("SELECT customer_id, count(*) AS return_count, sum(quantity_returned) AS units_returned, "
+            "sum(return_value) AS return_value FROM pairs JOIN return_lines USING (order_id) GROUP BY customer_id"),
+    "pay": ("SELECT customer_id, count(*) AS payment_count, count(*) FILTER (WHERE payment_status = 'FAILED') "
+            "AS failed_count FROM pairs JOIN silver_payments USING (order_id) GROUP BY customer_id"),
+    "j": ("SELECT s.*, d.segment, d.signup_date, coalesce(r.return_count, 0) AS return_count, "
+          "coalesce(r.units_returned, 0.0) AS units_returned, coalesce(r.return_value, 0.0) AS return_value, "
+          "coalesce(p.payment_count, 0) AS payment_count, coalesce(p.failed_count, 0) AS failed_count "
+          "FROM sales s LEFT JOIN ret r USING (customer_id) LEFT JOIN pay p USING (customer_id) "
+          "LEFT JOIN dim_customer d USING (customer_id)"),
+}, "SELECT customer_id, segment, order_count, units_sold, gross_revenue, net_sales, discount_amount, cogs, "
+   "gross_profit, first_order_date, last_order_date, return_count, units_returned, return_value, payment_count, "
+   "failed_count, round(CASE WHEN payment_count <> 0 THEN failed_count / payment_count END, 4) AS payment_failure_rate, "
+   "revenue_last_30d, revenue_prev_30d, CAST(a - signup_date AS INTEGER) AS tenure_days, "
+   "CAST(a - last_order_date AS INTEGER) AS recency_days, CASE WHEN units_sold <> 0 THEN units_returned / units_sold "
+   "END AS return_rate, CASE WHEN gross_revenue <> 0 THEN discount_amount / gross_revenue END AS discount_dependency, "
+   "CASE WHEN revenue_prev_30d <> 0 THEN (revenue_last_30d - revenue_prev_30d) / revenue_prev_30d END "
+   "AS revenue_trend_pct FROM j, ref_day")
+
+SQL_MARKETING_EFFICIENCY_SQL = _view_sql({
+    "per": ("SELECT m.campaign_id, any_value(c.channel) AS channel, sum(spend) AS spend, sum(impressions) AS impressions, "
+            "sum(clicks) AS clicks, sum(orders_attributed) AS orders_attributed, "
+            "sum(revenue_attributed) AS revenue_attributed, count(DISTINCT date) AS active_days "
+            "FROM silver_marketing m LEFT JOIN dim_campaign c USING (campaign_id) GROUP BY m.campaign_id"),
+    "cp": f"SELECT channel, sum(gross_profit) AS channel_profit FROM order_lines WHERE {_LIVE} GROUP BY channel",
+    "cr": "SELECT channel, sum(revenue_attributed) AS channel_revenue FROM per GROUP BY channel",
+    "ref_day": "SELECT max(date) AS a FROM silver_marketing",
+    "tr": ("SELECT campaign_id, "
+           "round(CASE WHEN coalesce(sum(spend) FILTER (WHERE date > a - INTERVAL 30 DAY), 0.0) <> 0 THEN "
+           "coalesce(sum(revenue_attributed) FILTER (WHERE date > a - INTERVAL 30 DAY), 0.0) / "
+           "sum(spend) FILTER (WHERE date > a - INTERVAL 30 DAY) END, 2) AS roas_last_30d, "
+           "round(CASE WHEN coalesce(sum(spend) FILTER (WHERE date > a - INTERVAL 60 DAY AND date <= a - INTERVAL 30 DAY), "
+           "0.0) <> 0 THEN coalesce(sum(revenue_attributed) FILTER (WHERE date > a - INTERVAL 60 DAY AND "
+           "date <= a - INTERVAL 30 DAY), 0.0) / sum(spend) FILTER (WHERE date > a - INTERVAL 60 DAY AND "
+           "date <= a - INTERVAL 30 DAY) END, 2) AS roas_prev_30d FROM silver_marketing, ref_day GROUP BY campaign_id"),
+    "j": ("SELECT per.*, cp.channel_profit * CASE WHEN cr.channel_revenue <> 0 THEN revenue_attributed / "
+          "cr.channel_revenue END AS alloc, round(CASE WHEN spend <> 0 THEN revenue_attributed / spend END, 2) AS roas, "
+          "tr.roas_last_30d, tr.roas_prev_30d FROM per LEFT JOIN cp ON per.channel = cp.channel "
+          "LEFT JOIN cr ON per.channel = cr.channel LEFT JOIN tr USING (campaign_id)"),
+}, "SELECT campaign_id, channel, spend, impressions, clicks, orders_attributed, revenue_attributed, active_days, "
+   "round(CASE WHEN impressions <> 0 THEN clicks / impressions END, 4) AS ctr, "
+   "round(CASE WHEN clicks <> 0 THEN orders_attributed / clicks END, 4) AS conversion_rate, "
+   "round(CASE WHEN orders_attributed <> 0 THEN spend / orders_attributed END, 2) AS cac, roas, "
+   "round(alloc, 2) AS allocated_gross_profit, round(alloc - spend, 2) AS contribution, roas_last_30d, roas_prev_30d, "
+   "CASE WHEN roas_prev_30d IS NULL OR roas_prev_30d = 0 THEN NULL ELSE round((roas_last_30d - roas_prev_30d) / "
+   "roas_prev_30d, 4) END AS roas_trend_pct, CASE WHEN roas >= 4 AND alloc - spend > 0 THEN 'Strong' "
+   "WHEN roas BETWEEN 2 AND 4 THEN 'Average' WHEN roas BETWEEN 1 AND 2 THEN 'Weak' ELSE 'Loss-Making' END "
+   "AS efficiency_tier FROM j")
+
+_LEAKAGE_CTES = {
+    "sold": "SELECT * FROM order_lines WHERE product_id IS NOT NULL",
+    "live": f"SELECT * FROM sold WHERE {_LIVE}",
+    "keys": "SELECT DISTINCT order_id, product_id FROM sold",
+    "units": "SELECT product_id, sum(quantity) AS su FROM sold GROUP BY product_id",
+    "items": (
+        "SELECT 'Returns' AS mechanism, r.product_id AS entity_id, sum(return_value) AS estimated_impact, "
+        "sum(quantity_returned) AS units_affected, count(*) AS transaction_count, "
+        "CASE WHEN max(u.su) <> 0 THEN sum(quantity_returned) / max(u.su) END AS leakage_rate "
+        "FROM return_lines r JOIN keys k ON r.order_id = k.order_id AND r.product_id = k.product_id "
+        "LEFT JOIN units u ON u.product_id = r.product_id GROUP BY r.product_id "
+        "UNION ALL SELECT 'Discounts', product_id, sum(discount_amount), sum(quantity), count(*), avg(discount_pct) "
+        "FROM live WHERE discount_pct > 0.25 AND gross_margin_pct < 0.15 GROUP BY product_id "
+        "UNION ALL SELECT 'Payment Failure', payment_method, coalesce(sum(amount) FILTER (WHERE payment_status = "
+        "'FAILED'), 0.0), NULL, count(*) FILTER (WHERE payment_status = 'FAILED'), count(*) FILTER (WHERE "
+        "payment_status = 'FAILED') / count(*) FROM silver_payments WHERE payment_method IS NOT NULL "
+        "GROUP BY payment_method "
+        "UNION ALL SELECT 'Cancellations', product_id, coalesce(sum(gross_revenue) FILTER (WHERE status = 'CANCELLED'), "
+        "0.0), sum(quantity) FILTER (WHERE status = 'CANCELLED'), count(*) FILTER (WHERE status = 'CANCELLED'), "
+        "count(*) FILTER (WHERE status = 'CANCELLED') / count(*) FROM sold GROUP BY product_id "
+        "UNION ALL SELECT 'Low Margin', product_id, sum(net_sales * 0.15 - gross_profit), sum(quantity), count(*), "
+        "avg(gross_margin_pct) FROM live GROUP BY product_id "
+        "UNION ALL SELECT 'Stockout', i.product_id, count(*) FILTER (WHERE units_available = 0) * "
+        "avg(units_sold) FILTER (WHERE units_sold <> 0) * max(p.selling_price), NULL, "
+        "count(*) FILTER (WHERE units_available = 0), count(*) FILTER (WHERE units_available = 0) / count(*) "
+        "FROM silver_inventory i JOIN silver_products p USING (product_id) GROUP BY i.product_id"),
+    "leak": ("SELECT mechanism, entity_id, CAST(estimated_impact AS DOUBLE) AS estimated_impact, "
+             "CAST(units_affected AS DOUBLE) AS units_affected, CAST(transaction_count AS BIGINT) AS transaction_count, "
+             "CAST(leakage_rate AS DOUBLE) AS leakage_rate FROM items WHERE estimated_impact > 0"),
+}
+
+SQL_REVENUE_LEAKAGE_SQL = _view_sql(_LEAKAGE_CTES, "SELECT * FROM leak")
+
+SQL_LEAKAGE_SUMMARY_SQL = _view_sql(_LEAKAGE_CTES, (
+    "SELECT mechanism, sum(estimated_impact) AS total_impact, sum(transaction_count) AS transactions, "
+    "avg(leakage_rate) AS avg_leakage_rate, count(DISTINCT entity_id) AS entities_affected FROM leak "
+    "GROUP BY mechanism"))
+
+SQL_WAREHOUSE_ROLLUP_SQL = _view_sql({**_RISK_CTES, "risk": (
+    "SELECT j.*, p2.cost FROM j LEFT JOIN silver_products p2 USING (product_id)")}, (
+    "SELECT warehouse, count(*) AS product_count, sum(units_available * coalesce(cost, 0.0)) AS inventory_value, "
+    "count(*) FILTER (WHERE units_available = 0) AS stockout_products, count(*) FILTER (WHERE dead) "
+    "AS dead_stock_products, round(sum(units_available * coalesce(cost, 0.0)) / count(*), 2) AS value_per_product "
+    "FROM risk GROUP BY warehouse"))

@@ -97,8 +97,8 @@ def order_lines(orders: DataFrame, products: DataFrame, customers_dim: DataFrame
     cost = broadcast_if_small(products.select("product_id", F.col("cost").alias("_cost")))
     pkeys = broadcast_if_small(products_dim.select("product_id", "product_key"))
     ckeys = broadcast_if_small(customers_dim.select("customer_id", "customer_key"))
-    channels = F.broadcast(lookup(lookups, "channel", "channel_key", "channel"))
-    locations = F.broadcast(lookup(lookups, "location", "location_key", "location"))
+    channels = broadcast_if_small(lookup(lookups, "channel", "channel_key", "channel"))
+    locations = broadcast_if_small(lookup(lookups, "location", "location_key", "location"))
     cogs = F.col("quantity") * F.col("_cost")
     gross_profit = F.col("net_sales") - F.coalesce(F.col("cogs"), F.lit(0.0))
     return (
@@ -127,7 +127,7 @@ def fact_orders(lines: DataFrame) -> DataFrame:
 
 
 def fact_payments(payments: DataFrame, lookups: DataFrame) -> DataFrame:
-    methods = F.broadcast(lookup(lookups, "payment_method", "payment_method_key", "payment_method"))
+    methods = broadcast_if_small(lookup(lookups, "payment_method", "payment_method_key", "payment_method"))
     return payments.join(methods, "payment_method", "left").select(
         "payment_id", "order_id", date_key("payment_date").alias("date_key"), "payment_method_key",
         "amount", "payment_status", "failure_reason")
@@ -162,7 +162,7 @@ def fact_returns_enriched(returns: DataFrame, orders: DataFrame, products_dim: D
 
 def fact_inventory(inventory: DataFrame, products: DataFrame, products_dim: DataFrame,
                    lookups: DataFrame) -> DataFrame:
-    suppliers = F.broadcast(lookup(lookups, "supplier", "supplier_key", "supplier"))
+    suppliers = broadcast_if_small(lookup(lookups, "supplier", "supplier_key", "supplier"))
     product_side = broadcast_if_small(
         products_dim.select("product_id", "product_key", "supplier", "cost")
         .join(suppliers, "supplier", "left").drop("supplier"))
@@ -174,7 +174,7 @@ def fact_inventory(inventory: DataFrame, products: DataFrame, products_dim: Data
 
 
 def fact_marketing(marketing: DataFrame, campaigns: DataFrame, lookups: DataFrame) -> DataFrame:
-    channels = F.broadcast(lookup(lookups, "channel", "channel_key", "channel"))
+    channels = broadcast_if_small(lookup(lookups, "channel", "channel_key", "channel"))
     ckeys = broadcast_if_small(campaigns.select("campaign_id", "campaign_key"))
     return marketing.join(ckeys, "campaign_id", "left").join(channels, "channel", "left").select(
         "source_file", "raw_row", "campaign_key", "channel_key", date_key("date").alias("date_key"),

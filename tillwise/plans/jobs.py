@@ -67,6 +67,11 @@ def silver_marketing(spark: SparkSession, raw_dir: str) -> DataFrame:
     return warehouse(spark, raw_dir).silver_marketing
 
 
+def dim_date(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Calendar dimension of the star: whole years covering every order date."""
+    return warehouse(spark, raw_dir).dim_date
+
+
 def dim_customer(spark: SparkSession, raw_dir: str) -> DataFrame:
     return warehouse(spark, raw_dir).dim_customer
 

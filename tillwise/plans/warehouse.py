@@ -43,7 +43,7 @@ class Warehouse:
 
     def bronze(self, entity: str) -> DataFrame:
         if entity not in self._bronze:
-            self._bronze[entity] = bronze_lines(self.raw(entity), entity)
+            self._bronze[entity] = self._keep(bronze_lines(self.raw(entity), entity))
         return self._bronze[entity]
 
     def table(self, name: str) -> DataFrame:
