@@ -19,6 +19,8 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillwise.session import checkpoint_dir
+
 # Above this many distinct values the histogram search replaces `percentile`.
 PERCENTILE_DISTINCT_LIMIT = 500_000
 # Histogram width of one narrowing pass, and the size at which a range is
@@ -125,9 +127,10 @@ def dense_keys(df: DataFrame, column: str, key_name: str, group: str | None = No
         partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     cols = [group, column] if group else [column]
     distinct = df.select(*cols).where(F.col(column).isNotNull()).distinct()
+    checkpoint_dir(spark)
     ranged = (distinct.repartitionByRange(partitions, *cols)
               .withColumn("_part", F.spark_partition_id())
-              .persist())
+              .checkpoint(eager=True))
     parts = ["_part"] + ([group] if group else [])
     counts = sorted((r["_part"], r[group] if group else None, r["n"])
                     for r in ranged.groupBy(*parts).agg(F.count("*").alias("n")).collect())
@@ -163,12 +166,15 @@ def global_rank(df: DataFrame, order: list, name: str, method: str = "row_number
     ``rank`` (ties share the lowest position).  Rows are range-partitioned on
     the sort keys, so equal keys meet in one partition; each partition is
     ranked on its own and shifted by the row count of the partitions before
-    it.  No step holds more than one partition.
+    it.  No step holds more than one partition.  The partitioned rows are
+    checkpointed, which fixes the partition numbers the offsets refer to.
     """
     spark = df.sparkSession
     if partitions is None:
         partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(partitions, *order).withColumn("_part", F.spark_partition_id()).persist()
+    checkpoint_dir(spark)
+    ranged = (df.repartitionByRange(partitions, *order).withColumn("_part", F.spark_partition_id())
+              .checkpoint(eager=True))
     counts = sorted((r["_part"], r["n"]) for r in ranged.groupBy("_part").agg(F.count("*").alias("n")).collect())
     offsets, total = [], 0
     for part, n in counts:

@@ -128,3 +128,71 @@ def health_tier_summary(health: DataFrame) -> DataFrame:
     return health.groupBy("health_tier").agg(
         F.count("*").alias("customers"), F.avg("health_score").alias("avg_score"),
         sum0("total_revenue").alias("revenue"))
+
+
+# --------------------------------------------------------------------------
+# Reference SQL (DuckDB), used by tests
+# --------------------------------------------------------------------------
+
+def _brief_sql(ctes: dict[str, str], body: str) -> str:
+    from tillwise.operators import dashboard
+    return dashboard._dash_sql({**dashboard.KPI_CTES, **ctes}, body)
+
+
+def _marts():
+    from tillwise.operators import marts
+    return marts
+
+
+KPI_SCORECARD_SQL = _brief_sql({}, (
+    "SELECT 'Gross Revenue' AS metric, revenue AS value, 'OK' AS status FROM k UNION ALL "
+    "SELECT 'COGS', cost, 'TRACKED' FROM k UNION ALL "
+    "SELECT 'Gross Profit', profit, CASE WHEN profit >= 0 THEN 'OK' ELSE 'NEGATIVE' END FROM k UNION ALL "
+    "SELECT 'Gross Margin %', margin_pct, CASE WHEN margin_pct >= 25 THEN 'OK' ELSE 'UNDER' END FROM k UNION ALL "
+    "SELECT 'Orders', CAST(orders AS DOUBLE), 'OK' FROM k UNION ALL "
+    "SELECT 'Units Per Order', CASE WHEN orders = 0 THEN 0.0 ELSE units / orders END, 'OK' FROM k UNION ALL "
+    "SELECT 'Return Rate %', return_rate_pct, CASE WHEN return_rate_pct < 5 THEN 'OK' ELSE 'HIGH' END FROM k"))
+
+KPI_SIGNALS_SQL = _brief_sql({}, (
+    "SELECT CASE WHEN return_rate_pct > 3 THEN 'RETURNS' WHEN margin_pct < 30 THEN 'MARGIN' ELSE 'GENERIC' END "
+    "AS signal, CASE WHEN return_rate_pct > 3 THEN CASE WHEN units = 0 THEN 0.0 ELSE total_returned * revenue / units "
+    "END WHEN margin_pct < 30 THEN revenue * (30 - margin_pct) / 100 ELSE 0.05 * revenue END AS impact, "
+    "CASE WHEN return_rate_pct > 3 OR margin_pct < 25 THEN 'CRITICAL' ELSE 'HIGH' END AS severity FROM k"))
+
+KPI_BADGES_SQL = _brief_sql({
+    "tr": ("SELECT strftime(order_date, '%Y-%m') AS month, coalesce(sum(revenue), 0.0) AS revenue FROM dash "
+           "GROUP BY 1 ORDER BY 1 DESC NULLS FIRST LIMIT 2"),
+    "mom": ("SELECT count(*) AS n, arg_max(revenue, month) AS last_rev, arg_min(revenue, month) AS prev_rev "
+            "FROM tr"),
+}, "SELECT CASE WHEN n < 2 THEN 'FLAT' WHEN last_rev > prev_rev THEN 'UP' WHEN last_rev < prev_rev THEN 'DOWN' "
+   "ELSE 'FLAT' END AS mom_sign, margin_pct >= 25 AS margin_ok_25, margin_pct >= 30 AS margin_ok_30, "
+   "greatest(0.0, 30 - margin_pct) AS margin_gap_30, CASE WHEN orders = 0 THEN 0.0 ELSE units / orders END "
+   "AS units_per_order, return_rate_pct > 3 AS return_flag, least(99.9, greatest(90.0, 100 - return_rate_pct)) "
+   "AS fulfilment_pct FROM k, mom")
+
+HEALTH_TIER_SUMMARY_SQL = _brief_sql({"health": _marts().CUSTOMER_HEALTH_SQL}, (
+    "SELECT health_tier, count(*) AS customers, avg(health_score) AS avg_score, coalesce(sum(total_revenue), 0.0) "
+    "AS revenue FROM health GROUP BY health_tier"))
+
+LEAKAGE_SHARE_SQL = _brief_sql({"leak": _marts().REVENUE_LEAKAGE_SQL}, (
+    "SELECT leakage_type, abs(estimated_impact) AS amount, CASE WHEN (SELECT sum(abs(estimated_impact)) FROM leak) "
+    "= 0 THEN NULL ELSE abs(estimated_impact) / (SELECT sum(abs(estimated_impact)) FROM leak) END AS share FROM leak"))
+
+BRIEFING_WATERFALL_SQL = _brief_sql({
+    "t": ("SELECT coalesce(sum(gross_revenue), 0.0) AS g, coalesce(sum(discount_amount), 0.0) AS d, "
+          "coalesce(sum(net_sales), 0.0) AS n, coalesce(sum(cogs), 0.0) AS c, count(DISTINCT order_id) AS order_count, "
+          "coalesce(sum(quantity), 0.0) AS units FROM order_lines"),
+    "steps": ("SELECT 1 AS step_no, 'Gross Revenue' AS step, g AS amount FROM t UNION ALL SELECT 2, 'Discounts', -d "
+              "FROM t UNION ALL SELECT 3, 'Net Sales', n FROM t UNION ALL SELECT 4, 'COGS', -c FROM t UNION ALL "
+              "SELECT 5, 'Gross Profit', n - c FROM t"),
+}, "SELECT step_no, step, amount, CASE WHEN g <> 0 THEN amount / g END AS pct_of_gross, order_count, units, "
+   "CASE WHEN order_count <> 0 THEN n / order_count END AS avg_order_value, CASE WHEN n <> 0 THEN (n - c) / n END "
+   "AS gross_margin_pct FROM steps, t")
+
+BRIEFING_TOP_PRODUCTS_SQL = _brief_sql({"prof": _marts().PRODUCT_PROFITABILITY_SQL}, (
+    "SELECT * FROM (SELECT 'TRAP' AS list, CAST(row_number() OVER (ORDER BY revenue DESC NULLS LAST, product_id) AS "
+    "INTEGER) AS list_rank, product_id, product_name, revenue, gross_profit, gross_margin_pct FROM prof WHERE "
+    "classification = 'Revenue Trap') WHERE list_rank <= 5 UNION ALL SELECT * FROM (SELECT 'WINNER' AS list, "
+    "CAST(row_number() OVER (ORDER BY gross_profit DESC NULLS LAST, product_id) AS INTEGER) AS list_rank, product_id, "
+    "product_name, "
+    "revenue, gross_profit, gross_margin_pct FROM prof WHERE classification = 'Revenue Winner') WHERE list_rank <= 5"))

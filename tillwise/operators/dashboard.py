@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tillwise.functions.numeric import literal_rows, sum0
 from tillwise.functions.parsing import last_word
 from tillwise.functions.stats import global_rank
+from tillwise.operators import marts as _marts
 
 
 def dashboard_base(orders: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
@@ -482,3 +483,85 @@ FILTERED_DASHBOARD_SQL = _dash_sql({
 }, ("SELECT g.*, CASE WHEN p.revenue IS NULL OR p.revenue = 0 THEN NULL ELSE 100 * (g.revenue - p.revenue) / "
     "p.revenue END AS mom_growth_pct FROM g LEFT JOIN g p ON "
     "p.month = strftime(CAST(g.month || '-01' AS DATE) - INTERVAL 1 MONTH, '%Y-%m')"))
+
+
+CHANNEL_MATRIX_SQL = _dash_sql({
+    "ch": "SELECT * FROM order_lines WHERE channel IS NOT NULL",
+    "s": ("SELECT channel, coalesce(sum(net_sales), 0.0) AS net_sales, coalesce(sum(cogs), 0.0) AS cg, "
+          "count(DISTINCT order_id) AS order_count, coalesce(sum(quantity), 0.0) AS u FROM ch GROUP BY channel"),
+    "oc": "SELECT DISTINCT order_id, channel FROM ch",
+    "b": ("SELECT channel, coalesce(sum(quantity_returned), 0.0) AS rq FROM return_lines JOIN oc USING (order_id) "
+          "GROUP BY channel"),
+}, "SELECT channel, net_sales, net_sales - cg AS gross_profit, CASE WHEN net_sales = 0 THEN 0.0 ELSE "
+   "(net_sales - cg) / net_sales END AS gross_margin_pct, order_count, CASE WHEN order_count = 0 THEN 0.0 ELSE "
+   "net_sales / order_count END AS avg_order_value, CASE WHEN u = 0 THEN 0.0 ELSE coalesce(rq, 0.0) / u END "
+   "AS return_rate_pct FROM s LEFT JOIN b USING (channel)")
+
+CATEGORY_GROWTH_SQL = _dash_sql({
+    "a": "SELECT max(order_date) AS a FROM order_lines",
+    "l": ("SELECT p.category, l.order_date, l.net_sales FROM order_lines l JOIN dim_product p "
+          "ON l.product_key = p.product_key WHERE p.category IS NOT NULL"),
+    "g": ("SELECT category, coalesce(sum(net_sales) FILTER (WHERE order_date > a - INTERVAL 12 MONTH AND "
+          "order_date <= a), 0.0) AS current_net_sales, coalesce(sum(net_sales) FILTER (WHERE order_date > a - "
+          "INTERVAL 24 MONTH AND order_date <= a - INTERVAL 12 MONTH), 0.0) AS prior_net_sales FROM l, a "
+          "WHERE order_date > a - INTERVAL 24 MONTH AND order_date <= a GROUP BY category"),
+}, "SELECT category, current_net_sales, prior_net_sales, CASE WHEN prior_net_sales <> 0 THEN (current_net_sales - "
+   "prior_net_sales) / prior_net_sales END AS growth_pct FROM g")
+
+FINANCIAL_MATRIX_SQL = _dash_sql({
+    "d": "SELECT * FROM dash WHERE order_date IS NOT NULL",
+    "span": "SELECT max(year(order_date)) - min(year(order_date)) AS span FROM d",
+    "g": ("SELECT CASE WHEN span >= 1 THEN 'FY' || year(order_date) ELSE CASE WHEN month(order_date) <= 6 "
+          "THEN 'H1 ' ELSE 'H2 ' END || year(order_date) END AS period, coalesce(sum(revenue), 0.0) AS revenue, "
+          "coalesce(sum(cost), 0.0) AS cogs, coalesce(sum(profit), 0.0) AS profit FROM d, span GROUP BY 1"),
+}, "SELECT period, revenue, cogs, profit, CASE WHEN revenue = 0 THEN NULL ELSE 100 * profit / revenue END "
+   "AS margin_pct FROM g")
+
+TURNOVER_VS_MARGIN_SQL = _dash_sql({
+    "risk": _marts.INVENTORY_RISK_SQL,
+    "t": ("SELECT category, avg(inventory_turnover) AS avg_turnover, count(*) AS stocked_pairs FROM risk "
+          "WHERE category IS NOT NULL GROUP BY category"),
+    "m": ("SELECT category, avg(margin_pct) AS avg_margin FROM silver_products WHERE category IS NOT NULL "
+          "GROUP BY category"),
+}, "SELECT coalesce(m.category, t.category) AS category, avg_turnover, avg_margin, coalesce(stocked_pairs, 0) "
+   "AS stocked_pairs FROM m FULL OUTER JOIN t ON m.category = t.category")
+
+KPI_CTES = {
+    "kpi": ("SELECT coalesce(sum(revenue), 0.0) AS revenue, coalesce(sum(cost), 0.0) AS cost, "
+            "coalesce(sum(profit), 0.0) AS profit, CASE WHEN coalesce(sum(revenue), 0.0) = 0 THEN 0.0 ELSE "
+            "round_even(100 * sum(profit) / sum(revenue), 1) END AS margin_pct, count(*) AS orders, "
+            "coalesce(sum(quantity), 0.0) AS units, coalesce(sum(discount_amount), 0.0) AS discounts FROM dash"),
+    "rt": ("SELECT coalesce((SELECT sum(quantity_returned) FROM silver_returns), 0.0) AS total_returned, "
+           "coalesce((SELECT sum(quantity) FROM silver_orders), 0.0) AS all_units"),
+    "k": ("SELECT kpi.*, total_returned, CASE WHEN all_units = 0 THEN 0.0 ELSE "
+          "round_even(100 * total_returned / all_units, 2) END AS return_rate_pct FROM kpi, rt"),
+}
+
+REVENUE_WATERFALL_SQL = _dash_sql({
+    **KPI_CTES,
+    "w": ("SELECT *, CASE WHEN total_returned = 0 THEN 0.0 ELSE round_even(total_returned * CASE WHEN orders = 0 "
+          "THEN 0.0 ELSE revenue / orders END * 0.8, 2) END AS rv FROM k"),
+}, "SELECT 1 AS step_no, 'Gross Sales' AS step, revenue + discounts + rv AS amount, 0.0 AS base FROM w UNION ALL "
+   "SELECT 2, 'Discounts', -discounts, revenue + rv FROM w UNION ALL "
+   "SELECT 3, 'Returns', -rv, revenue FROM w UNION ALL SELECT 4, 'Net Revenue', revenue, 0.0 FROM w UNION ALL "
+   "SELECT 5, 'COGS', -cost, revenue - cost FROM w UNION ALL SELECT 6, 'Gross Profit', profit, 0.0 FROM w")
+
+HEALTH_HISTOGRAM_SQL = _dash_sql({"health": _marts.CUSTOMER_HEALTH_SQL}, (
+    "SELECT CASE WHEN 100 * health_score <= 20 THEN '0-20' WHEN 100 * health_score <= 40 THEN '21-40' "
+    "WHEN 100 * health_score <= 60 THEN '41-60' WHEN 100 * health_score <= 80 THEN '61-80' ELSE '81-100' END AS band, "
+    "health_tier, count(*) AS customers FROM health GROUP BY 1, 2"))
+
+AT_RISK_CUSTOMERS_SQL = _dash_sql({"health": _marts.CUSTOMER_HEALTH_SQL}, (
+    "SELECT CAST(row_number() OVER (ORDER BY total_revenue DESC, customer_id) AS INTEGER) AS spend_rank, customer_id, "
+    "name, health_tier, health_score, total_revenue, days_since_last_order FROM health WHERE health_tier IN "
+    "('AT-RISK', 'LOW') AND total_revenue > (SELECT quantile_cont(total_revenue, 0.5) FROM health)"))
+
+RETURN_REASON_SHARE_SQL = _dash_sql({}, (
+    "SELECT return_reason, coalesce(sum(return_value), 0.0) AS return_value, CASE WHEN (SELECT coalesce(sum("
+    "return_value), 0.0) FROM return_lines) = 0 THEN NULL ELSE coalesce(sum(return_value), 0.0) / (SELECT "
+    "sum(return_value) FROM return_lines) END AS share FROM return_lines GROUP BY return_reason"))
+
+URGENT_ACTIONS_SQL = _dash_sql({"queue": _marts.INVESTIGATION_QUEUE_CORE_SQL}, (
+    "SELECT entity_type, count(*) FILTER (WHERE status = 'OPEN' AND severity IN ('CRITICAL', 'HIGH')) AS urgent_items, "
+    "count(*) FILTER (WHERE status = 'OPEN') AS open_items, coalesce(sum(priority_score) FILTER (WHERE status = "
+    "'OPEN'), 0.0) AS total_priority FROM queue GROUP BY entity_type"))

@@ -587,3 +587,29 @@ REVENUE_LEAKAGE_SQL = _mart_sql({
    "FROM p WHERE p.n > 0 "
    "UNION ALL SELECT 'Low Margin', l.impact, l.n / greatest(t.lines, 1), CAST(l.n AS DOUBLE), CAST(0.15 AS DOUBLE) FROM l, t "
    "WHERE l.n > 0")
+
+
+def _anomaly_sql() -> str:
+    parts = []
+    for m in ANOMALY_METRICS:
+        impact = f"{m} - q[2]" if m == "gross_revenue" else "NULL"
+        parts.append(
+            f"SELECT * FROM (SELECT '{m}' AS metric_name, source_file, raw_row, order_id AS entity_id, "
+            f"CAST({m} AS DOUBLE) AS observed_value, q[2] AS baseline_value, ({m} - q[2]) / greatest(abs(q[2]), 1.0) "
+            f"AS deviation_pct, CASE WHEN abs({m} - q[2]) > 3 * (q[3] - q[1]) THEN 'HIGH' ELSE 'MEDIUM' END "
+            f"AS severity, CAST({impact} AS DOUBLE) AS estimated_impact, 'OPEN' AS status FROM silver_orders, "
+            f"(SELECT quantile_cont({m}, [0.25, 0.5, 0.75]) AS q FROM silver_orders WHERE {m} IS NOT NULL) "
+            f"WHERE q[3] - q[1] <> 0 AND {m} IS NOT NULL AND ({m} < q[1] - 1.5 * (q[3] - q[1]) "
+            f"OR {m} > q[3] + 1.5 * (q[3] - q[1])) ORDER BY source_file, raw_row LIMIT {ANOMALY_KEEP})")
+    return _mart_sql({}, " UNION ALL ".join(parts))
+
+
+BUSINESS_ANOMALIES_SQL = _anomaly_sql()
+
+# Queue rows without the free-text columns (drivers, evidence, recommendation).
+INVESTIGATION_QUEUE_CORE_SQL = _mart_sql(
+    {"anomalies": BUSINESS_ANOMALIES_SQL, "prof": PRODUCT_PROFITABILITY_SQL},
+    "SELECT 'Order' AS entity_type, entity_id, metric_name AS issue, severity, abs(coalesce(estimated_impact, 0.0)) "
+    "AS priority_score, baseline_value AS baseline, 'OPEN' AS status FROM anomalies UNION ALL "
+    "SELECT 'Product', product_id, 'Revenue Trap', 'HIGH', revenue, (SELECT quantile_cont(gross_margin_pct, 0.5) "
+    "FROM prof), 'OPEN' FROM prof WHERE classification = 'Revenue Trap'")

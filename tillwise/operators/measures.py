@@ -313,3 +313,73 @@ RETURN_SEVERITY_SQL = _measure_sql({
           "USING (product_id)"),
 }, "SELECT *, CASE WHEN return_rate_pct <= 3 THEN 'NORMAL' WHEN return_rate_pct <= 6 THEN 'ELEVATED' "
    "ELSE 'CRITICAL' END AS severity FROM j")
+
+
+def _on_marts(ctes: dict[str, str], body: str) -> str:
+    from tillwise.operators import marts
+    named = {"health": marts.CUSTOMER_HEALTH_SQL, "prof": marts.PRODUCT_PROFITABILITY_SQL,
+             "risk": marts.INVENTORY_RISK_SQL, "queue": marts.INVESTIGATION_QUEUE_CORE_SQL}
+    return _measure_sql({k: v for k, v in named.items() if k in body or any(k in c for c in ctes.values())} | ctes,
+                        body)
+
+
+MEASURES_LEAKAGE_SQL = _on_marts({
+    "s": ("SELECT date_trunc('month', order_date) AS month, "
+          "coalesce(sum(discount_amount) FILTER (WHERE discount_pct > 0.15), 0.0) AS discount_leakage, "
+          "coalesce(sum(net_sales) FILTER (WHERE status = 'CANCELLED'), 0.0) AS cancellation_leakage, "
+          "count(DISTINCT order_id) FILTER (WHERE status = 'CANCELLED') AS co, count(DISTINCT order_id) AS o, "
+          "coalesce(sum(gross_revenue), 0.0) AS g FROM order_lines WHERE order_date IS NOT NULL GROUP BY 1"),
+    "r": ("SELECT date_trunc('month', return_date) AS month, coalesce(sum(return_value), 0.0) AS rl "
+          "FROM return_lines GROUP BY 1"),
+    "p": ("SELECT date_trunc('month', payment_date) AS month, coalesce(sum(amount) FILTER (WHERE payment_status = "
+          "'FAILED'), 0.0) AS pf, count(*) FILTER (WHERE payment_status = 'FAILED') AS nf, count(*) AS np "
+          "FROM silver_payments GROUP BY 1"),
+    "st": "SELECT coalesce(sum(estimated_stockout_impact), 0.0) AS stockout_loss FROM risk",
+    "j": ("SELECT s.*, coalesce(r.rl, 0.0) AS return_leakage, coalesce(p.pf, 0.0) AS payment_failure_amount, "
+          "p.nf, p.np, st.stockout_loss FROM s LEFT JOIN r USING (month) LEFT JOIN p USING (month), st"),
+}, "SELECT CAST(month AS DATE) AS month, discount_leakage, return_leakage, payment_failure_amount, "
+   f"{_div('nf', 'np')} AS payment_failure_rate, cancellation_leakage, {_div('co', 'o')} AS cancellation_rate, "
+   "stockout_loss, discount_leakage + return_leakage + payment_failure_amount + cancellation_leakage + stockout_loss "
+   "AS total_leakage, " + _div("discount_leakage + return_leakage + payment_failure_amount + cancellation_leakage "
+                              "+ stockout_loss", "g") + " AS leakage_pct_of_gross FROM j")
+
+MEASURES_CUSTOMER_SQL = _on_marts({
+    "mon": ("SELECT CAST(date_trunc('month', order_date) AS DATE) AS month, coalesce(sum(net_sales), 0.0) AS ns "
+            "FROM order_lines WHERE order_date IS NOT NULL GROUP BY 1"),
+    "seen": "SELECT DISTINCT customer_key, order_date FROM order_lines WHERE customer_key IS NOT NULL",
+    "act": ("SELECT month, count(DISTINCT customer_key) AS a FROM mon JOIN seen ON order_date <= last_day(month) "
+            "AND order_date > last_day(month) - INTERVAL 90 DAY GROUP BY month"),
+    "tot": "SELECT count(*) AS total_customers FROM dim_customer",
+    "h": ("SELECT avg(health_score) AS avg_health_score, count(*) FILTER (WHERE health_tier = 'HIGH') AS "
+          "healthy_count, count(*) FILTER (WHERE health_tier = 'AT-RISK') AS at_risk_count, "
+          "coalesce(sum(total_revenue) FILTER (WHERE health_tier = 'AT-RISK'), 0.0) AS at_risk_exposure FROM health"),
+}, "SELECT mon.month, total_customers, coalesce(a, 0) AS active_90d, total_customers - coalesce(a, 0) AS churned, "
+   f"{_div('total_customers - coalesce(a, 0)', 'total_customers')} AS churn_rate, "
+   f"{_div('ns', 'total_customers')} AS ltv, avg_health_score, healthy_count, at_risk_count, at_risk_exposure "
+   "FROM mon LEFT JOIN act USING (month), tot, h")
+
+MEASURES_PRODUCT_SQL = _on_marts({
+    "cats": "SELECT product_key, product_id, category FROM dim_product WHERE category IS NOT NULL",
+    "ln": ("SELECT c.category, l.*, p.classification FROM order_lines l JOIN cats c ON l.product_key = c.product_key "
+           "LEFT JOIN prof p ON p.product_id = l.product_id"),
+    "s": ("SELECT category, coalesce(sum(net_sales) FILTER (WHERE classification = 'Revenue Trap'), 0.0) AS trap_revenue, "
+          "coalesce(sum(net_sales - coalesce(cogs, 0.0)) FILTER (WHERE classification = 'Revenue Winner'), 0.0) "
+          "AS winner_gross_profit, coalesce(sum(net_sales), 0.0) AS ns, coalesce(sum(cogs), 0.0) AS cg, "
+          "coalesce(sum(quantity), 0.0) AS u FROM ln GROUP BY category"),
+    "k": ("SELECT c.category, count(*) FILTER (WHERE p.classification = 'Revenue Trap') AS trap_sku_count, "
+          "count(*) FILTER (WHERE p.classification = 'Revenue Winner') AS winner_sku_count FROM cats c "
+          "JOIN prof p USING (product_id) GROUP BY c.category"),
+    "d": ("SELECT c.category, coalesce(sum(quantity_returned) FILTER (WHERE upper(replace(trim(return_reason), ' ', "
+          "'_')) = 'DEFECTIVE_ITEM'), 0.0) AS dq FROM return_lines r JOIN cats c ON r.product_key = c.product_key "
+          "GROUP BY c.category"),
+}, "SELECT b.category, coalesce(trap_revenue, 0.0) AS trap_revenue, coalesce(trap_sku_count, 0) AS trap_sku_count, "
+   "coalesce(winner_gross_profit, 0.0) AS winner_gross_profit, coalesce(winner_sku_count, 0) AS winner_sku_count, "
+   f"{_div('coalesce(ns, 0.0) - coalesce(cg, 0.0)', 'coalesce(ns, 0.0)')} AS contribution_margin_pct, "
+   f"{_div('coalesce(dq, 0.0)', 'coalesce(u, 0.0)')} AS defective_return_pct "
+   "FROM (SELECT DISTINCT category FROM cats) b LEFT JOIN s USING (category) LEFT JOIN k USING (category) "
+   "LEFT JOIN d USING (category)")
+
+MEASURES_QUEUE_SQL = _on_marts({}, (
+    "SELECT count(*) FILTER (WHERE status = 'OPEN') AS open_items, count(*) FILTER (WHERE severity IN "
+    "('CRITICAL', 'HIGH')) AS critical_high_items, coalesce(sum(priority_score) FILTER (WHERE status = 'OPEN'), 0.0) "
+    "AS exposure, avg(priority_score) AS avg_priority_score FROM queue"))

@@ -22,7 +22,9 @@ def build_session(master: str = "local[*]", app_name: str = "tillwise",
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
     )
-    for key, value in (extra or {}).items():
+    settings = {"spark.driver.memory": "8g"} if master.startswith("local") else {}
+    settings.update(extra or {})
+    for key, value in settings.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
