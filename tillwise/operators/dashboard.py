@@ -565,3 +565,19 @@ URGENT_ACTIONS_SQL = _dash_sql({"queue": _marts.INVESTIGATION_QUEUE_CORE_SQL}, (
     "SELECT entity_type, count(*) FILTER (WHERE status = 'OPEN' AND severity IN ('CRITICAL', 'HIGH')) AS urgent_items, "
     "count(*) FILTER (WHERE status = 'OPEN') AS open_items, coalesce(sum(priority_score) FILTER (WHERE status = "
     "'OPEN'), 0.0) AS total_priority FROM queue GROUP BY entity_type"))
+
+FILTER_OPTIONS_SQL = _dash_sql({}, (
+    "SELECT 'category' AS kind, CAST(row_number() OVER (ORDER BY category) AS INTEGER) AS ordinal, category AS value "
+    "FROM (SELECT DISTINCT category FROM dash WHERE category IS NOT NULL ORDER BY category LIMIT 20) UNION ALL "
+    "SELECT 'channel', CAST(row_number() OVER (ORDER BY channel) AS INTEGER), channel FROM (SELECT DISTINCT channel "
+    "FROM dash WHERE channel IS NOT NULL ORDER BY channel LIMIT 20) UNION ALL "
+    "SELECT 'min_date', 1, strftime(min(order_date), '%Y-%m-%d') FROM dash HAVING min(order_date) IS NOT NULL "
+    "UNION ALL SELECT 'max_date', 1, strftime(max(order_date), '%Y-%m-%d') FROM dash HAVING max(order_date) "
+    "IS NOT NULL"))
+
+SEARCH_SORT_PAGE_SQL = _dash_sql({
+    "m": ("SELECT customer_id, name, email, city, region, signup_date, segment FROM silver_customers WHERE "
+          "contains(lower(concat_ws(chr(1), customer_id, name, email, city, region, strftime(signup_date, '%Y-%m-%d'), "
+          "segment)), 'ore')"),
+}, ("SELECT * FROM (SELECT CAST(row_number() OVER (ORDER BY name ASC NULLS LAST, customer_id) AS INTEGER) AS position, "
+    "* FROM m) WHERE position BETWEEN 51 AND 100"))

@@ -129,6 +129,22 @@ def _credit_memo_sql() -> str:
 CREDIT_MEMO_SPLIT_SQL = _credit_memo_sql()
 
 
+def _unknown_members_sql() -> str:
+    from tillwise.functions.sqltext import with_ctes
+    from tillwise.operators.silver import SILVER_CTES
+    return with_ctes(SILVER_CTES, (
+        "SELECT o.source_file, o.raw_row, CASE WHEN c.customer_id IS NULL THEN 'CUST-UNKNOWN' ELSE o.customer_id END "
+        "AS customer_key, CASE WHEN p.product_id IS NULL THEN 'SKU-UNKNOWN' ELSE o.product_id END AS product_key, "
+        "coalesce(o.unit_price, p.selling_price) AS unit_price_filled, p.cost AS unit_cost, "
+        "c.customer_id IS NULL OR p.product_id IS NULL AS is_unknown FROM silver_orders o "
+        "LEFT JOIN silver_customers c ON o.customer_id = c.customer_id "
+        "LEFT JOIN silver_products p ON o.product_id = p.product_id"))
+
+
+# Reference SQL (DuckDB) of the placeholder mapping, used by tests.
+ORDERS_UNKNOWN_MEMBERS_SQL = _unknown_members_sql()
+
+
 def orders_unknown_members(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Every order line mapped to a known or placeholder customer and product."""
     w = warehouse(spark, raw_dir)
