@@ -187,8 +187,11 @@ def isolation_scores(df: DataFrame, features: list[str], order_key: list[str], t
     fraction = min(1.0, 1.5 * want / n)
     modulus = 2_147_483_647
     bucket = F.pmod(F.xxhash64(*[F.col(c) for c in order_key], F.lit(seed)), F.lit(modulus).cast("long")) / modulus
-    picked = df.where(bucket < fraction).select(*[f.alias(f"f{i}") for i, f in enumerate(feats)])
-    sample = np.array(picked.limit(int(want * 2)).toPandas().to_numpy(dtype=float))
+    # The rows with the smallest hash buckets: the same sample on every run and retry.
+    picked = (df.withColumn("_b", bucket).where(F.col("_b") < fraction)
+              .orderBy("_b", *order_key).limit(int(want * 2))
+              .select(*[f.alias(f"f{i}") for i, f in enumerate(feats)]))
+    sample = np.array(picked.toPandas().to_numpy(dtype=float))
     if len(sample) == 0:
         sample = np.array(df.select(*feats).limit(subsample).toPandas().to_numpy(dtype=float))
     forest = grow_forest(sample, trees, subsample, seed)

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwise.functions.joins import left_lookup
 from tillwise.functions.numeric import ratio_pos
 from tillwise.functions.parsing import date_key, last_word
 from tillwise.functions.stats import broadcast_if_small, dense_keys
@@ -101,12 +102,11 @@ def order_lines(orders: DataFrame, products: DataFrame, customers_dim: DataFrame
     locations = broadcast_if_small(lookup(lookups, "location", "location_key", "location"))
     cogs = F.col("quantity") * F.col("_cost")
     gross_profit = F.col("net_sales") - F.coalesce(F.col("cogs"), F.lit(0.0))
+    with_product = left_lookup(left_lookup(orders, cost, "product_id"), pkeys, "product_id")
+    with_keys = left_lookup(left_lookup(left_lookup(with_product, ckeys, "customer_id"), channels, "channel"),
+                            locations, "location")
     return (
-        orders.join(cost, "product_id", "left")
-        .join(pkeys, "product_id", "left")
-        .join(ckeys, "customer_id", "left")
-        .join(channels, "channel", "left")
-        .join(locations, "location", "left")
+        with_keys
         .withColumn("cogs", cogs)
         .withColumn("gross_profit", gross_profit)
         .withColumn("gross_margin_pct", ratio_pos("gross_profit", "net_sales"))
