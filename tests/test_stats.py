@@ -29,7 +29,24 @@ def test_median_exceeds_matches_numpy(spark, values):
     assert stats.median_exceeds(df, "x", 1.0) == want
 
 
-def test_dense_keys_number_values_in_binary_order(spark):
+@pytest.fixture(params=[stats.SINGLE_TASK_ROWS, 0], ids=["single-task", "range-partitioned"])
+def key_path(request, monkeypatch):
+    monkeypatch.setattr(stats, "SINGLE_TASK_ROWS", request.param)
+
+
+def test_global_rank_with_ties(spark, key_path):
+    rows = [(v, f"k{i}") for i, v in enumerate([5.0, 1.0, 5.0, None, 3.0, 1.0, 9.0])]
+    df = spark.createDataFrame(rows, "v double, k string")
+    from pyspark.sql import functions as F
+    got = {r["k"]: r["r"] for r in stats.global_rank(df, [F.col("v").asc_nulls_last()], "r", method="rank",
+                                                     partitions=3).collect()}
+    values = [r[0] for r in rows]
+    ordered = sorted(values, key=lambda x: (x is None, x if x is not None else 0))
+    want = {f"k{i}": ordered.index(v) + 1 for i, v in enumerate(values)}
+    assert got == want
+
+
+def test_dense_keys_number_values_in_binary_order(spark, key_path):
     # Repeated and null ids, lower and upper case.
     ids = ["b", "a", "B", "c", "a", None, "aa", "Z"]
     df = spark.createDataFrame([(i,) for i in ids], "id string")
@@ -38,7 +55,7 @@ def test_dense_keys_number_values_in_binary_order(spark):
     assert got == want
 
 
-def test_dense_keys_restart_per_group(spark):
+def test_dense_keys_restart_per_group(spark, key_path):
     rows = [("x", "b"), ("x", "a"), ("y", "b"), ("y", "c"), ("y", "c")]
     df = spark.createDataFrame(rows, "g string, v string")
     got = sorted((r["g"], r["v"], r["k"]) for r in stats.dense_keys(df, "v", "k", group="g", partitions=2).collect())

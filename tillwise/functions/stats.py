@@ -27,6 +27,8 @@ PERCENTILE_DISTINCT_LIMIT = 500_000
 # small enough to fetch its values.
 NARROW_BUCKETS = 4096
 FETCH_LIMIT = 50_000
+# Up to this many rows a key numbering or ranking runs in a single task.
+SINGLE_TASK_ROWS = 1_000_000
 
 
 def _kth_value(values: DataFrame, rank: int, lo: float, hi: float) -> float:
@@ -127,6 +129,10 @@ def dense_keys(df: DataFrame, column: str, key_name: str, group: str | None = No
         partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     cols = [group, column] if group else [column]
     distinct = df.select(*cols).where(F.col(column).isNotNull()).distinct()
+    if distinct.count() <= SINGLE_TASK_ROWS:
+        # Proven small: one task numbers the values.
+        w = Window.partitionBy(group).orderBy(column) if group else Window.orderBy(column)
+        return distinct.select(*cols, F.row_number().over(w).cast("int").alias(key_name))
     checkpoint_dir(spark)
     ranged = (distinct.repartitionByRange(partitions, *cols)
               .withColumn("_part", F.spark_partition_id())
@@ -172,6 +178,10 @@ def global_rank(df: DataFrame, order: list, name: str, method: str = "row_number
     spark = df.sparkSession
     if partitions is None:
         partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    fn = F.row_number() if method == "row_number" else F.rank()
+    if df.count() <= SINGLE_TASK_ROWS:
+        # Proven small: one task ranks the rows.
+        return df.withColumn(name, fn.over(Window.orderBy(*order)).cast("long"))
     checkpoint_dir(spark)
     ranged = (df.repartitionByRange(partitions, *order).withColumn("_part", F.spark_partition_id())
               .checkpoint(eager=True))
@@ -181,7 +191,6 @@ def global_rank(df: DataFrame, order: list, name: str, method: str = "row_number
         offsets.append((part, total))
         total += n
     offset_df = spark.createDataFrame(offsets or [(0, 0)], "_part int, _offset long")
-    fn = F.row_number() if method == "row_number" else F.rank()
     numbered = ranged.withColumn("_within", fn.over(Window.partitionBy("_part").orderBy(*order)))
     return (numbered.join(F.broadcast(offset_df), "_part")
             .withColumn(name, (F.col("_within") + F.col("_offset")).cast("long"))

@@ -641,9 +641,12 @@ def dq_reconciliation(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def _report(w: Warehouse) -> DataFrame:
     def build():
+        counts = {e: _keep(w, quality.entity_counts(w.bronze(e), e)) for e in ENTITIES}
+        nulls = _union_all([quality.dq_nulls(w.bronze(e), e, counts[e]) for e in ENTITIES])
+        ranges = _union_all([r for e in ENTITIES if (r := quality.dq_ranges(w.bronze(e), e, counts[e])) is not None])
         return _keep(w, quality.quality_report(
-            {e: w.bronze(e) for e in ENTITIES}, _dq_nulls(w), _dq_duplicates(w), _dq_ranges(w),
-            _dq_referential(w), _dq_reconciliation(w)))
+            {e: w.bronze(e) for e in ENTITIES}, nulls, _dq_duplicates(w), ranges, _dq_referential(w),
+            _dq_reconciliation(w), row_counts=counts))
     return _memo(w, "quality_report", build)
 
 
