@@ -5,16 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwise.functions.stats import broadcast_if_small
 
-def left_lookup(df: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
-    """``df LEFT JOIN lookup USING (key)`` where rows with a null key bypass the join.
 
-    A null key never matches, yet a shuffled join would send every such row
-    to one partition; here they are unioned back with null lookup columns,
-    so however many rows lack the key, no task receives them all.
+def left_lookup(df: DataFrame, lookup: DataFrame, key: str, max_broadcast_rows: int = 2_000_000) -> DataFrame:
+    """``df LEFT JOIN lookup USING (key)`` that never sends the null key to one task.
+
+    A lookup side proven small is broadcast (no shuffle at all).  A larger
+    side is joined only by rows that have a key; rows with a null key, which
+    can never match, are unioned back with null lookup columns, so however
+    many rows lack the key no task receives them all.
     """
+    if lookup.count() <= max_broadcast_rows:
+        return df.join(F.broadcast(lookup), key, "left")
     extra = [c for c in lookup.columns if c != key]
     keyed = df.where(F.col(key).isNotNull()).join(lookup, key, "left")
     blank = df.where(F.col(key).isNull()).select(
         "*", *[F.lit(None).cast(lookup.schema[c].dataType).alias(c) for c in extra])
     return keyed.unionByName(blank.select(*keyed.columns))
+
+
+__all__ = ["left_lookup", "broadcast_if_small"]

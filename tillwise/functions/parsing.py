@@ -69,9 +69,14 @@ def title_case(c) -> Column:
 
 
 def label(c) -> Column:
-    """Category text: trimmed, title-cased; blank becomes null."""
+    """Category text: trimmed, title-cased; blank becomes null.
+
+    Text of ASCII letters and spaces only title-cases exactly like
+    ``initcap``, which skips the regular-expression split for most values.
+    """
     t = blank_to_null(c)
-    return F.when(t.isNotNull(), title_case(t))
+    return (F.when(t.rlike("^[A-Za-z ]+$"), F.initcap(F.lower(t)))
+            .when(t.isNotNull(), title_case(t)))
 
 
 def upper_code(c) -> Column:

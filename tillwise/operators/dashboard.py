@@ -581,3 +581,21 @@ SEARCH_SORT_PAGE_SQL = _dash_sql({
           "segment)), 'ore')"),
 }, ("SELECT * FROM (SELECT CAST(row_number() OVER (ORDER BY name ASC NULLS LAST, customer_id) AS INTEGER) AS position, "
     "* FROM m) WHERE position BETWEEN 51 AND 100"))
+
+
+def _correlation_sql() -> str:
+    cols = CORRELATION_COLUMNS
+    used = "SELECT " + ", ".join(f"count(DISTINCT {c}) > 2 AS u_{c}" for c in cols) + " FROM order_lines"
+    parts = []
+    for a in cols:
+        for b in cols:
+            both = f"{a} IS NOT NULL AND {b} IS NOT NULL"
+            value = ("CASE WHEN var_pop({a}) FILTER (WHERE {both}) > 0 AND var_pop({b}) FILTER (WHERE {both}) > 0 "
+                     "THEN {val} END").format(a=a, b=b, both=both,
+                                              val="1.0" if a == b else f"corr({a}, {b}) FILTER (WHERE {both})")
+            parts.append(f"SELECT '{a}' AS col_a, '{b}' AS col_b, {value} AS correlation FROM order_lines, used "
+                         f"WHERE u_{a} AND u_{b} GROUP BY u_{a}, u_{b}")
+    return _dash_sql({"used": used}, " UNION ALL ".join(parts))
+
+
+CORRELATION_MATRIX_SQL = _correlation_sql()

@@ -97,14 +97,15 @@ def order_lines(orders: DataFrame, products: DataFrame, customers_dim: DataFrame
     """
     cost = broadcast_if_small(products.select("product_id", F.col("cost").alias("_cost")))
     pkeys = broadcast_if_small(products_dim.select("product_id", "product_key"))
-    ckeys = broadcast_if_small(customers_dim.select("customer_id", "customer_key"))
+    ckeys = customers_dim.select("customer_id", "customer_key")
     channels = broadcast_if_small(lookup(lookups, "channel", "channel_key", "channel"))
     locations = broadcast_if_small(lookup(lookups, "location", "location_key", "location"))
     cogs = F.col("quantity") * F.col("_cost")
     gross_profit = F.col("net_sales") - F.coalesce(F.col("cogs"), F.lit(0.0))
-    with_product = left_lookup(left_lookup(orders, cost, "product_id"), pkeys, "product_id")
-    with_keys = left_lookup(left_lookup(left_lookup(with_product, ckeys, "customer_id"), channels, "channel"),
-                            locations, "location")
+    # Only the customer dimension grows with the data; its join keeps null keys out of the shuffle.
+    with_keys = (left_lookup(orders, ckeys, "customer_id")
+                 .join(cost, "product_id", "left").join(pkeys, "product_id", "left")
+                 .join(channels, "channel", "left").join(locations, "location", "left"))
     return (
         with_keys
         .withColumn("cogs", cogs)
@@ -264,3 +265,10 @@ FACT_MARKETING_SQL = _star_sql(
     "CASE WHEN spend > 0 THEN revenue_attributed / spend END AS roas FROM silver_marketing m "
     "LEFT JOIN dim_campaign c ON m.campaign_id = c.campaign_id "
     "LEFT JOIN dim_lookups l ON l.dimension = 'channel' AND l.value = m.channel")
+
+DIM_DATE_SQL = _star_sql(
+    "SELECT CAST(strftime(d, '%Y%m%d') AS INTEGER) AS date_key, d AS full_date, year(d) AS year, quarter(d) AS quarter, "
+    "month(d) AS month, strftime(d, '%B') AS month_name, weekofyear(d) AS week_of_year, isodow(d) - 1 AS day_of_week, "
+    "strftime(d, '%A') AS day_name, isodow(d) >= 6 AS is_weekend, year(d) AS fiscal_year, quarter(d) AS fiscal_quarter "
+    "FROM (SELECT CAST(unnest(generate_series(make_date(year(min(order_date)), 1, 1), "
+    "make_date(year(max(order_date)), 12, 31), INTERVAL 1 DAY)) AS DATE) AS d FROM silver_orders)")

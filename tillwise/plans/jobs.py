@@ -884,3 +884,21 @@ def stream_refresh(spark: SparkSession, raw_dir: str) -> DataFrame:
 def stream_run_log(spark: SparkSession, raw_dir: str) -> DataFrame:
     """One audit row per ingestion micro-batch."""
     return _stream(spark, raw_dir, refresh=False).run_log()
+
+
+# --------------------------------------------------------------------------
+# Uploaded sheets through the generic sheet path
+# --------------------------------------------------------------------------
+
+def workbook_feed(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The uploaded sheet standardised into order-feed shape (aliases, defaults,
+    missing expected columns as empty text), ready to land in bronze."""
+    from tillwise.sources.sheets import standardize_frame
+    return standardize_frame(warehouse(spark, raw_dir).table("workbook_orders"), "orders")
+
+
+def workbook_sanitized(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The uploaded sheet with money text, day serials and mixed dates coerced
+    to numbers and dates, as the any-table model reads an unknown sheet."""
+    from tillwise.sources.sheets import sanitize_frame
+    return sanitize_frame(modeling.clean_sheet(warehouse(spark, raw_dir).table("workbook_orders")))[0]

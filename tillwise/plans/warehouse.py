@@ -148,11 +148,20 @@ class Warehouse:
 _OPEN: dict[tuple, Warehouse] = {}
 
 
+PERSIST_SETTING = "tillwise.persist"
+
+
 def warehouse(spark: SparkSession, raw_dir: str) -> Warehouse:
-    """The session's shared :class:`Warehouse` for ``raw_dir``."""
+    """The session's shared :class:`Warehouse` for ``raw_dir``.
+
+    Shared layers are persisted (memory, spilling to disk) unless the
+    session sets ``tillwise.persist=false``, e.g. for one-off jobs over very
+    large feeds where the written layers of a batch run are the better cut.
+    """
     key = (id(spark), raw_dir.rstrip("/"))
     if key not in _OPEN:
-        _OPEN[key] = Warehouse(spark, raw_dir)
+        keep = spark.conf.get(PERSIST_SETTING, "true").lower() != "false"
+        _OPEN[key] = Warehouse(spark, raw_dir, persist=keep)
     return _OPEN[key]
 
 
