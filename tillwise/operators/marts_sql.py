@@ -280,8 +280,10 @@ def sql_product_profitability(lines: DataFrame, returns: DataFrame, inventory: D
     asof = F.lit(as_of)
     d = F.col("order_date")
     kept = _not_cancelled(lines).where(F.col("product_key").isNotNull())
+    # Exact decimal sums, so equal totals tie in the percent ranks whatever the summation order.
     sales = kept.groupBy("product_id").agg(
-        F.sum("net_sales").alias("net_sales"), F.sum("gross_profit").alias("gross_profit"),
+        F.sum(_money("net_sales")).cast("double").alias("net_sales"),
+        F.sum(_money("gross_profit")).cast("double").alias("gross_profit"),
         F.sum("quantity").alias("units_sold"), F.count_distinct("order_id").alias("order_count"),
         F.count_distinct("customer_id").alias("customer_count"), F.avg("discount_pct").alias("avg_discount_pct"),
         F.coalesce(F.sum(F.when(d >= F.date_sub(asof, 30), F.col("net_sales"))), _z()).alias("revenue_last_30d"),
@@ -562,7 +564,8 @@ SQL_INVENTORY_RISK_SQL = _view_sql(_RISK_CTES, "SELECT product_id, warehouse, sn
 SQL_PRODUCT_PROFITABILITY_SQL = _view_sql({
     "ref_day": "SELECT max(order_date) AS a FROM silver_orders",
     "kept": f"SELECT * FROM order_lines WHERE {_LIVE} AND product_key IS NOT NULL",
-    "sales": ("SELECT product_id, sum(net_sales) AS net_sales, sum(gross_profit) AS gross_profit, "
+    "sales": ("SELECT product_id, CAST(sum(CAST(net_sales AS DECIMAL(18, 4))) AS DOUBLE) AS net_sales, "
+              "CAST(sum(CAST(gross_profit AS DECIMAL(18, 4))) AS DOUBLE) AS gross_profit, "
               "sum(quantity) AS units_sold, count(DISTINCT order_id) AS order_count, "
               "count(DISTINCT customer_id) AS customer_count, avg(discount_pct) AS avg_discount_pct, "
               "coalesce(sum(net_sales) FILTER (WHERE order_date >= a - INTERVAL 30 DAY), 0.0) AS revenue_last_30d, "
