@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.functions.stats import broadcast_if_small
+from tillwise.functions.stats import broadcast_if_small, row_count
 
 
 def left_lookup(df: DataFrame, lookup: DataFrame, key: str, max_broadcast_rows: int = 2_000_000) -> DataFrame:
@@ -16,7 +16,7 @@ def left_lookup(df: DataFrame, lookup: DataFrame, key: str, max_broadcast_rows:
     can never match, are unioned back with null lookup columns, so however
     many rows lack the key no task receives them all.
     """
-    if lookup.count() <= max_broadcast_rows:
+    if row_count(lookup) <= max_broadcast_rows:
         return df.join(F.broadcast(lookup), key, "left")
     extra = [c for c in lookup.columns if c != key]
     keyed = df.where(F.col(key).isNotNull()).join(lookup, key, "left")

@@ -155,13 +155,29 @@ def dense_keys(df: DataFrame, column: str, key_name: str, group: str | None = No
                     (numbered["_within"] + offset_df["_offset"]).cast("int").alias(key_name)))
 
 
+_COUNTS: dict[tuple, int] = {}
+
+
+def row_count(df: DataFrame) -> int:
+    """Rows of ``df``, counted once per session and logical plan.
+
+    Used for planning decisions (broadcast or not), which never change a
+    result; a table rewritten under the same path within one session keeps
+    its first count.
+    """
+    key = (id(df.sparkSession), df._jdf.queryExecution().analyzed().semanticHash())
+    if key not in _COUNTS:
+        _COUNTS[key] = df.count()
+    return _COUNTS[key]
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = 2_000_000) -> DataFrame:
     """Broadcast hint only when the frame has at most ``max_rows`` rows.
 
     Larger frames are left to the planner (sort-merge or shuffled hash join,
     re-planned at run time by adaptive execution).
     """
-    return F.broadcast(df) if df.count() <= max_rows else df
+    return F.broadcast(df) if row_count(df) <= max_rows else df
 
 
 def global_rank(df: DataFrame, order: list, name: str, method: str = "row_number",
