@@ -12,11 +12,13 @@ def test_nulls_duplicates_and_ranges(spark):
     rows = [("O1", "C1", "P1", "2024-01-01", "2", "10", "0.1", "A", None, None, "f", 1),
             ("O1", "  ", "P1", "2024-01-01", "1", "10", "0.1", "A", None, None, "f", 2),
             ("O2", None, "P2", "2024-01-01", "-3", "10", "1.5", "A", None, None, "f", 3),
-            ("O3", "C3", "P3", "2024-01-01", "abc", "10", "0", "A", None, None, "f", 4)]
+            ("O3", "C3", "P3", "2024-01-01", "abc", "10", "0", "A", None, None, "f", 4),
+            ("O4", "C4", "\t", "2024-01-01", "1", "10", "0", "A", None, None, "f", 5)]
     bronze = _orders(spark, rows)
     nulls = {r["column_name"]: r for r in quality.dq_nulls(bronze, "orders").collect()}
     assert nulls["customer_id"]["affected_count"] == 2 and nulls["customer_id"]["severity"] == "WARNING"
     assert nulls["order_id"]["affected_count"] == 0 and nulls["order_id"]["severity"] == "INFO"
+    assert nulls["product_id"]["affected_count"] == 1
     dup = quality.dq_duplicates(bronze, "orders").first()
     assert dup["affected_count"] == 2 and dup["key_columns"] == "order_id, product_id"
     ranges = {r["column_name"]: r["affected_count"] for r in quality.dq_ranges(bronze, "orders").collect()}
