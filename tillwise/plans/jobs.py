@@ -8,6 +8,8 @@ queries are built once per session.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -711,7 +713,9 @@ def _model(w: Warehouse) -> dict:
     def build():
         frames = {e: w.silver(e).drop("source_file", "raw_row") for e in MODEL_TABLES}
         frames["workbook"] = _keep(w, modeling.clean_sheet(w.table("workbook_orders")))
-        infos = [modeling.profile_table(name, df) for name, df in frames.items()]
+        # Tables are profiled as concurrent Spark jobs; each is one aggregate pass.
+        with ThreadPoolExecutor(max_workers=4) as pool:
+            infos = list(pool.map(lambda item: modeling.profile_table(*item), frames.items()))
         classes = modeling.classify(infos, modeling.key_links(infos))
         links = modeling.relationships(infos, classes)
         lows = [t.min_date for t in infos if t.min_date is not None]
