@@ -34,12 +34,15 @@ def build_session(master: str = "local[*]", app_name: str = "tillwise",
 def checkpoint_dir(spark: SparkSession) -> str:
     """Shared folder for lineage cuts and job state.
 
-    A cluster names it in ``spark.checkpoint.dir``; only when that is unset
-    (local runs and tests) a fresh folder under the system temp dir is used
-    and recorded in the session, so later calls agree.
+    A cluster names it in ``spark.checkpoint.dir`` (required off a local
+    master); only for local runs and tests with the setting unset, a fresh
+    folder under the system temp dir is used and recorded in the session, so
+    later calls agree.
     """
     current = spark.conf.get("spark.checkpoint.dir", None)
     if not current:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
         current = tempfile.mkdtemp(prefix="tillwise-ckpt-")
         spark.conf.set("spark.checkpoint.dir", current)
     if spark.sparkContext.getCheckpointDir() is None:
