@@ -30,9 +30,19 @@ class Warehouse:
         self.persist = persist
         self._tables = tables or {}
         self._bronze: dict[str, DataFrame] = {}
+        self._kept: list[DataFrame] = []
 
     def _keep(self, df: DataFrame) -> DataFrame:
-        return df.persist(StorageLevel.MEMORY_AND_DISK) if self.persist else df
+        if not self.persist:
+            return df
+        self._kept.append(df.persist(StorageLevel.MEMORY_AND_DISK))
+        return df
+
+    def release(self) -> None:
+        """Unpersist every frame this warehouse persisted."""
+        for df in self._kept:
+            df.unpersist()
+        self._kept.clear()
 
     # -- raw and bronze ----------------------------------------------------
     def raw(self, entity: str) -> DataFrame:
