@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwise.llm import decontamination, language, lm, packing, simhash, toxicity, vectors
+from tillwise.llm import decontamination, language, lm, packing, pages, privacy, simhash, toxicity, vectors
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -44,3 +44,13 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def document_probabilities(spark: SparkSession, folder: str) -> DataFrame:
     """Log-probability of every document under a neural model and a word-frequency model."""
     return lm.score_texts(table(spark, folder, "documents"))
+
+
+def surrogate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents with surrogates for personal data; the key stands for one from a secret store."""
+    return privacy.replace_personal_data(table(spark, folder, "documents"), key="documents")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Visible text of every web page."""
+    return pages.extract_text(table(spark, folder, "pages"))
