@@ -10,9 +10,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.llm.words import LETTERS_AND_DIGITS, cut_lineage
+from tillwise.llm.words import LETTERS_AND_DIGITS, cut_lineage, text_udf
 
-SCANNED = "n_words long, starts array<long>, ends array<long>, items array<string>"
+HITS = "n_words long, n_hit long, starts array<long>, ends array<long>, items array<string>, clean string"
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -75,37 +75,27 @@ def without(text: str, runs: np.ndarray) -> str:
     return b"".join([*kept, raw[at:]]).decode()
 
 
-def scan_column(text: Column | str, items: list[tuple[str, str | None]], size: int) -> Column:
-    """Per text: its number of words, the runs of hit words, and the items found."""
+def scan_column(items: list[tuple[str, str | None]], size: int, *found: Column | str) -> Column:
+    """Hits of the items' windows in a text, added to those ``found`` before.
+
+    ``found`` are the text and the runs of hit words (starts, ends) and items so far.
+    """
     windows = Windows(items, size)
 
-    @F.pandas_udf(SCANNED)
-    def scan(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        for texts in batches:
+    def scan(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
             rows = []
-            for text in texts:
+            for text, starts, ends, before in zip(*batch):
                 words = words_of(text)
-                hit, found = windows.find(words)
+                hit, new = windows.find(words)
+                for start, end in zip(starts, ends):
+                    hit[start:end] = True
                 runs = runs_of(hit)
-                rows.append((len(words), runs[:, 0], runs[:, 1], sorted(found)))
-            yield pd.DataFrame(rows, columns=["n_words", "starts", "ends", "items"])
-
-    return scan(text)
+                clean = without(text, runs) if len(runs) else None
+                rows.append((len(words), int(hit.sum()), runs[:, 0], runs[:, 1], sorted(new.union(before)), clean))
+            yield pd.DataFrame(rows, columns=["n_words", "n_hit", "starts", "ends", "items", "clean"])
 
-
-def cut_hits(texts: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.DataFrame:
-    """Number of hit words, and the text without them; zero and null where the text is null."""
-    rows = []
-    for text, firsts, behind in zip(texts, starts, ends):
-        if text is None:
-            rows.append((0, None))
-            continue
-        edge = np.zeros(int(max(behind)) + 1, np.int64)
-        np.add.at(edge, np.asarray(firsts, np.int64), 1)
-        np.add.at(edge, np.asarray(behind, np.int64), -1)
-        hit = np.cumsum(edge) > 0
-        rows.append((int(hit.sum()), without(text, runs_of(hit))))
-    return pd.DataFrame(rows, columns=["n_hit", "clean"])
+    return text_udf(scan, HITS)(*found)
 
 
 def benchmark_blocks(benchmark: DataFrame, limit: int) -> Iterator[list[tuple[str, str | None]]]:
@@ -117,11 +107,11 @@ def benchmark_blocks(benchmark: DataFrame, limit: int) -> Iterator[list[tuple[st
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, size: int = 10, limit: int = 50_000_000) -> DataFrame:
-    """``docs`` with a column ``benchmark_hits``: n_words, n_hit, items and clean.
+    """``docs`` with a column ``benchmark_hits``: n_words, n_hit, starts, ends, items and clean.
 
     A window is ``size`` consecutive words of an item, or all words of a shorter
     item. Each document word inside any occurrence of a window counts as hit;
-    ``items`` holds the ids of items with occurring windows, and ``clean`` the
+    ``starts`` and ``ends`` bound the runs of hit words, ``items`` holds the ids of items with occurring windows, and ``clean`` the
     text without the hit stretches (null if there are none).
 
     The windows are broadcast. A benchmark of more than ``limit`` characters is
@@ -129,18 +119,12 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, size: int = 10, li
     A null text has no words; a null item_id counts as an empty id. Without
     benchmark items nothing is hit. A column named benchmark_hits is replaced.
     """
-    rows, scans = docs.withColumn("benchmark_hits", F.array().cast(f"array<struct<{SCANNED}>>")), 0
-    for items in benchmark_blocks(benchmark, limit):
-        rows = cut_lineage(rows) if scans else rows
-        rows = rows.withColumn("benchmark_hits", F.concat("benchmark_hits", F.array(scan_column("text", items, size))))
-        scans += 1
-    hits = F.col("benchmark_hits")
-    starts, ends = F.flatten(hits["starts"]), F.flatten(hits["ends"])
-    cut = F.pandas_udf(cut_hits, "n_hit long, clean string")(F.when(F.size(starts) > 0, F.col("text")), starts, ends)
-    return rows.withColumn("benchmark_cut", cut).withColumn("benchmark_hits", F.struct(
-        hits[0]["n_words"].alias("n_words"), "benchmark_cut.n_hit",
-        F.array_sort(F.array_distinct(F.flatten(hits["items"]))).alias("items"), "benchmark_cut.clean",
-    )).drop("benchmark_cut")
+    nothing = [F.array().cast("array<long>"), F.array().cast("array<long>"), F.array().cast("array<string>")]
+    for turn, items in enumerate(benchmark_blocks(benchmark, limit)):
+        docs = cut_lineage(docs) if turn else docs
+        before = [F.col(f"benchmark_hits.{c}") for c in ("starts", "ends", "items")] if turn else nothing
+        docs = docs.withColumn("benchmark_hits", scan_column(items, size, "text", *before))
+    return docs
 
 
 def remove_contamination(docs: DataFrame, benchmark: DataFrame, size: int = 10, drop_share: float = 0.5) -> DataFrame:

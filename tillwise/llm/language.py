@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.llm.folds import even_sample, in_fold
-from tillwise.llm.words import coded_words, text_blocks
+from tillwise.llm.words import coded_words, text_blocks, text_udf
 
 #: First code points of ranges and the script that they begin.
 SCRIPTS = [
@@ -132,7 +132,6 @@ def language_column(text: Column | str, model: LanguageModel, penalty: float = 1
     """
     names = np.array([*model.languages, "und"], object)
 
-    @F.pandas_udf("lang string, score double, span_langs array<string>, span_words array<int>")
     def identify(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
             rows = []
@@ -155,7 +154,7 @@ def language_column(text: Column | str, model: LanguageModel, penalty: float = 1
                     "span_words": [span_words[a:b] for a, b in zip(cuts, cuts[1:])]}))
             yield pd.concat(rows) if rows else pd.DataFrame({"lang": [], "score": [], "span_langs": [], "span_words": []})
 
-    return identify(text)
+    return text_udf(identify, "lang string, score double, span_langs array<string>, span_words array<int>")(text)
 
 
 def identify_languages(docs: DataFrame, folds: int = 3, fold: int = 1) -> DataFrame:

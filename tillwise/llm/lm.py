@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.llm.folds import in_fold
-from tillwise.llm.words import coded_words, cut_lineage, text_blocks
+from tillwise.llm.words import coded_words, cut_lineage, text_blocks, text_udf
+
+SCORED = "row long, tokens long, known long, counts double, model double, words array<binary>, times array<int>"
 
 
 def split_words(block: list[str]) -> Iterator[list[bytes]]:
@@ -156,7 +158,6 @@ def score_texts(docs: DataFrame, folds: int = 7, fold: int = 2, own_classes: int
     share = np.log10(mass)
     share[:first_ending] = 0
 
-    @F.pandas_udf("row long, tokens long, known long, counts double, model double, words array<binary>, times array<int>")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         row = TaskContext.get().partitionId() << 40
         for texts in batches:
@@ -183,7 +184,7 @@ def score_texts(docs: DataFrame, folds: int = 7, fold: int = 2, own_classes: int
                 row += len(block)
             yield pd.concat(parts) if parts else pd.DataFrame(columns=["row", "tokens", "known", "counts", "model", "words", "times"])
 
-    scored = cut_lineage(docs.select("doc_id", held_out.alias("held_out"), score.asNondeterministic()("text").alias("s"))
+    scored = cut_lineage(docs.select("doc_id", held_out.alias("held_out"), text_udf(score, SCORED).asNondeterministic()("text").alias("s"))
                          .select("doc_id", "held_out", "s.*"))
     others = counts if least is None else counts.where(F.col("n") <= least[1])
     rest = (scored.select("row", F.inline(F.arrays_zip("words", "times"))).withColumnRenamed("words", "word")

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tillwise.llm.words import cut_lineage
+from tillwise.llm.words import cut_lineage, text_udf
 
 PUNCTUATION = b"""!"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"""
 
@@ -33,15 +33,15 @@ class WordIds(dict):
     worker; beyond ``limit`` words the memory is emptied and fills anew.
     """
 
-    def __init__(self, spec: str, limit: int = 1_000_000):
+    def __init__(self, spec: str, limit: int = 400_000):
         super().__init__()
         self.tokenizer, self.limit = Tokenizer.from_str(spec), limit
 
     def __missing__(self, word: bytes) -> bytes:
         core = word.rstrip(PUNCTUATION)
         if core != word and core[-1:].isalpha() and b"'" not in core:
-            ids = self[core] + self[word[len(core):]]
-        elif word.isalpha():
+            return self[core] + self[word[len(core):]]
+        if word.isalpha():
             ids = np.array([t.id for t in self.tokenizer.model.tokenize(word.decode())], "<u4").tobytes()
         else:
             ids = self.whole(word.decode())
@@ -117,7 +117,6 @@ def pack_documents(docs: DataFrame, tokenizer_file: str | None = None, size: int
         spec = file.read()
     end = int(end_id).to_bytes(4, "little")
 
-    @F.pandas_udf("tokens long, lengths array<int>, crcs array<long>, ranks array<long>")
     def cut(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         ids_of, seen = word_ids(spec), [0] * (size + 1)
         for texts in batches:
@@ -132,7 +131,8 @@ def pack_documents(docs: DataFrame, tokenizer_file: str | None = None, size: int
                 rows.append((len(ids) // 4, lengths, [zlib.crc32(p) for p in pieces], ranks))
             yield pd.DataFrame(rows, columns=["tokens", "lengths", "crcs", "ranks"])
 
-    cut = cut.asNondeterministic()  # ranks count the pieces of a length within the task
+    schema = "tokens long, lengths array<int>, crcs array<long>, ranks array<long>"
+    cut = text_udf(cut, schema).asNondeterministic()  # ranks count the pieces of a length within the task
     pieces = cut_lineage(
         docs.select("doc_id", F.spark_partition_id().alias("part"), cut("text").alias("cut"))
         .select("doc_id", "part", "cut.tokens", F.posexplode(F.arrays_zip("cut.lengths", "cut.crcs", "cut.ranks")))

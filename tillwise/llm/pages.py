@@ -8,7 +8,8 @@ from itertools import zip_longest
 
 import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+
+from tillwise.llm.words import text_udf
 
 MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>|<[!?/][^>]*>""", re.S)
 HIDDEN = re.compile(r"""(?:^|\s)hidden(?=[\s=/]|$)|display\s*:\s*none|visibility\s*:\s*hidden|type\s*=\s*["']?hidden""", re.I)
@@ -192,5 +193,5 @@ def extract_text(pages: DataFrame) -> DataFrame:
     stays: navigation and advertisements are text too. A null page has null
     text, an empty one empty text. A column named text is replaced.
     """
-    read = F.pandas_udf(lambda html: pd.Series([None if h is None else render(build_tree(h)) for h in html], dtype=object), "string")
+    read = text_udf(lambda html: pd.Series([None if h is None else render(build_tree(h)) for h in html], dtype=object), "string")
     return pages.withColumn("text", read("html")).drop("html")

@@ -12,6 +12,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwise.llm.words import text_udf
+
 #: Letters and digits that stand in for each other, so that surrogates keep script, case, vowels and digits.
 ALPHABETS = ["0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "аеиоуыэюя", "бвгджзйклмнпрстфхцчшщ", "αεηιουω", "βγδζθκλμνξπρστφχψ"]
 PLACE = {letter: (a, i) for a, letters in enumerate(ALPHABETS) for i, letter in enumerate(letters)}
@@ -181,8 +183,8 @@ def surrogate_column(text: Column | str, key: bytes) -> Column:
             at = e.end
         return ("".join([*parts, text[at:]]) if entities else text), len(entities)
 
-    return F.pandas_udf(lambda texts: pd.DataFrame([replace(t) for t in texts], columns=["text", "replaced"]),
-                        "text string, replaced long")(text)
+    return text_udf(lambda texts: pd.DataFrame([replace(t) for t in texts], columns=["text", "replaced"]),
+                    "text string, replaced long")(text)
 
 
 def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:

@@ -10,7 +10,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.llm.words import cut_lineage
+from tillwise.llm.words import cut_lineage, text_udf
 
 BITS = 64
 
@@ -31,12 +31,11 @@ def fingerprint(text: str | None, shingle: int = 3) -> int:
 
 
 def fingerprint_column(text: Column | str, shingle: int = 3) -> Column:
-    @F.pandas_udf("long")
     def compute(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
             yield pd.Series([fingerprint(t, shingle) for t in texts], dtype="int64")
 
-    return compute(text)
+    return text_udf(compute, "long")(text)
 
 
 def covering_masks(distance: int) -> list[int]:

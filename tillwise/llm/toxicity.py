@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.llm.folds import even_sample, in_fold
-from tillwise.llm.words import LETTERS_AND_DIGITS, coded_words, cut_lineage, text_blocks
+from tillwise.llm.words import LETTERS_AND_DIGITS, coded_words, cut_lineage, text_blocks, text_udf
 
 BUCKETS = 1 << 22
 #: Besides whole words, their beginnings of so many UTF-8 bytes are terms: inflected insults count.
@@ -83,12 +83,11 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = 6000, te
              .groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
     sample = F.broadcast(even_sample(known, "toxic", sample_rows))  # bounded by sample_rows
 
-    @F.pandas_udf("array<int>")
     def terms_in(texts: pd.Series) -> pd.Series:
         split = [np.array([*set((t or "").encode().translate(LETTERS_AND_DIGITS).split())], object) for t in texts]
         return pd.Series([np.setdiff1d(terms_of(words), [-1]) for words in split])
 
-    found = cut_lineage(docs.select("doc_id", "text").join(sample, "doc_id").select("toxic", terms_in("text").alias("terms")))
+    found = cut_lineage(docs.select("doc_id", "text").join(sample, "doc_id").select("toxic", text_udf(terms_in, "array<int>")("text").alias("terms")))
     totals = {r["toxic"]: r["count"] for r in found.groupBy("toxic").count().collect()}
     bad, good = totals.get(1, 0), totals.get(0, 0)
     if not bad or not good:
@@ -107,9 +106,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = 6000, te
 def toxicity_column(text: Column | str, machine: Machine) -> Column:
     """Probability that a text is toxic, over all of its words."""
 
-    @F.pandas_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        place = np.full(BUCKETS + 1, -1, np.int64)  # the last stands for no term
+        place = np.full(BUCKETS + 1, -1, np.int16)  # the last stands for no term
         place[machine.terms] = np.arange(len(machine.terms))
         for texts in batches:
             scores = []
@@ -117,7 +115,7 @@ def toxicity_column(text: Column | str, machine: Machine) -> Column:
                 codes, words, lengths = coded_words(t.encode().translate(LETTERS_AND_DIGITS).split() for t in block)
                 doc, found = np.repeat(np.arange(len(block)), lengths), [np.zeros(0, np.int64)]
                 for column in place[terms_of(words)].T:
-                    term = column[codes]
+                    term = column.astype(np.int64)[codes]
                     found.append((doc * BUCKETS + term)[term >= 0])
                 doc_of, term = np.divmod(np.unique(np.concatenate(found)), BUCKETS)
                 total = machine.bias + np.bincount(doc_of, machine.weights[term], len(block))
@@ -126,7 +124,7 @@ def toxicity_column(text: Column | str, machine: Machine) -> Column:
                 scores.append(1 / (1 + np.exp(-np.clip(total, -30, 30))))
             yield pd.Series(np.concatenate(scores) if scores else np.zeros(0))
 
-    return score(text)
+    return text_udf(score, "double")(text)
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, threshold: float = 0.7, folds: int = 3, fold: int = 1) -> DataFrame:

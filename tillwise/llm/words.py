@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import chain
 
 import numpy as np
 import pandas as pd
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillwise.session import checkpoint_dir
 
@@ -24,6 +24,12 @@ def cut_lineage(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def text_udf(function: Callable, schema: str) -> Callable:
+    """A pandas UDF over whole texts. Holds the session's Arrow batches to 2 MB: a number of rows would not bound them."""
+    SparkSession.active().conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "2m")
+    return F.pandas_udf(function, schema)
+
+
 def text_blocks(texts: Sequence[str | None], limit: int = 4_000_000) -> Iterator[list[str]]:
     """The texts in order, in lists of about ``limit`` characters; null becomes empty.
 
