@@ -79,7 +79,7 @@ def count_successions(docs: DataFrame, classes: Classes) -> np.ndarray:
         seen = np.flatnonzero(pairs)
         yield pd.DataFrame({"pair": seen, "n": pairs[seen]})
 
-    found = docs.select("text").mapInPandas(count, "pair int, n long").groupBy("pair").agg(F.sum("n").alias("n")).toPandas()
+    found = docs.select("text").mapInPandas(count, "pair int, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow().to_pandas()
     matrix = np.zeros(size * size)
     matrix[found["pair"].to_numpy(np.int64)] = found["n"]
     return matrix.reshape(size, size)
@@ -143,7 +143,8 @@ def score_texts(docs: DataFrame, folds: int = 7, fold: int = 2, own_classes: int
     texts = train.count()
     n, kinds = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     n, kinds = n + texts, kinds + (texts > 0)
-    top = [(bytes(r["word"]), r["n"]) for r in counts.orderBy(F.desc("n"), "word").limit(known_words).collect()]
+    most = counts.orderBy(F.desc("n"), "word").limit(known_words).toArrow()
+    top = list(zip(most["word"].to_pylist(), most["n"].to_pylist()))
     known, classes = dict(top), Classes({w: i for i, (w, _) in enumerate(top[:own_classes], 1)}, endings)
     least = top[-1] if len(top) == known_words else None
     table = train_log_bilinear(count_successions(train, classes))
@@ -177,7 +178,7 @@ def score_texts(docs: DataFrame, folds: int = 7, fold: int = 2, own_classes: int
                 cuts = np.searchsorted(rare_doc, np.arange(len(block) + 1))
                 parts.append(pd.DataFrame({
                     "row": np.arange(row, row + len(block)), "tokens": lengths + 1,
-                    "known": lengths + (texts_seen := int(n > 0)) - np.bincount(of_word[rare], minlength=len(block)),
+                    "known": lengths + int(n > 0) - np.bincount(of_word[rare], minlength=len(block)),
                     "counts": np.bincount(of_word, log[codes], len(block)), "model": model,
                     "words": [words[rare_word[a:b]] for a, b in zip(cuts, cuts[1:])],
                     "times": [times[a:b] for a, b in zip(cuts, cuts[1:])]}))

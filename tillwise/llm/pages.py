@@ -15,7 +15,7 @@ MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"
 HIDDEN = re.compile(r"""(?:^|\s)hidden(?=[\s=/]|$)|display\s*:\s*none|visibility\s*:\s*hidden|type\s*=\s*["']?hidden""", re.I)
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 RAW = frozenset("script style textarea title noscript template iframe".split())
-UNSEEN = frozenset("head script style template noscript iframe svg math datalist object audio video canvas".split())
+UNSEEN = frozenset("head title script style template noscript iframe svg math datalist object audio video canvas".split())
 #: Blank lines that an element keeps around itself: 2 for a paragraph's distance, 1 for a line of its own.
 DISTANCE = {t: 2 for t in "p h1 h2 h3 h4 h5 h6 ul ol dl table blockquote pre figure hr fieldset".split()} | {
     t: 1 for t in "div li dt dd tr section article header footer nav aside main form address caption figcaption body html option".split()}

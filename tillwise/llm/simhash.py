@@ -61,10 +61,10 @@ def near_links(nodes: DataFrame, distance: int) -> DataFrame:
     ``distance / 2`` bits away, changing only bits that the mask hides: two
     fingerprints are near if and only if they have such a value in common.
     Each value links its fingerprints to the smallest, so no bucket, however
-    large, is turned into pairs. ``distance`` must be 0, 1 or 2.
+    large, is turned into pairs. ``distance`` must be 0 or 2.
     """
-    if distance not in (0, 1, 2):
-        raise ValueError("distance must be 0, 1 or 2")
+    if distance not in (0, 2):
+        raise ValueError("distance must be 0 or 2")
     masks = covering_masks(distance)
     tables = nodes.select("node", "fp", F.explode(F.array(*[
         F.struct(F.lit(i).alias("table"), F.col("fp").bitwiseAND(F.lit(signed(m))).alias("kept"),
