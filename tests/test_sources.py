@@ -62,3 +62,11 @@ def test_derived_revenue_and_format(spark):
         "12.3%", "250,000,000.0%", "N/A"]
     assert [r[0] for r in v.select(sheets.format_result(F.col("v"), "currency")).collect()] == [
         "$0.12", "$2.50M", "N/A"]
+
+
+def test_late_values_decide_on_a_column_too(spark):
+    # Made-up column: sixty amounts, then many notes. Whatever comes first, it stays text.
+    values = [("$%d.00" % i,) for i in range(60)] + [("note %d" % i,) for i in range(600)]
+    for rows in (values, values[::-1]):
+        out, done = sheets.sanitize_frame(spark.createDataFrame(rows, "total_amount string").coalesce(1))
+        assert done == {} and out.where("total_amount is null").count() == 0

@@ -62,7 +62,9 @@ def sql_daily_financials(lines: DataFrame, returns: DataFrame, products: DataFra
     per_key = returns.groupBy("order_id", "product_id").agg(
         F.sum("quantity_returned").alias("units_returned"), F.count("*").alias("return_count"),
         F.sum(_money("return_value")).alias("return_value"))
-    rets = (kept.select("order_id", "product_id", *grain).join(per_key, ["order_id", "product_id"])
+    # An order may list a product on several lines: its returns count once, on the first grain.
+    once = kept.groupBy("order_id", "product_id").agg(F.min(F.struct(*grain)).alias("first"))
+    rets = (once.select("order_id", "product_id", "first.*").join(per_key, ["order_id", "product_id"])
             .groupBy(*grain).agg(F.sum("units_returned").alias("units_returned"),
                                  F.sum("return_count").alias("return_count"),
                                  F.sum("return_value").alias("return_value")))
@@ -520,8 +522,11 @@ SQL_DAILY_FINANCIALS_SQL = _view_sql({
               "sum(CAST(discount_amount AS DECIMAL(18, 4))) AS discount_amount, "
               "sum(CAST(net_sales AS DECIMAL(18, 4))) AS net_sales, sum(CAST(cogs AS DECIMAL(18, 4))) AS cogs "
               "FROM kept GROUP BY ALL"),
-    "rets": ("SELECT k.order_date AS report_date, k.channel, k.category, k.region, sum(r.quantity_returned) AS ur, "
-             "count(*) AS rc, sum(CAST(r.return_value AS DECIMAL(18, 4))) AS rv FROM kept k JOIN return_lines r "
+    "once": ("SELECT order_id, product_id, min({'report_date': order_date, 'channel': channel, 'category': category, "
+             "'region': region}) AS f FROM kept GROUP BY ALL"),
+    "rets": ("SELECT f.report_date AS report_date, f.channel AS channel, f.category AS category, f.region AS region, "
+             "sum(r.quantity_returned) AS ur, "
+             "count(*) AS rc, sum(CAST(r.return_value AS DECIMAL(18, 4))) AS rv FROM once k JOIN return_lines r "
              "ON r.order_id = k.order_id AND r.product_id = k.product_id GROUP BY ALL"),
     "day": ("SELECT s.*, coalesce(ur, 0.0) AS units_returned, coalesce(rc, 0) AS return_count, "
             "coalesce(rv, 0) AS return_value, s.net_sales - coalesce(rv, 0) AS net_revenue, "

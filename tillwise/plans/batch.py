@@ -27,7 +27,6 @@ STAR_TABLES = ("dim_date", "dim_customer", "dim_product", "dim_lookups", "dim_ca
 MART_TABLES = ("mart_daily_financials", "mart_product_profitability", "mart_customer_health",
                "mart_revenue_leakage", "mart_inventory_risk", "mart_marketing_efficiency", "mart_business_anomalies",
                "mart_investigation_queue")
-RUN_HISTORY = 100
 
 
 def _count(store: LayerStore, layer: str, name: str) -> int:
@@ -74,8 +73,8 @@ def export_csv(tables: dict[str, DataFrame], store: LayerStore, folder: str = "e
     return spark.createDataFrame(rows, "table_name string, row_count bigint")
 
 
-def record_run(store: LayerStore, run: dict, keep: int = RUN_HISTORY) -> DataFrame:
-    """Upsert one audit row keyed by run_id and keep the ``keep`` latest runs.
+def record_run(store: LayerStore, run: dict) -> DataFrame:
+    """Upsert one audit row keyed by run_id; all runs are kept.
 
     The merged table is checkpointed before it replaces the old one, so the
     overwrite never reads the files it is replacing.
@@ -91,7 +90,7 @@ def record_run(store: LayerStore, run: dict, keep: int = RUN_HISTORY) -> DataFra
     latest = (merged.groupBy("run_id").agg(F.max_by(F.struct("started_at", "finished_at", "status", "phases"),
                                                      "finished_at").alias("r"))
               .select("run_id", "r.*"))
-    kept = latest.orderBy(F.col("started_at").desc(), "run_id").limit(keep).checkpoint(eager=True)
+    kept = latest.checkpoint(eager=True)
     store.write(kept, "audit", "pipeline_runs")
     return store.read("audit", "pipeline_runs")
 
