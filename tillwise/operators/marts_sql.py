@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.functions.numeric import ratio_nz
@@ -30,6 +30,11 @@ def _z():
     return F.lit(0.0)
 
 
+def _stated(what: str, share) -> Column:
+    """A text with a measured share in percent."""
+    return F.concat(F.lit(what + " "), F.format_number(share * 100, 1), F.lit("%"))
+
+
 def _not_cancelled(lines: DataFrame) -> DataFrame:
     return lines.where(~F.coalesce(F.col("status") == "CANCELLED", F.lit(False)))
 
@@ -413,11 +418,11 @@ def sql_investigation_queue(profitability: DataFrame, health: DataFrame, anomali
          .withColumn("baseline_value", F.avg(pm).over(Window.partitionBy("category")))
          .select(F.lit("Product").alias("entity_type"), F.col("product_id").alias("entity_id"),
                  F.col("product_name").alias("entity_name"),
-                 F.when(trap, "Revenue trap: high revenue with a margin below the median")
-                 .when(pm < 0, "Negative margin: each unit sold loses money")
-                 .when(F.col("return_rate") > 0.20, "High return rate: over 20% of units come back")
-                 .when(F.col("stockout_days") > 30, "Chronic stockout: over 30 stockout snapshots")
-                 .otherwise("Margin below threshold").alias("issue"),
+                 F.when(trap, _stated("Revenue trap, margin", pm))
+                 .when(pm < 0, _stated("Sold at a loss, margin", pm))
+                 .when(F.col("return_rate") > 0.20, _stated("Units returned:", F.col("return_rate")))
+                 .when(F.col("stockout_days") > 30, F.concat(F.lit("Stockout in snapshots: "), F.col("stockout_days").cast("int")))
+                 .otherwise(_stated("Margin", pm)).alias("issue"),
                  F.lit("gross_margin_pct").alias("metric"), pm.alias("observed_value"), "baseline_value",
                  F.col("gross_profit").alias("estimated_impact"),
                  F.when(pm < 0, "HIGH").when(trap, "HIGH").when(F.col("return_rate") > 0.20, "MEDIUM")
@@ -431,10 +436,10 @@ def sql_investigation_queue(profitability: DataFrame, health: DataFrame, anomali
                       | (F.col("return_rate") > 0.25))
          .select(F.lit("Customer").alias("entity_type"), F.col("customer_id").alias("entity_id"),
                  F.col("name").alias("entity_name"),
-                 F.when(at_risk_big, "High-value customer at risk: falling health score")
-                 .when(falling, "Revenue down more than 30% against the previous 30 days")
-                 .when(F.col("return_rate") > 0.25, "Return rate above 25%")
-                 .otherwise("Low health score").alias("issue"),
+                 F.when(at_risk_big, F.concat(F.lit("At risk, revenue "), F.format_number("total_revenue", 0)))
+                 .when(falling, _stated("Revenue change in 30 days:", F.col("revenue_trend_pct")))
+                 .when(F.col("return_rate") > 0.25, _stated("Units returned:", F.col("return_rate")))
+                 .otherwise(F.concat(F.lit("Health tier "), F.coalesce("health_tier", F.lit("unknown")))).alias("issue"),
                  F.lit("health_score").alias("metric"), F.col("health_score").alias("observed_value"),
                  F.lit(0.5).alias("baseline_value"), F.col("total_revenue").alias("estimated_impact"),
                  F.when(at_risk_big | falling, "HIGH").when(F.col("return_rate") > 0.25, "MEDIUM")
@@ -481,15 +486,14 @@ def sql_investigation_queue(profitability: DataFrame, health: DataFrame, anomali
                F.concat(F.lit(" | Return rate: "), F.format_number(F.col("return_rate") * 100, 1), F.lit("%")))
         .otherwise(F.lit("")))
     rec = (F.when((F.col("entity_type") == "Product") & F.lower("issue").contains("revenue trap"),
-                  "Review discount strategy, cost changes and return behaviour")
+                  "Compare price, discounts and unit cost with the rest of the category")
            .when((F.col("entity_type") == "Product") & F.lower("issue").contains("stockout"),
-                 "Review reorder points and supplier lead times")
+                 "Order earlier or in larger lots")
            .when((F.col("entity_type") == "Customer") & (F.col("priority") == "HIGH"),
-                 "Review account history and recent orders with the account manager")
+                 "Call the customer about the latest orders")
            .when((F.col("entity_type") == "Order") & F.col("issue").startswith("Anomaly"),
-                 "Review the order records for data quality or unusual activity")
-           .otherwise(F.concat(F.lit("Investigate "), F.col("entity_type"), F.lit(" "),
-                               F.coalesce("entity_id", F.lit("")), F.lit(" for "), F.col("metric"))))
+                 "Compare the order line with its source file")
+           .otherwise(F.concat(F.lit("Follow "), F.col("metric"), F.lit(" over the next weeks"))))
     rank = F.row_number().over(Window.orderBy(F.col("priority_score").desc(), "entity_id", "issue"))
     dev = F.when(F.col("baseline_value").isNotNull() & (F.col("baseline_value") != 0),
                  F.round((F.col("observed_value") - F.col("baseline_value")) / F.abs("baseline_value"), 4))
