@@ -95,7 +95,7 @@ def scan_column(items: list[tuple[str, str | None]], size: int, *found: Column |
                 rows.append((len(words), int(hit.sum()), runs[:, 0], runs[:, 1], sorted(new.union(before)), clean))
             yield pd.DataFrame(rows, columns=["n_words", "n_hit", "starts", "ends", "items", "clean"])
 
-    return text_udf(scan, HITS)(*found)
+    return text_udf(scan, HITS).asNondeterministic()(*found)  # else a filter on the hits scans a second time
 
 
 def benchmark_blocks(benchmark: DataFrame, limit: int) -> Iterator[list[tuple[str, str | None]]]:
