@@ -1,7 +1,8 @@
 import datetime as dt
 import tempfile
+from types import SimpleNamespace
 
-from tillwise.plans.batch import export_csv, record_run
+from tillwise.plans.batch import STAR_TABLES, export_csv, record_run, write_star
 from tillwise.sources.layers import LayerStore
 
 
@@ -24,3 +25,17 @@ def test_export_counts_written_lines(spark):
                                "t string, tags array<string>")
     out = {r["table_name"]: r["row_count"] for r in export_csv({"sample": df, "empty": df.limit(0)}, store).collect()}
     assert out == {"sample": 3, "empty": 0}
+
+
+def test_an_empty_table_replaces_that_of_an_earlier_run(spark):
+    store = LayerStore(spark, tempfile.mkdtemp(prefix="tillwise-star-test-"))
+    full = spark.createDataFrame([(20240105, 1), (20240206, 2)], "date_key int, k int")
+
+    def written(**changed):
+        return {r["table_name"]: r["row_count"]
+                for r in write_star(SimpleNamespace(spark=spark, **({n: full for n in STAR_TABLES} | changed)), store).collect()}
+
+    assert written(dim_campaign=full.limit(0)) == {n: 2 for n in STAR_TABLES} | {"dim_campaign": 0}
+    assert not store.exists("gold", "dim_campaign")
+    assert written(fact_orders=full.limit(0), dim_date=full.limit(0))["fact_orders"] == 0
+    assert store.read("gold", "fact_orders").count() == store.read("gold", "dim_date").count() == 0

@@ -1,4 +1,9 @@
+from pyspark.sql import functions as F
+
 from tillwise.operators import quality
+from tillwise.plans import jobs
+from tillwise.plans.warehouse import Warehouse
+from tillwise.sources.feeds import FEEDS
 
 
 def _orders(spark, rows):
@@ -34,3 +39,22 @@ def test_status_gate(spark):
     critical = report.unionByName(spark.createDataFrame([("orders", "X", None, "CRITICAL", 1, "")], schema))
     row = quality.quality_status(critical).first()
     assert (row["overall_status"], row["proceed"]) == ("CRITICAL", False)
+
+
+def test_lines_lost_on_the_way_to_bronze_are_reported(spark, small_dir):
+    whole = Warehouse(spark, small_dir, persist=False).bronze("orders")
+    kept = whole.where("raw_row % 2 = 0")
+    landed = whole.select(F.col("source_file").alias("file_name")).distinct()
+    w = Warehouse(spark, small_dir, persist=False, bronze={"orders": kept}, tables={"landed_files": landed})
+    row = jobs._dq_reconciliation(w).where("entity = 'orders'").first()
+    assert row["diff"] == whole.count() - kept.count() > 0 and row["severity"] == "WARNING"
+
+
+def test_orphans_count_every_row_of_a_shared_reference(spark):
+    empty = {e: spark.createDataFrame([], ", ".join(f"{c} string" for c in FEEDS[e].allowed)) for e in FEEDS}
+    children = spark.createDataFrame([("P1",), (" P2",), ("P2",), ("P2 ",), ("",), (None,)], "product_id string")
+    orders = empty["orders"].unionByName(children, allowMissingColumns=True)
+    products = empty["products"].unionByName(spark.createDataFrame([("P1 ",)], "product_id string"), allowMissingColumns=True)
+    found = {(r["child_entity"], r["child_column"]): r["affected_count"]
+             for r in quality.dq_referential(empty | {"orders": orders, "products": products}).collect()}
+    assert found[("orders", "product_id")] == 3 and found[("inventory", "product_id")] == 0

@@ -29,12 +29,23 @@ def test_median_exceeds_matches_numpy(spark, values):
     assert stats.median_exceeds(df, "x", 1.0) == want
 
 
-@pytest.fixture(params=[stats.SINGLE_TASK_ROWS, 0], ids=["single-task", "range-partitioned"])
-def key_path(request, monkeypatch):
-    monkeypatch.setattr(stats, "SINGLE_TASK_ROWS", request.param)
+def test_both_ways_to_quantiles_give_the_same_bits(spark, monkeypatch):
+    df = spark.createDataFrame([(float(v),) for v in np.random.default_rng(5).normal(0.1, 3, 400)], "x double")
+    probs = [0.05, 0.1, 0.25, 0.5, 0.75, 0.9]
+    small = stats.exact_quantiles(df, "x", probs)
+    monkeypatch.setattr(stats, "PERCENTILE_DISTINCT_LIMIT", 0)
+    assert stats.exact_quantiles(df, "x", probs) == small
 
 
-def test_global_rank_with_ties(spark, key_path):
+def test_a_rewritten_table_is_counted_anew(spark, tmp_path):
+    path = str(tmp_path / "t")
+    spark.range(10).write.parquet(path)
+    assert stats.is_small(spark.read.parquet(path), 100)
+    spark.range(5000).write.mode("overwrite").parquet(path)
+    assert not stats.is_small(spark.read.parquet(path), 100)
+
+
+def test_global_rank_with_ties(spark):
     rows = [(v, f"k{i}") for i, v in enumerate([5.0, 1.0, 5.0, None, 3.0, 1.0, 9.0])]
     df = spark.createDataFrame(rows, "v double, k string")
     from pyspark.sql import functions as F
@@ -46,7 +57,7 @@ def test_global_rank_with_ties(spark, key_path):
     assert got == want
 
 
-def test_dense_keys_number_values_in_binary_order(spark, key_path):
+def test_dense_keys_number_values_in_binary_order(spark):
     # Repeated and null ids, lower and upper case.
     ids = ["b", "a", "B", "c", "a", None, "aa", "Z"]
     df = spark.createDataFrame([(i,) for i in ids], "id string")
@@ -55,7 +66,7 @@ def test_dense_keys_number_values_in_binary_order(spark, key_path):
     assert got == want
 
 
-def test_dense_keys_restart_per_group(spark, key_path):
+def test_dense_keys_restart_per_group(spark):
     rows = [("x", "b"), ("x", "a"), ("y", "b"), ("y", "c"), ("y", "c")]
     df = spark.createDataFrame(rows, "g string, v string")
     got = sorted((r["g"], r["v"], r["k"]) for r in stats.dense_keys(df, "v", "k", group="g", partitions=2).collect())

@@ -1,28 +1,21 @@
-"""Join helpers that keep a hot null key out of the shuffle."""
+"""Join helper that spreads rows without a key."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.functions.stats import broadcast_if_small, row_count
+from tillwise.functions.stats import BROADCAST_ROWS, broadcast_if_small
 
 
-def left_lookup(df: DataFrame, lookup: DataFrame, key: str, max_broadcast_rows: int = 2_000_000) -> DataFrame:
+def left_lookup(df: DataFrame, lookup: DataFrame, key: str, max_broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
     """``df LEFT JOIN lookup USING (key)`` that never sends the null key to one task.
 
-    A lookup side proven small is broadcast (no shuffle at all).  A larger
-    side is joined only by rows that have a key; rows with a null key, which
-    can never match, are unioned back with null lookup columns, so however
-    many rows lack the key no task receives them all.
+    A lookup side of at most ``max_broadcast_rows`` rows is broadcast. For a
+    larger one both sides are shuffled by the key and a second column, which
+    repeats the key or, where that is null, holds a hash of the row: such rows
+    match nothing, so they may go anywhere.
     """
-    if row_count(lookup) <= max_broadcast_rows:
-        return df.join(F.broadcast(lookup), key, "left")
-    extra = [c for c in lookup.columns if c != key]
-    keyed = df.where(F.col(key).isNotNull()).join(lookup, key, "left")
-    blank = df.where(F.col(key).isNull()).select(
-        "*", *[F.lit(None).cast(lookup.schema[c].dataType).alias(c) for c in extra])
-    return keyed.unionByName(blank.select(*keyed.columns))
-
-
-__all__ = ["left_lookup", "broadcast_if_small"]
+    spread = df.withColumn("_spot", F.coalesce(F.col(key).cast("string"), F.xxhash64(*df.columns).cast("string")))
+    keyed = lookup.withColumn("_spot", F.col(key).cast("string"))
+    return spread.join(broadcast_if_small(keyed, max_broadcast_rows), [key, "_spot"], "left").drop("_spot")

@@ -9,7 +9,7 @@
 * :func:`dense_keys` numbers the distinct values of a column 1..n in
   ascending order with a range-partitioned sort plus per-partition offsets,
   instead of a window over one partition.
-* :func:`broadcast_if_small` broadcasts a side only after counting it.
+* :func:`is_small` counts a side before a join may broadcast it.
 """
 
 from __future__ import annotations
@@ -27,8 +27,8 @@ PERCENTILE_DISTINCT_LIMIT = 500_000
 # small enough to fetch its values.
 NARROW_BUCKETS = 4096
 FETCH_LIMIT = 50_000
-# Up to this many rows a key numbering or ranking runs in a single task.
-SINGLE_TASK_ROWS = 1_000_000
+# Up to this many rows of a few short columns are broadcast: below 200 MB.
+BROADCAST_ROWS = 2_000_000
 
 
 def _kth_value(values: DataFrame, rank: int, lo: float, hi: float) -> float:
@@ -63,8 +63,9 @@ def _kth_value(values: DataFrame, rank: int, lo: float, hi: float) -> float:
 def exact_quantiles(df: DataFrame, column: str, probs: list[float]) -> list[float | None]:
     """Quantiles of the non-null, non-NaN values of ``column``.
 
-    Linear interpolation between closest ranks: position (n - 1) * p.
-    Returns None for each probability when there are no values.
+    Linear interpolation between closest ranks: position (n - 1) * p, with
+    the arithmetic of Spark's ``percentile``, so that both ways give the same
+    bits.  Returns None for each probability when there are no values.
     """
     values = (df.select(F.col(column).cast("double").alias("v"))
               .where(F.col("v").isNotNull() & ~F.isnan("v")))
@@ -85,7 +86,7 @@ def exact_quantiles(df: DataFrame, column: str, probs: list[float]) -> list[floa
             if r not in cache:
                 cache[r] = _kth_value(values, r, stats["lo"], stats["hi"])
         a, b = cache[lo_rank], cache[hi_rank]
-        out.append(a + (h - lo_rank) * (b - a))
+        out.append(a if a == b else (hi_rank - h) * a + (h - lo_rank) * b)
     return out
 
 
@@ -129,10 +130,6 @@ def dense_keys(df: DataFrame, column: str, key_name: str, group: str | None = No
         partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     cols = [group, column] if group else [column]
     distinct = df.select(*cols).where(F.col(column).isNotNull()).distinct()
-    if distinct.count() <= SINGLE_TASK_ROWS:
-        # Proven small: one task numbers the values.
-        w = Window.partitionBy(group).orderBy(column) if group else Window.orderBy(column)
-        return distinct.select(*cols, F.row_number().over(w).cast("int").alias(key_name))
     checkpoint_dir(spark)
     ranged = (distinct.repartitionByRange(partitions, *cols)
               .withColumn("_part", F.spark_partition_id())
@@ -155,29 +152,18 @@ def dense_keys(df: DataFrame, column: str, key_name: str, group: str | None = No
                     (numbered["_within"] + offset_df["_offset"]).cast("int").alias(key_name)))
 
 
-_COUNTS: dict[tuple, int] = {}
+def is_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> bool:
+    """Whether ``df`` has at most ``max_rows`` rows now. Counts each time: tables are rewritten within a session."""
+    return df.count() <= max_rows
 
 
-def row_count(df: DataFrame) -> int:
-    """Rows of ``df``, counted once per session and logical plan.
-
-    Used for planning decisions (broadcast or not), which never change a
-    result; a table rewritten under the same path within one session keeps
-    its first count.
-    """
-    key = (id(df.sparkSession), df._jdf.queryExecution().analyzed().semanticHash())
-    if key not in _COUNTS:
-        _COUNTS[key] = df.count()
-    return _COUNTS[key]
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = 2_000_000) -> DataFrame:
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
     """Broadcast hint only when the frame has at most ``max_rows`` rows.
 
     Larger frames are left to the planner (sort-merge or shuffled hash join,
     re-planned at run time by adaptive execution).
     """
-    return F.broadcast(df) if row_count(df) <= max_rows else df
+    return F.broadcast(df) if is_small(df, max_rows) else df
 
 
 def global_rank(df: DataFrame, order: list, name: str, method: str = "row_number",
@@ -195,9 +181,6 @@ def global_rank(df: DataFrame, order: list, name: str, method: str = "row_number
     if partitions is None:
         partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     fn = F.row_number() if method == "row_number" else F.rank()
-    if df.count() <= SINGLE_TASK_ROWS:
-        # Proven small: one task ranks the rows.
-        return df.withColumn(name, fn.over(Window.orderBy(*order)).cast("long"))
     checkpoint_dir(spark)
     ranged = (df.repartitionByRange(partitions, *order).withColumn("_part", F.spark_partition_id())
               .checkpoint(eager=True))

@@ -176,24 +176,22 @@ def isolation_scores(df: DataFrame, features: list[str], order_key: list[str], t
                      subsample: int = SUBSAMPLE, seed: int = SEED) -> DataFrame:
     """``df`` with ``anomaly_score`` in (0, 1]; larger is more isolated.
 
-    Null features count as 0.  The training sample is chosen by a hash of
-    ``order_key`` and holds about ``trees * subsample`` rows at any size.
+    Null features count as 0.  Trees draw their ``subsample`` rows from a
+    sample of all rows, chosen by a hash of ``order_key``: about 1.5 times as
+    many as all trees take together, or every row if there are fewer.
     """
     feats = [F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in features]
     n = df.count()
     if n == 0:
         return df.withColumn("anomaly_score", F.lit(None).cast("double"))
-    want = trees * subsample
-    fraction = min(1.0, 1.5 * want / n)
+    fraction = min(1.0, 1.5 * trees * subsample / n)
     modulus = 2_147_483_647
     bucket = F.pmod(F.xxhash64(*[F.col(c) for c in order_key], F.lit(seed)), F.lit(modulus).cast("long")) / modulus
-    # The rows with the smallest hash buckets: the same sample on every run and retry.
+    # Chosen and ordered by hash: the same sample on every run and retry.
     picked = (df.withColumn("_b", bucket).where(F.col("_b") < fraction)
-              .orderBy("_b", *order_key).limit(int(want * 2))
+              .orderBy("_b", *order_key)
               .select(*[f.alias(f"f{i}") for i, f in enumerate(feats)]))
     sample = np.array(picked.toPandas().to_numpy(dtype=float))
-    if len(sample) == 0:
-        sample = np.array(df.select(*feats).limit(subsample).toPandas().to_numpy(dtype=float))
     forest = grow_forest(sample, trees, subsample, seed)
     norm = average_path(min(subsample, len(sample)))
 

@@ -88,15 +88,13 @@ def dim_campaign(marketing: DataFrame) -> DataFrame:
     return keys.join(first, "campaign_id").select("campaign_key", "campaign_id", "channel")
 
 
-def order_lines(orders: DataFrame, products: DataFrame, customers_dim: DataFrame, products_dim: DataFrame,
-                lookups: DataFrame) -> DataFrame:
+def order_lines(orders: DataFrame, customers_dim: DataFrame, products_dim: DataFrame, lookups: DataFrame) -> DataFrame:
     """Silver order lines enriched with cost, profit and every dimension key.
 
     This is the shared input of the order fact, the marts and the measures:
     all silver columns plus cogs, gross_profit, gross_margin_pct and keys.
     """
-    cost = broadcast_if_small(products.select("product_id", F.col("cost").alias("_cost")))
-    pkeys = broadcast_if_small(products_dim.select("product_id", "product_key"))
+    products = broadcast_if_small(products_dim.select("product_id", "product_key", F.col("cost").alias("_cost")))
     ckeys = customers_dim.select("customer_id", "customer_key")
     channels = broadcast_if_small(lookup(lookups, "channel", "channel_key", "channel"))
     locations = broadcast_if_small(lookup(lookups, "location", "location_key", "location"))
@@ -104,7 +102,7 @@ def order_lines(orders: DataFrame, products: DataFrame, customers_dim: DataFrame
     gross_profit = F.col("net_sales") - F.coalesce(F.col("cogs"), F.lit(0.0))
     # Only the customer dimension grows with the data; its join keeps null keys out of the shuffle.
     with_keys = (left_lookup(orders, ckeys, "customer_id")
-                 .join(cost, "product_id", "left").join(pkeys, "product_id", "left")
+                 .join(products, "product_id", "left")
                  .join(channels, "channel", "left").join(locations, "location", "left"))
     return (
         with_keys

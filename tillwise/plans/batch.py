@@ -36,18 +36,20 @@ def _count(store: LayerStore, layer: str, name: str) -> int:
 def write_star(w: Warehouse, store: LayerStore) -> DataFrame:
     """Write dimensions, then facts; skip tables whose input is empty.
 
+    An empty table still replaces one that an earlier run has written.
     The order fact is partitioned by order month.  Returns one row per
     table with the rows written (0 when skipped).
     """
     rows = []
     for name in STAR_TABLES:
         df = getattr(w, name)
-        if df.isEmpty():
+        empty = df.isEmpty()
+        if empty and not store.exists("gold", name):
             rows.append((name, 0))
             continue
         if name == "fact_orders":
             df = df.withColumn("order_month", (F.col("date_key") / 100).cast("int"))
-            store.write(df, "gold", name, partition_by=["order_month"])
+            store.write(df, "gold", name, partition_by=None if empty else ["order_month"])
         else:
             store.write(df, "gold", name)
         rows.append((name, store.read("gold", name).count()))
@@ -101,13 +103,15 @@ def warehouse_batch_run(spark: SparkSession, raw_dir: str, store: LayerStore, ru
     started = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     source = Warehouse(spark, raw_dir)
     phases: list[tuple[str, str, int]] = []
+    reasons: list[str] = []
 
     def phase(name, fn):
         try:
             phases.append((name, "SUCCESS", int(fn())))
             return True
-        except Exception:  # a failed phase is recorded and stops the run
+        except Exception as error:  # a failed phase is recorded with its reason and stops the run
             phases.append((name, "FAILED", 0))
+            reasons.append(f"{type(error).__name__}: {error}")
             return False
 
     def do_bronze():
@@ -116,9 +120,10 @@ def warehouse_batch_run(spark: SparkSession, raw_dir: str, store: LayerStore, ru
         return sum(store.read("bronze", e).where(F.col("run_id") == run_id).count() for e in ENTITIES)
 
     if not phase("bronze", do_bronze):
-        return _finish(spark, store, run_id, started, phases)
-    bronze = {e: store.read("bronze", e).where(F.col("run_id") == run_id) for e in ENTITIES}
-    w = Warehouse(spark, raw_dir, tables=bronze)
+        return _finish(spark, store, run_id, started, phases, reasons)
+    bronze = {e: store.read("bronze", e).where(F.col("run_id") == run_id).drop("run_id", "ingestion_timestamp")
+              for e in ENTITIES}
+    w = Warehouse(spark, raw_dir, bronze=bronze)
     gate = {}
 
     def do_quality():
@@ -129,7 +134,7 @@ def warehouse_batch_run(spark: SparkSession, raw_dir: str, store: LayerStore, ru
         return store.read("audit", "quality_log").where(F.col("run_id") == run_id).count()
 
     if not phase("quality", do_quality) or not gate.get("proceed", False):
-        return _finish(spark, store, run_id, started, phases)
+        return _finish(spark, store, run_id, started, phases, reasons)
 
     def do_silver():
         total = 0
@@ -154,7 +159,7 @@ def warehouse_batch_run(spark: SparkSession, raw_dir: str, store: LayerStore, ru
     for name, fn in steps:
         if not phase(name, fn):
             break
-    return _finish(spark, store, run_id, started, phases)
+    return _finish(spark, store, run_id, started, phases, reasons)
 
 
 def _mart_tables(w: Warehouse) -> dict[str, DataFrame]:
@@ -180,11 +185,11 @@ def _write_all(store: LayerStore, layer: str, tables: dict[str, DataFrame]) -> i
     return total
 
 
-def _finish(spark: SparkSession, store: LayerStore, run_id: str, started, phases) -> DataFrame:
+def _finish(spark: SparkSession, store: LayerStore, run_id: str, started, phases, reasons) -> DataFrame:
     status = "FAILED" if any(s == "FAILED" for _, s, _ in phases) else (
         "HALTED" if phases and phases[-1][0] == "quality" else "SUCCESS")
     finished = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    summary = ";".join(f"{p}={s}:{n}" for p, s, n in phases)
+    summary = ";".join([*(f"{p}={s}:{n}" for p, s, n in phases), *reasons])
     record_run(store, {"run_id": run_id, "started_at": started, "finished_at": finished, "status": status,
                        "phases": summary})
     return spark.createDataFrame([(run_id, p, s, n) for p, s, n in phases],

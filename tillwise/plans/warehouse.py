@@ -21,15 +21,20 @@ from tillwise.sources.feeds import ENTITIES, bronze_lines, read_feed
 
 
 class Warehouse:
-    """All layers derived from the feeds in ``raw_dir``."""
+    """All layers derived from the feeds in ``raw_dir``.
+
+    ``tables`` stand in for tables of that folder. ``bronze`` holds bronze
+    tables that a run has stored: they are read as they are, while the feeds
+    stay what they are compared with.
+    """
 
     def __init__(self, spark: SparkSession, raw_dir: str, persist: bool = True,
-                 tables: dict[str, DataFrame] | None = None):
+                 tables: dict[str, DataFrame] | None = None, bronze: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.raw_dir = raw_dir
         self.persist = persist
         self._tables = tables or {}
-        self._bronze: dict[str, DataFrame] = {}
+        self._bronze: dict[str, DataFrame] = dict(bronze or {})
         self._kept: list[DataFrame] = []
 
     def _keep(self, df: DataFrame) -> DataFrame:
@@ -118,8 +123,7 @@ class Warehouse:
     @cached_property
     def order_lines(self) -> DataFrame:
         """Enriched order lines: silver columns, cost, profit and keys."""
-        return self._keep(star.order_lines(self.silver_orders, self.silver_products, self.dim_customer,
-                                           self.dim_product, self.dim_lookups))
+        return self._keep(star.order_lines(self.silver_orders, self.dim_customer, self.dim_product, self.dim_lookups))
 
     @cached_property
     def fact_orders(self) -> DataFrame:
