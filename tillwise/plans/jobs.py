@@ -808,7 +808,7 @@ def any_table_model(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Dashboard manifest of the inferred model: KPIs, trend and top lists of its main fact."""
     m = _model(warehouse(spark, raw_dir))
     fact = modeling.pick_fact(m["tables"], m["classes"])
-    return modeling.dashboard_manifest(fact)
+    return modeling.dashboard_manifest(modeling.with_dimensions(fact, m["tables"], m["links"]))
 
 
 def safe_preview(spark: SparkSession, raw_dir: str) -> DataFrame:
