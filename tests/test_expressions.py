@@ -1,4 +1,4 @@
-from tillwise.operators.expressions import evaluate_expressions
+from tillwise.operators.expressions import evaluate_by_member, evaluate_expressions
 
 
 def test_expressions_against_pandas(spark):
@@ -19,3 +19,17 @@ def test_expressions_against_pandas(spark):
     assert out[7]["value"] is None and out[7]["error"]
     assert out[8]["value"] == -1.0 and out[9]["value"] == 30.0 and out[10]["value"] == 10.0 and out[11]["value"] == 0.0
     assert all(out[i]["error"] is None for i in out if i != 7)
+
+
+def test_slicers_hold_unless_a_condition_or_all_replaces_them(spark):
+    rows = [("A", "web", "DONE", 10.0), ("A", "shop", "CANCELLED", 5.0), ("B", "web", None, 20.0), (None, "web", "DONE", 65.0)]
+    lines = spark.createDataFrame(rows, "category string, channel string, status string, sales double")
+    texts = [(1, "SUM(orders[sales])"), (2, 'CALCULATE(SUM(orders[sales]), orders[status] = "CANCELLED")'),
+             (3, "DIVIDE(SUM(orders[sales]), CALCULATE(SUM(orders[sales]), ALL(products[category])), 0)"),
+             (4, 'CALCULATE(SUM(orders[sales]), products[category] = "B") + 1'),
+             (5, "CALCULATE(COUNTROWS(orders), orders[sales] >= 10, orders[status] <> \"CANCELLED\")"),
+             (6, "CALCULATE(CALCULATE(SUM(orders[sales]), orders[sales] > 1), orders[sales] > 10)")]
+    out = {(r.member, r.expr_id): r.value for r in
+           evaluate_by_member(lines, ("orders", "products"), "category", texts).collect()}
+    assert out == {("A", 1): 15.0, ("A", 2): 5.0, ("A", 3): 0.15, ("A", 4): 21.0, ("A", 5): 1.0, ("A", 6): 15.0,
+                   ("B", 1): 20.0, ("B", 2): 0.0, ("B", 3): 0.2, ("B", 4): 21.0, ("B", 5): 0.0, ("B", 6): 20.0}

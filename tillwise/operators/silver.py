@@ -71,9 +71,9 @@ def silver_orders(bronze: DataFrame, scale: float | None = None) -> DataFrame:
     )
 
 
-def silver_customers(bronze: DataFrame) -> DataFrame:
-    """One current row per customer id."""
-    typed = bronze.select(
+def clean_customers(bronze: DataFrame) -> DataFrame:
+    """Every customer line that has an id, cleaned."""
+    return bronze.select(
         clean_id("customer_id").alias("customer_id"),
         blank_to_null("name").alias("name"),
         lower_text("email").alias("email"),
@@ -83,7 +83,11 @@ def silver_customers(bronze: DataFrame) -> DataFrame:
         label("segment").alias("segment"),
         "source_file", "raw_row",
     ).where(F.col("customer_id").isNotNull())
-    return keep_last(typed, ["customer_id"]).select(
+
+
+def silver_customers(bronze: DataFrame) -> DataFrame:
+    """One current row per customer id."""
+    return keep_last(clean_customers(bronze), ["customer_id"]).select(
         "customer_id", "name", "email", "city", "region", "signup_date", "segment", "source_file")
 
 

@@ -16,10 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.operators import anomaly, forecast, marts, quality
+from tillwise.operators.customers import customer_versions
 from tillwise.plans import jobs
 from tillwise.plans.warehouse import ENTITIES, Warehouse
 from tillwise.sources.bronze import write_bronze
 from tillwise.session import checkpoint_dir
+from tillwise.sources.feeds import LINEAGE
 from tillwise.sources.layers import LayerStore
 
 STAR_TABLES = ("dim_date", "dim_customer", "dim_product", "dim_lookups", "dim_campaign", "fact_orders",
@@ -236,3 +238,25 @@ def merge_registry(store: LayerStore, deliveries: DataFrame, name: str = "file_r
     top = registry.orderBy(F.col("last_landed_at").desc(), "file_name").limit(keep).checkpoint(eager=True)
     store.write(top, "audit", name)
     return store.read("audit", name)
+
+
+# --------------------------------------------------------------------------
+# Customer versions
+# --------------------------------------------------------------------------
+
+def merge_customer_history(store: LayerStore, lines: DataFrame) -> DataFrame:
+    """Merge customer lines into the stored history and return its versions.
+
+    The cleaned lines are kept beside the versions, so files may come one by
+    one, together, again or late: the history is always that of all lines.
+    """
+    checkpoint_dir(store.spark)
+    if store.exists("gold", "customer_lines"):
+        lines = store.read("gold", "customer_lines").unionByName(lines)
+    values = [c for c in lines.columns if c not in LINEAGE]
+    listed_first = F.struct(F.col("landed_at").isNull(), F.col("landed_at"))
+    merged = (lines.groupBy(*LINEAGE).agg(F.min_by(F.struct(*values), listed_first).alias("line"))
+              .select("line.*", *LINEAGE).checkpoint())
+    store.write(merged, "gold", "customer_lines")
+    store.write(customer_versions(store.read("gold", "customer_lines")), "gold", "customer_history")
+    return store.read("gold", "customer_history")

@@ -9,13 +9,15 @@ queries are built once per session.
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.functions.stats import exact_quantiles
-from tillwise.operators import anomaly, briefing, dashboard, forecast, marts, marts_sql, measures, modeling, quality
-from tillwise.operators.expressions import evaluate_expressions
+from tillwise.operators import anomaly, briefing, customers, dashboard, forecast, marts, marts_sql, measures, modeling
+from tillwise.operators import orders, quality, quarantine
+from tillwise.operators.expressions import evaluate_by_member, evaluate_expressions
 from tillwise.plans.warehouse import ENTITIES, Warehouse, warehouse
 
 
@@ -360,6 +362,70 @@ def measure_expression_eval(spark: SparkSession, raw_dir: str) -> DataFrame:
     return evaluate_expressions(warehouse(spark, raw_dir).silver_orders, "orders", list(SAMPLE_EXPRESSIONS))
 
 
+# Totals, cancelled and heavily discounted sales, the share of cancelled orders, and the share of all categories.
+SLICED_EXPRESSIONS = (
+    (1, 'SUM(orders[net_sales])'),
+    (2, 'CALCULATE(SUM(orders[net_sales]), orders[status] = "CANCELLED")'),
+    (3, 'CALCULATE(SUM(orders[discount_amount]), orders[discount_pct] > 0.15)'),
+    (4, 'DIVIDE(CALCULATE(DISTINCTCOUNT(orders[order_id]), orders[status] = "CANCELLED"), '
+        'DISTINCTCOUNT(orders[order_id]), 0)'),
+    (5, 'DIVIDE(SUM(orders[net_sales]), CALCULATE(SUM(orders[net_sales]), ALL(products[category])), 0)'),
+)
+SLICERS = (("products[category]", "category"), ("customers[segment]", "segment"), ("orders[channel]", "channel"))
+
+
+def measure_filter_context(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Measures of July 2024 to June 2025 for each category, customer segment and channel."""
+    year = _base(warehouse(spark, raw_dir)).where(F.col("order_date").between("2024-07-01", "2025-06-30"))
+    parts = [evaluate_by_member(year, ("orders", "products", "customers"), column, list(SLICED_EXPRESSIONS))
+             .select("expr_id", F.lit(name).alias("dimension"), "member", "value")
+             for name, column in SLICERS]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+# --------------------------------------------------------------------------
+# Customers over time, baskets and payments
+# --------------------------------------------------------------------------
+
+def cohort_retention(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Customers by month of first order and how many still buy in each later month."""
+    return customers.cohort_retention(warehouse(spark, raw_dir).silver_orders)
+
+
+def churn_risk(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Risk that a customer has stopped buying, learned from earlier behaviour."""
+    return customers.churn_risk(warehouse(spark, raw_dir).silver_orders)
+
+
+def customer_history(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Every version of a customer record with its period of validity, kept in the store."""
+    from tillwise.plans.batch import merge_customer_history
+    w = warehouse(spark, raw_dir)
+    lines = customers.customer_lines(w.bronze("customers"), w.table("landed_files"))
+    return merge_customer_history(store_for(spark, raw_dir), lines)
+
+
+def basket_affinity(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Products bought together, with support, confidence and lift."""
+    return orders.basket_affinity(warehouse(spark, raw_dir).silver_orders)
+
+
+def payment_reconciliation(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Worth of each order against what was paid for it."""
+    w = warehouse(spark, raw_dir)
+    return orders.payment_reconciliation(w.silver_orders, w.silver_payments)
+
+
+def quarantine_lines(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Store and return the delivered lines that cleaning rejects, replaces or strips of a value."""
+    w, store = warehouse(spark, raw_dir), store_for(spark, raw_dir)
+    found = [quarantine.quarantined(w.bronze(e), e) for e in ENTITIES]
+    store.write(reduce(DataFrame.unionByName, found), "audit", "quarantine")
+    stored = store.read("audit", "quarantine")
+    store.write(quarantine.problem_counts(stored), "audit", "quarantine_counts")
+    return stored
+
+
 # --------------------------------------------------------------------------
 # Dashboard and briefing
 # --------------------------------------------------------------------------
@@ -793,6 +859,18 @@ def synthesize_measures(spark: SparkSession, raw_dir: str) -> DataFrame:
                                        "format_string string, value double")
 
 
+def metric_history(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Monthly totals of every metric of the inferred facts with their time comparisons."""
+    m = _model(warehouse(spark, raw_dir))
+    facts = [t for t in m["tables"] if m["classes"][t.name][0] == "fact" and t.date_column
+             and any(c.is_metric for c in t.columns)]
+    if not facts:
+        return spark.createDataFrame([], "table_name string, column_name string, month date, total double, "
+                                         "ytd double, prior_month double, mom_pct double, prior_year double, "
+                                         "yoy_pct double")
+    return modeling.compare_months(reduce(DataFrame.unionByName, map(modeling.monthly_totals, facts)))
+
+
 def model_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
     m = _model(warehouse(spark, raw_dir))
     has_calendar = any(t.date_column for t in m["tables"])
@@ -890,6 +968,14 @@ def stream_run_log(spark: SparkSession, raw_dir: str) -> DataFrame:
     return _stream(spark, raw_dir, refresh=False).run_log()
 
 
+def landed_csv_load(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Load the CSV files that have landed since the last run; every line loaded so far."""
+    from tillwise.streaming.csv_load import CsvLoad
+    load = CsvLoad(spark, f"{store_for(spark, raw_dir).root}/streams/landed_csv")
+    load.run(raw_dir, glob="landed_csv*.parquet")
+    return load.lines()
+
+
 # --------------------------------------------------------------------------
 # Uploaded sheets through the generic sheet path
 # --------------------------------------------------------------------------
