@@ -155,6 +155,19 @@ def test_toxicity_learns_pairs_of_terms(spark):
     assert unlabelled.where("predicted = 1").count() == 0
 
 
+def test_toxicity_decides_alike_on_small_and_large_inputs(spark):
+    """Two of five texts with the word murky are toxic, which is no reason to flag them, however many texts there are."""
+    texts = [("murky", 1)] * 32 + [("insultword", 1)] * 18 + [("murky", 0)] * 48 + [("green", 0)] * 352
+    decisions = []
+    for copies in (1, 10):
+        rows = [(i, f"{word} tree house", toxic) for i, (word, toxic) in enumerate(texts * copies)]
+        labels = spark.createDataFrame([(i, toxic) for i, _, toxic in rows], "doc_id long, toxic int")
+        machine = toxicity.fit_toxicity(corpus(spark, [r[:2] for r in rows]), labels, sample_rows=400)
+        probes = corpus(spark, enumerate(["murky tree house", "insultword tree house", "green tree house"]))
+        decisions.append([r.score > 0.7 for r in probes.orderBy("doc_id").select(toxicity.toxicity_column("text", machine).alias("score")).collect()])
+    assert decisions == [[False, True, False]] * 2
+
+
 def test_text_scores_match_their_definition(spark, odd_texts):
     rng = random.Random(9)
     words = [f"w{i}" for i in range(60)]

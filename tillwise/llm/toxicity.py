@@ -47,9 +47,10 @@ class Machine(NamedTuple):
         return self.bias + x @ self.weights + 0.5 * ((x @ self.factors) ** 2 - x @ self.factors**2).sum(axis=1)
 
 
-def train_machine(terms: np.ndarray, rows: list[np.ndarray], toxic: np.ndarray, factors: int = 4,
+def train_machine(terms: np.ndarray, rows: list[np.ndarray], toxic: np.ndarray, weight: np.ndarray, factors: int = 4,
                   epochs: int = 40, batch: int = 256, decay: float = 2e-3) -> Machine:
-    """Fit by Adam on the logistic loss; ``rows`` holds the positions of each document's terms in ``terms``."""
+    """Fit by Adam on the weighted logistic loss; ``rows`` holds the positions of each document's terms in ``terms``."""
+    weight = weight / weight.mean()
     rng = np.random.default_rng(7)
     m = len(terms)
     params = [np.zeros(1), np.zeros(m), rng.normal(0, 0.05, (m, factors))]
@@ -61,7 +62,7 @@ def train_machine(terms: np.ndarray, rows: list[np.ndarray], toxic: np.ndarray,
             for i, r in enumerate(part):
                 x[i, rows[r]] = 1
             machine = Machine(terms, params[0][0], params[1], params[2])
-            error = (machine.score(x) - toxic[part]) / len(part)
+            error = weight[part] * (machine.score(x) - toxic[part]) / len(part)
             gradients = [
                 np.array([error.sum()]), x.T @ error + decay * params[1],
                 x.T @ (error[:, None] * (x @ params[2])) - (x.T @ error)[:, None] * params[2] + decay * params[2]]
@@ -78,6 +79,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = 6000, te
 
     The ``terms`` terms whose presence depends most on the label (by chi-square
     over the sample) take part. Without labels of both kinds no term does.
+    Each document weighs as many as it stands for, so scores follow the share
+    of toxic documents among all labelled ones, however many are sampled.
     """
     known = (labels.where("toxic is not null and doc_id is not null")
              .groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
@@ -87,7 +90,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = 6000, te
         split = [np.array([*set((t or "").encode().translate(LETTERS_AND_DIGITS).split())], object) for t in texts]
         return pd.Series([np.setdiff1d(terms_of(words), [-1]) for words in split])
 
-    found = cut_lineage(docs.select("doc_id", "text").join(sample, "doc_id").select("toxic", text_udf(terms_in, "array<int>")("text").alias("terms")))
+    found = cut_lineage(docs.select("doc_id", "text").join(sample, "doc_id").select("toxic", "weight", text_udf(terms_in, "array<int>")("text").alias("terms")))
     totals = {r["toxic"]: r["count"] for r in found.groupBy("toxic").count().collect()}
     bad, good = totals.get(1, 0), totals.get(0, 0)
     if not bad or not good:
@@ -99,8 +102,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = 6000, te
     chosen = np.array(sorted(r["term"] for r in per_term.where(a + b >= 3).withColumn("chi", chi)
                              .where("chi > 12").orderBy(F.desc("chi"), "term").limit(terms).collect()), np.int64)
     kept = F.array_intersect("terms", F.array(*[F.lit(int(t)) for t in chosen]).cast("array<int>"))
-    rows = found.select("toxic", kept.alias("terms")).toPandas()
-    return train_machine(chosen, [np.searchsorted(chosen, t) for t in rows["terms"]], rows["toxic"].to_numpy(float))
+    rows = found.select("toxic", "weight", kept.alias("terms")).toPandas()
+    return train_machine(chosen, [np.searchsorted(chosen, t) for t in rows["terms"]], rows["toxic"].to_numpy(float), rows["weight"].to_numpy())
 
 
 def toxicity_column(text: Column | str, machine: Machine) -> Column:
