@@ -228,6 +228,19 @@ def test_surrogates_keep_format_distinctness_and_reference(spark):
     assert sorted(r.text or "" for r in privacy.replace_personal_data(corpus(spark, clean), "k").collect()) == sorted(t or "" for _, t in clean)
 
 
+def test_values_that_collide_get_other_surrogates(spark):
+    # invented names and addresses; so many short names that some are respelled as themselves or as another
+    names = {a.upper() + b for a in privacy.ALPHABETS[2] for b in privacy.ALPHABETS[1] + privacy.ALPHABETS[2]} | {"Lin", "Sun", "Man", "Peter", "Paul"}
+    others = ["10.0.0.1", "10.0.0.2", "李雷@例子.com", "韩梅@例子.com", "a@b.com"]
+    texts = [f"Mr {n}" for n in sorted(names)] + others + ["Mr Li met Mr Lin at 10.0.0.01"]
+    rows = privacy.replace_personal_data(corpus(spark, enumerate(texts)), "k").collect()
+    new = {texts[r.doc_id]: r.text for r in rows}
+    assert len(rows) == len(new) == len(set(new.values())) and all(old != text for old, text in new.items())
+    assert not set("李雷韩梅") & set("".join(new.values()))
+    assert new[texts[-1]] == f"{new['Mr Li']} met {new['Mr Lin']} at {new['10.0.0.1']}"
+    assert any(len(new[f"Mr {n}"]) > len(n) + 3 for n in names if n not in privacy.LIST_OF)  # some had to be settled
+
+
 def test_empty_tables_give_empty_results(spark):
     docs = corpus(spark, [])
     labels = spark.createDataFrame([], "doc_id long, toxic int")

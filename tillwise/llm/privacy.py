@@ -3,20 +3,21 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
-from functools import lru_cache
+from functools import cache, lru_cache
 from hashlib import blake2b
 from typing import NamedTuple
+from unicodedata import category
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.llm.words import text_udf
+from tillwise.functions.stats import broadcast_if_small
+from tillwise.llm.words import cut_lineage, text_udf
 
 #: Letters and digits that stand in for each other, so that surrogates keep script, case, vowels and digits.
 ALPHABETS = ["0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "аеиоуыэюя", "бвгджзйклмнпрстфхцчшщ", "αεηιουω", "βγδζθκλμνξπρστφχψ"]
-PLACE = {letter: (a, i) for a, letters in enumerate(ALPHABETS) for i, letter in enumerate(letters)}
+ALPHABET_OF = {letter: letters for letters in ALPHABETS for letter in letters}
 HEX = {letter: i for i, letter in enumerate("0123456789abcdef")}
 
 #: Forms of address and the gender they tell; given names by gender and script.
@@ -93,13 +94,27 @@ def permuted(symbols: list[int], sizes: list[int], key: bytes) -> list[int]:
     return out
 
 
+@cache
+def alphabet(letter: str) -> str:
+    """The letters that stand in for a small one; outside ALPHABETS, those of its kind in its part of Unicode. None for other characters."""
+    if letter in ALPHABET_OF or not letter.isalnum():
+        return ALPHABET_OF.get(letter, "")
+    first = ord(letter) & ~127
+    alike = [c for c in map(chr, range(first, first + 128)) if category(c) == category(letter) and c not in ALPHABET_OF and c.upper().lower() == c]
+    return "".join(alike) if letter in alike else ""
+
+
+def lowered(text: str) -> str:
+    """Small letters, each in the place of its capital."""
+    return "".join(c.lower() if len(c.lower()) == 1 else c for c in text)
+
+
 def reshaped(text: str, key: bytes) -> str:
     """Letters and digits exchanged within their alphabets; case and all other characters stay."""
-    spots = [(i, *PLACE[c]) for i, c in enumerate(text.lower()[:len(text)]) if c in PLACE]
+    spots = [(i, alphabet(c), c) for i, c in enumerate(lowered(text)) if alphabet(c)]
     out = list(text)
-    for (i, alphabet, _), new in zip(spots, permuted([s for _, _, s in spots], [len(ALPHABETS[a]) for _, a, _ in spots], key)):
-        letter = ALPHABETS[alphabet][new]
-        out[i] = letter.upper() if text[i].isupper() else letter
+    for (i, letters, _), new in zip(spots, permuted([a.index(c) for _, a, c in spots], [len(a) for _, a, _ in spots], key)):
+        out[i] = letters[new].upper() if text[i].isupper() else letters[new]
     return "".join(out)
 
 
@@ -108,28 +123,25 @@ def with_digits(text: str, digits: list[int]) -> str:
     return re.sub(r"\d", lambda _: str(next(new)), text)
 
 
-def person_surrogate(value: str, key: bytes) -> str:
-    """Given names become others of their gender and script, other names are respelled; titles stay."""
-    words = []
-    for i, word in enumerate(value.split(" ")):
-        if i == 0 and word.rstrip(".") in TITLES:
-            words.append(word)
-        elif word in LIST_OF:
-            names = GIVEN[LIST_OF[word]]
-            words.append(names[(names.index(word) + 1 + permuted([0], [len(names) - 1], key)[0]) % len(names)])
-        else:
-            words.append(reshaped(word + "anore"[len(word) - 1:], key))  # short names get longer: more to choose from
-    return " ".join(words)
-
-
 @lru_cache(maxsize=100_000)
-def surrogate(kind: str, value: str, key: bytes) -> str:
-    """The replacement of a value: equal values have equal ones, whatever the case of addresses or the spacing of numbers."""
+def surrogate(kind: str, value: str, key: bytes, turn: int = 0) -> str:
+    """The replacement of a value: equal values have equal ones, whatever the case of addresses or the spacing of numbers.
+
+    Given names become others of their gender and script, other names are
+    respelled. Every ``turn`` gives another replacement; those of names and
+    e-mail addresses get longer, so there are always free ones.
+    """
+    if turn:
+        key = blake2b(str(turn).encode(), key=key, digest_size=32).digest()
     if kind == "email":
-        name, _, top = value.rpartition(".")
-        return reshaped(name, key) + "." + top
-    if kind == "person":
-        return person_surrogate(value, key)
+        user, _, host = value.partition("@")
+        host, _, top = host.rpartition(".")
+        return reshaped(f"{user}{'na' * turn}@{host}", key) + "." + top
+    if kind == "name":
+        if turn or value not in LIST_OF:
+            return reshaped(value + "na" * turn, key)
+        names = GIVEN[LIST_OF[value]]
+        return names[(names.index(value) + 1 + permuted([0], [len(names) - 1], key)[0]) % len(names)]
     if kind == "secret":
         new = permuted([HEX[c] for c in value.lower()], [16] * len(value), key)
         text = "".join("0123456789abcdef"[i] for i in new)
@@ -146,45 +158,68 @@ def surrogate(kind: str, value: str, key: bytes) -> str:
 
 
 def identity(kind: str, value: str) -> str:
-    """What makes two written values the same: letters without case, numbers without spacing."""
-    return re.sub(r"\D", "", value) if kind in ("card", "phone") else value.lower() if kind in ("email", "secret") else value
-
-
-def colliding(docs: DataFrame, key: bytes) -> bool:
-    """Whether two different values anywhere in ``docs`` would get the same surrogate, or one would keep its own."""
+    """What makes two written values the same: letters without case, numbers without spacing or leading zeros of bytes."""
+    if kind == "ip":
+        return ".".join(str(int(x)) for x in value.split("."))
+    return re.sub(r"\D", "", value) if kind in ("card", "phone") else lowered(value) if kind in ("email", "secret") else value
 
-    def pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            found = {(e.kind, e.value) for text in batch["text"] if text for e in find_entities(text)}
-            rows = [(k, identity(k, v), identity(k, surrogate(k, v, key))) for k, v in found]
-            yield pd.DataFrame(rows, columns=["kind", "own", "new"])
 
-    found = docs.select("text").mapInPandas(pairs, "kind string, own string, new string")
-    return not (found.groupBy("kind", "new").agg(F.min("own").alias("a"), F.max("own").alias("b"))
-                .where("a != b or a = new").isEmpty())
+def parts(entity: Entity) -> list[tuple[str, str]]:
+    """Kind and text of what is replaced on its own: the words of a person's name, or the whole value. Titles stay."""
+    if entity.kind != "person":
+        return [(entity.kind, entity.value)]
+    return [("title" if i == 0 and word.rstrip(".") in TITLES else "name", word) for i, word in enumerate(entity.value.split(" "))]
 
 
-def distinct_key(docs: DataFrame, key: str, tries: int = 5) -> bytes:
-    """The first key derived from ``key`` under which no values of ``docs`` collide."""
-    for turn in range(tries):
-        derived = blake2b(f"{turn} {key}".encode(), digest_size=32).digest()
-        if not colliding(docs, derived):
-            return derived
-    raise ValueError(f"values still collide after {tries} keys")
+def values_in(text: str) -> list[str]:
+    """Kind and identity of all that is replaced in a text."""
+    return sorted({f"{kind} {identity(kind, part)}" for e in find_entities(text) for kind, part in parts(e) if kind != "title"})
 
 
-def surrogate_column(text: Column | str, key: bytes) -> Column:
-    """Per text: the text with surrogates, and the number of values replaced."""
+def settled_turns(docs: DataFrame, key: bytes) -> DataFrame:
+    """The values whose first surrogate is their own text or another value's, by hash of the texts that hold them.
 
-    def replace(text: str | None) -> tuple[str | None, int]:
-        entities, parts, at = find_entities(text) if text else [], [], 0
+    One row per hash: text_hash and turns, a list of "turn kind value". All
+    values claim a surrogate; where several claim the same one the first keeps
+    it, and the others claim again with the next turn until none is left.
+    """
+    found = text_udf(lambda texts: pd.Series([values_in(t or "") for t in texts], dtype=object), "array<string>").asNondeterministic()
+    held = cut_lineage(docs.select(F.xxhash64("text").alias("text_hash"), found("text").alias("values"))
+                       .select("text_hash", F.explode("values").alias("value")))
+
+    def claim(values: pd.Series, turns: pd.Series) -> pd.Series:
+        split = [(*v.split(" ", 1), int(t)) for v, t in zip(values, turns)]
+        return pd.Series([f"{kind} {identity(kind, surrogate(kind, value, key, turn))}" for kind, value, turn in split], dtype=object)
+
+    claimed = lambda values: cut_lineage(values.withColumn("new", text_udf(claim, "string")("value", "turn")))
+    claims, turn = claimed(held.select("value").distinct().withColumn("turn", F.lit(0))), 0
+    order = F.struct((F.col("value") == F.col("new")).alias("same"), "turn", "value")
+    while True:
+        rivals = claims.groupBy("new").agg(F.sort_array(F.collect_list(order)).alias("rivals"))
+        lost = F.filter("rivals", lambda r, i: (r["turn"] == turn) & ((i > 0) | r["same"]))
+        again = claimed(rivals.select(F.explode(lost).alias("r")).select("r.value", (F.col("r.turn") + 1).alias("turn")))
+        if again.isEmpty():
+            break
+        claims, turn = claims.unionByName(again), turn + 1
+    last = claims.where("turn > 0").groupBy("value").agg(F.max("turn").alias("turn"))
+    return cut_lineage(held.join(broadcast_if_small(last), "value").groupBy("text_hash")
+                       .agg(F.collect_set(F.concat_ws(" ", "turn", "value")).alias("turns")))
+
+
+def surrogate_column(text: Column | str, turns: Column | str, key: bytes) -> Column:
+    """Per text: the text with surrogates, and the number of values replaced. ``turns`` are those of settled_turns."""
+
+    def replace(text: str | None, turns: list[str] | None) -> tuple[str | None, int]:
+        entities, pieces, at = find_entities(text) if text else [], [], 0
+        turn_of = {value: int(turn) for turn, value in (t.split(" ", 1) for t in (turns if turns is not None else []))}
         for e in entities:
-            parts += [text[at:e.start], surrogate(e.kind, e.value, key)]
+            new = [part if kind == "title" else surrogate(kind, part, key, turn_of.get(f"{kind} {identity(kind, part)}", 0)) for kind, part in parts(e)]
+            pieces += [text[at:e.start], " ".join(new)]
             at = e.end
-        return ("".join([*parts, text[at:]]) if entities else text), len(entities)
+        return ("".join([*pieces, text[at:]]) if entities else text), len(entities)
 
-    return text_udf(lambda texts: pd.DataFrame([replace(t) for t in texts], columns=["text", "replaced"]),
-                    "text string, replaced long")(text)
+    return text_udf(lambda texts, turns: pd.DataFrame([replace(*x) for x in zip(texts, turns)], columns=["text", "replaced"]),
+                    "text string, replaced long")(text, turns)
 
 
 def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
@@ -193,14 +228,16 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     E-mail and IP addresses, phone and payment card numbers, hexadecimal
     secrets and names with a title or a common given name are found. A value
     has the same surrogate wherever it occurs; different values have different
-    ones, which is checked over all documents. ``key`` decides on all of them
-    and must be kept secret.
+    ones over all documents. ``key`` decides on all of them and must be kept
+    secret.
 
     Texts without such data, null and empty ones stay as they are. Where there
     is ``n_chars``, it follows the text. A column named replaced is replaced.
     """
-    derived = distinct_key(docs, key)
-    new = docs.withColumn("replaced", surrogate_column("text", derived))
+    derived = blake2b(f"0 {key}".encode(), digest_size=32).digest()
+    settled = settled_turns(docs, derived)
+    new = docs.join(broadcast_if_small(settled), F.xxhash64(docs["text"]) == settled["text_hash"], "left")
+    new = new.withColumn("replaced", surrogate_column(docs["text"], settled["turns"], derived)).drop(settled["text_hash"], settled["turns"])
     new = new.withColumn("text", F.col("replaced.text")).withColumn("replaced", F.col("replaced.replaced"))
     if "n_chars" in docs.columns:
         new = new.withColumn("n_chars", F.when(F.col("replaced") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars")))
