@@ -228,6 +228,26 @@ def test_surrogates_keep_format_distinctness_and_reference(spark):
     assert sorted(r.text or "" for r in privacy.replace_personal_data(corpus(spark, clean), "k").collect()) == sorted(t or "" for _, t in clean)
 
 
+@pytest.mark.parametrize("number", [  # all invented
+    "+15551234567", "+1 (017) 555-7713", "+49 30 12345678", "+33 1 23 45 67 89", "+44 20 7946 0958", "+44 (0)20 7946 0958", "+34 612 345 678",
+    "+4915112345678", "0049 30 12345678", "+352 123 456", "(017) 555-7713", "555-123-4567", "01 23 45 67 89", "01.23.45.67.89", "0123456789",
+    "030 12345678", "030/12345678", "(030) 123456", "0171 1234567", "0171-1234567", "01711234567", "020 7946 0958", "07700 900123",
+    "612 345 678", "912 34 56 78", "91 234 56 78"])
+def test_phone_numbers_of_all_layouts_are_found(number):
+    assert [e[2:] for e in privacy.find_entities(f"Call {number}, or 2024.")] == [("phone", number)]
+    assert [e.value for e in privacy.find_entities(f"({number}) 12")] == [number]
+    new = privacy.surrogate("phone", number, b"k")
+    assert re.sub(r"\d", "9", new) == re.sub(r"\d", "9", number) and new[-6:] != number[-6:]
+
+
+def test_other_numbers_are_no_phone_numbers():
+    for text in ("05.06.2023 14:30", "2024-01-05 10:11:12", "1 234 567 890", "3.14159265358", "612.345.678", "12,345,678.90", "1990-2024", "ISBN 978-3-16-148410-0"):
+        assert not privacy.find_entities(text), text
+    assert privacy.identity("phone", "+49 (30) 123-456") == privacy.identity("phone", "0049 30 123456")
+    same = [privacy.identity("phone", privacy.surrogate("phone", n, b"k")) for n in ("+49 30 123456", "0049 30123456", "+4930123456")]
+    assert len(set(same)) == 1 and same[0].startswith("+49")
+
+
 def test_values_that_collide_get_other_surrogates(spark):
     # invented names and addresses; so many short names that some are respelled as themselves or as another
     names = {a.upper() + b for a in privacy.ALPHABETS[2] for b in privacy.ALPHABETS[1] + privacy.ALPHABETS[2]} | {"Lin", "Sun", "Man", "Peter", "Paul"}

@@ -34,13 +34,26 @@ GIVEN = {
 LIST_OF = {name: group for group, names in GIVEN.items() for name in names}
 NAME = r"[^\W\d_a-zа-яα-ω][^\W\d_]+"
 
+#: Country codes: no code begins another one.
+COUNTRY = r"1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3}"
+GAP = r"(?: ?[/-] ?|[ .\u00a0\u202f])?"
+PHONES = [
+    rf"(?:\+|00)1{GAP}(?:\(\d{{3}}\)|\d{{3}})(?:{GAP}\d){{7}}",  # North America
+    rf"(?:\+|00(?=[1-9]))\d(?:{GAP}\d){{0,2}}{GAP}\(\d{{1,5}}\)(?:{GAP}\d){{5,11}}",  # all countries, with brackets
+    rf"(?:\+|00(?=[1-9]))\d(?:{GAP}\d){{7,14}}",  # all countries: 8 to 15 digits in any grouping
+    r"(?:\(\d{2,4}\)|\d{3})[ .-]\d{3,4}[ .-]\d{4}",  # (017) 555-7713
+    r"0[1-9]([ .-])\d\d(?:\1\d\d){3}",  # French: 01 23 45 67 89
+    r"(?:\(0[1-9]\d{1,3}\) ?|0[1-9]\d{1,3}(?: ?[/-] ?| ))\d(?:[ -]?\d){5,7}",  # German and British: 030 12345678, 0171/1234567
+    r"0[1-9]\d{8,10}",  # the same and French ones in one piece
+    r"[6-9]\d\d(?: \d{3} \d{3}|-\d{3}-\d{3}|(?: \d\d){3})|[89]\d \d{3} \d\d \d\d",  # Spanish: 612 345 678, 912 34 56 78, 91 234 56 78
+]
 OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
 PATTERNS = {
     "email": re.compile(r"(?<![\w.+-])[\w+-]+(?:\.[\w+-]+)*@[\w-]+(?:\.[\w-]+)+"),
     "secret": re.compile(r"(?i)(?<![0-9a-z])[0-9a-f]{32,}(?![0-9a-z])"),
     "ip": re.compile(rf"(?<![\d.]){OCTET}(?:\.{OCTET}){{3}}(?!\.?\d)"),
-    "card": re.compile(r"(?<![\d.-])\d(?:[ -]?\d){12,18}(?![\d-])"),
-    "phone": re.compile(r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{3})[ .-]\d{3,4}[ .-]\d{4}(?!\d)"),
+    "card": re.compile(r"(?<![\d.+-])\d(?:[ -]?\d){12,18}(?![\d-])"),
+    "phone": re.compile(rf"(?<![\w+])(?<!\d[.,-])(?:{'|'.join(PHONES)})(?!\d)"),
     "person": re.compile(rf"\b(?:(?:{'|'.join(TITLES)})\b\.? {NAME}(?: {NAME})?|(?:{'|'.join(LIST_OF)}) {NAME})"),
 }
 
@@ -148,20 +161,22 @@ def surrogate(kind: str, value: str, key: bytes, turn: int = 0) -> str:
         return text.upper() if value.isupper() else text
     if kind == "ip":
         return ".".join(map(str, permuted([int(x) for x in value.split(".")], [256] * 4, key)))
-    digits = [int(c) for c in value if c.isdigit()]
+    digits = [int(c) for c in value if c.isdecimal()]
     if kind == "card":  # the issuer's digit stays, and the last one completes the check sum
         body = digits[:1] + permuted(digits[1:-1], [10] * (len(digits) - 2), key)
         last = next(d for d in range(10) if sums_to_ten("".join(map(str, body)) + str(d)))
         return with_digits(value, [*body, last])
-    country = len(re.match(r"\+(\d*)|", value)[1] or "")
-    return with_digits(value, digits[:country] + permuted(digits[country:], [10] * (len(digits) - country), key))
+    kept = len(re.match(rf"(?:\+|00)(?:{COUNTRY})|0?", re.sub(r"[^\d+]", "", value))[0].replace("+", ""))  # country code or leading zero
+    return with_digits(value, digits[:kept] + permuted(digits[kept:], [10] * (len(digits) - kept), key))
 
 
 def identity(kind: str, value: str) -> str:
     """What makes two written values the same: letters without case, numbers without spacing or leading zeros of bytes."""
     if kind == "ip":
         return ".".join(str(int(x)) for x in value.split("."))
-    return re.sub(r"\D", "", value) if kind in ("card", "phone") else lowered(value) if kind in ("email", "secret") else value
+    if kind == "phone":
+        return re.sub(r"^00", "+", re.sub(r"[^\d+]", "", value))
+    return re.sub(r"\D", "", value) if kind == "card" else lowered(value) if kind in ("email", "secret") else value
 
 
 def parts(entity: Entity) -> list[tuple[str, str]]:
@@ -226,7 +241,10 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """``docs`` with surrogates for personal data in ``text`` and their number in ``replaced``.
 
     E-mail and IP addresses, phone and payment card numbers, hexadecimal
-    secrets and names with a title or a common given name are found. A value
+    secrets and names with a title or a common given name are found. Phone
+    numbers are international ones in any grouping and the national layouts of
+    North America, Britain, France, Germany and Spain; nine digits in one piece
+    could be any number and stay. A value
     has the same surrogate wherever it occurs; different values have different
     ones over all documents. ``key`` decides on all of them and must be kept
     secret.
