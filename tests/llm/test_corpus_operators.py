@@ -210,6 +210,16 @@ def test_nearest_vectors_equal_a_full_search(spark):
     assert got == sorted(wanted)
 
 
+def test_repeated_vectors_lose_no_neighbours(spark):
+    rows = [(i, [i / 8, 0.5]) for i in range(1, 8)]
+    rows += [(50, [1.0, 0.0])] * 3 + [(7, [7 / 8, 0.5])] * 2  # repeated rows count once
+    rows += [(100, [-1.0, 0.0]), (100, [0.0, -1.0])]  # two vectors of one id are two queries
+    found = vectors.nearest_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), k=3).collect()
+    assert sorted((r.rank, r.vec_id) for r in found if r.query_id == 50) == [(1, 7), (2, 6), (3, 5)]
+    assert sorted((r.rank, r.vec_id, r.score) for r in found if r.query_id == 100) == [
+        (1, 1, -32 * 256), (1, 50, 0), (2, 1, -128 * 256), (2, 2, -64 * 256), (3, 2, -128 * 256), (3, 3, -96 * 256)]
+
+
 def test_surrogates_keep_format_distinctness_and_reference(spark):
     # invented people, numbers and addresses
     text = ("Ms. Anna Torvald (anna.torvald7@mail.example.com) called +1 (017) 555-7713 from 97.51.17.173. "

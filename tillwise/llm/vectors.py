@@ -54,6 +54,10 @@ def nearest_vectors(vectors: DataFrame, every: int = 50, k: int = 5, scale: int
     1), vec_id, score. A query's own vec_id is no candidate, equal scores go to
     the smaller vec_id, and a query with fewer candidates gets all of them.
 
+    Rows with the same vec_id and components count once. Different vectors under
+    one vec_id are rows of their own: each can be found, and each one that is a
+    query has its own ranks from 1 to ``k`` under the common query_id.
+
     Rows without vec_id, null vectors and vectors with null or non-finite
     components take no part; a pair of different lengths is not compared. Rows
     and queries meet in blocks of bounded size, and each block yields at most
@@ -62,8 +66,8 @@ def nearest_vectors(vectors: DataFrame, every: int = 50, k: int = 5, scale: int
     usable = F.coalesce(F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))), F.lit(False))
     whole = cut_lineage(vectors.where(usable & F.col("vec_id").isNotNull()).select(
         "vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * scale).cast("long")).alias("v"))
-        .withColumn("dims", F.size("v")))
-    queries = whole.where(F.col("vec_id") % every == 0)
+        .distinct().withColumn("dims", F.size("v")))
+    queries = cut_lineage(whole.where(F.col("vec_id") % every == 0).withColumn("query", F.monotonically_increasing_id()))
     row_blocks = max(1, -(-whole.count() // block_rows))
     query_blocks = max(1, -(-queries.count() // block_queries))
     block = lambda n, seed: F.pmod(F.xxhash64("vec_id", "v", F.lit(seed)), F.lit(n)).cast("int")
@@ -80,12 +84,12 @@ def nearest_vectors(vectors: DataFrame, every: int = 50, k: int = 5, scale: int
             if float(largest) ** 2 * max(values.shape[1], 1) < 2**53:  # then floats are exact, and faster
                 values, wanted = values.astype(float), wanted.astype(float)
             lists = np.argsort(-values, axis=0, kind="stable").T
-            for own, query in zip(asked["vec_id"], wanted):
-                found += [(own, ids[r], int(values[r] @ query)) for r in threshold_search(lists, values, query, ids, own, k)]
-        return pd.DataFrame(found, columns=["query_id", "vec_id", "score"])
+            for number, own, query in zip(asked["query"], asked["vec_id"], wanted):
+                found += [(number, own, ids[r], int(values[r] @ query)) for r in threshold_search(lists, values, query, ids, own, k)]
+        return pd.DataFrame(found, columns=["query", "query_id", "vec_id", "score"])
 
     keys = ["rows", "asked", "dims"]
-    found = left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInPandas(search, "query_id long, vec_id long, score long")
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    found = left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInPandas(search, "query long, query_id long, vec_id long, score long")
+    order = Window.partitionBy("query").orderBy(F.desc("score"), "vec_id")
     return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))
