@@ -28,6 +28,21 @@ def test_page_layout():
         "A & b\n\none two\nthree\n\nfour\n\n- a\n- b\n  1. c\n\nName       N\napple pie  3\n\nx\n  y\n\nend")
 
 
+def test_only_attributes_that_hide_hide():
+    for attributes in ('title="The hidden cost of debt"', 'class="nav hidden md:block"', "data-x='display:none'", 'data-hidden="1"', "class=hidden",
+                       'style="color: red" alt="visibility:hidden"', 'href="/a?b= hidden"', 'style="display:none; display:block"', 'href=/hidden'):
+        assert render(build_tree(f"<a {attributes}>text</a>")) == "text", attributes
+    for attributes in ("hidden", "HIDDEN=''", "class=x hidden/", 'hidden="until-found"', 'style="color:red;display : none!important"', "style=visibility:hidden",
+                       "title='a' style='DISPLAY:NONE'"):
+        assert render(build_tree(f"<a {attributes}>text</a>")) == "", attributes
+
+
+def test_heads_end_where_the_body_begins():
+    for page in ("<head><title>T</title><p>Text", "<html><head><meta charset=x><title>T</title>\n<div>Text</div></html>", "<head><title>T</title>Text",
+                 "<head><script>x</script></head><body>Text", "<head><style>x</style><body>Text"):
+        assert render(build_tree(page)) == "Text", page
+
+
 def test_odd_pages(spark):
     pages = [(1, None, "x"), (2, "", "x"), (3, "<b>" * 20_000 + "deep", "x"), (4, "a < b <a href='", "x"), (5, "<td>cell", "x")]
     found = dict(extract_text(spark.createDataFrame(pages, "page_id long, html string, text string")).select("page_id", "text").collect())

@@ -12,10 +12,12 @@ from pyspark.sql import DataFrame
 from tillwise.llm.words import text_udf
 
 MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>|<[!?/][^>]*>""", re.S)
-HIDDEN = re.compile(r"""(?:^|\s)hidden(?=[\s=/]|$)|display\s*:\s*none|visibility\s*:\s*hidden|type\s*=\s*["']?hidden""", re.I)
+ATTRIBUTE = re.compile(r"""([^\s/=][^\s/=]*)(?:\s*=\s*("[^"]*"|'[^']*'|\S+))?""")
+MAY_HIDE = re.compile("hidden|none", re.I)
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
-RAW = frozenset("script style textarea title noscript template iframe".split())
-UNSEEN = frozenset("head title script style template noscript iframe svg math datalist object audio video canvas".split())
+RAW = frozenset("script style textarea title noscript noframes template iframe".split())
+UNSEEN = frozenset("head title script style template noscript noframes iframe svg math datalist object audio video canvas".split())
+IN_HEAD = frozenset("base basefont bgsound link meta title script style template noscript noframes".split())
 #: Blank lines that an element keeps around itself: 2 for a paragraph's distance, 1 for a line of its own.
 DISTANCE = {t: 2 for t in "p h1 h2 h3 h4 h5 h6 ul ol dl table blockquote pre figure hr fieldset".split()} | {
     t: 1 for t in "div li dt dd tr section article header footer nav aside main form address caption figcaption body html option".split()}
@@ -24,7 +26,7 @@ ENDS = {
     "li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
     "tr": ({"tr", "caption"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"}),
     "tbody": ({"thead", "tbody", "caption"}, {"table"}), "tfoot": ({"thead", "tbody"}, {"table"}),
-    "option": ({"option"}, {"select"}), "body": ({"head"}, {"html"}),
+    "option": ({"option"}, {"select"}),
 } | {t: ({"p"}, {"td", "th", "li", "table", "button"}) for t, n in DISTANCE.items() if n == 2 or t in {"div", "section", "article", "nav"}}
 
 
@@ -35,6 +37,16 @@ class Element:
         self.tag, self.hidden, self.children = tag, hidden, []
 
 
+def hides(attributes: str) -> bool:
+    """Whether a start tag hides its element, by the attribute hidden or by its style."""
+    if not MAY_HIDE.search(attributes):
+        return False
+    values = {name.lower(): value for name, value in reversed(ATTRIBUTE.findall(attributes))}  # the first of a name counts
+    style = unescape(values.get("style", "").strip("\"'")).lower()
+    rules = {name.strip(): value.strip() for name, _, value in (rule.partition(":") for rule in style.split(";"))}
+    return "hidden" in values or rules.get("display", "").startswith("none") or rules.get("visibility", "").startswith("hidden")
+
+
 def build_tree(html: str) -> Element:
     """Elements and texts of a page, with missing end tags supplied."""
     root = Element("#root")
@@ -48,9 +60,14 @@ def build_tree(html: str) -> Element:
             if stack[depth].tag in scope:
                 return
 
+    def add(text: str) -> None:
+        if stack[-1].tag == "head" and not text.isspace():
+            stack.pop()
+        stack[-1].children.append(unescape(text))
+
     while match := MARKUP.search(html, at):
         if match.start() > at:
-            stack[-1].children.append(unescape(html[at:match.start()]))
+            add(html[at:match.start()])
         at, (slash, tag, attributes) = match.end(), match.groups()
         if not tag:
             continue
@@ -58,9 +75,11 @@ def build_tree(html: str) -> Element:
         if slash:
             close({tag}, set() if tag in ("table", "body", "html") else {"table"} - {tag})
             continue
+        if stack[-1].tag == "head" and tag not in IN_HEAD:
+            stack.pop()
         if tag in ENDS:
             close(*ENDS[tag])
-        element = Element(tag, tag in UNSEEN or bool(HIDDEN.search(attributes)))
+        element = Element(tag, tag in UNSEEN or hides(attributes))
         stack[-1].children.append(element)
         if tag in RAW:
             end = re.compile(f"</{tag}[^>]*>", re.I).search(html, at)
@@ -68,7 +87,8 @@ def build_tree(html: str) -> Element:
             at = end.end() if end else len(html)
         elif tag not in VOID:
             stack.append(element)
-    stack[-1].children.append(unescape(html[at:]))
+    if at < len(html):
+        add(html[at:])
     return root
 
 
