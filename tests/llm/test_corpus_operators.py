@@ -208,6 +208,7 @@ def test_nearest_vectors_equal_a_full_search(spark):
         best = sorted((-sum(a * b for a, b in zip(values[q], v)), i) for i, v in values.items() if i != q)[:5]
         wanted += [(q, rank, i, -s) for rank, (s, i) in enumerate(best, 1)]
     assert got == sorted(wanted)
+    assert found.count() == len(wanted) and sorted(r.score for r in found.select("score").collect()) == sorted(w[3] for w in wanted)
 
 
 def test_repeated_vectors_lose_no_neighbours(spark):

@@ -73,18 +73,19 @@ def nearest_vectors(vectors: DataFrame, every: int = 50, k: int = 5, scale: int
     block = lambda n, seed: F.pmod(F.xxhash64("vec_id", "v", F.lit(seed)), F.lit(n)).cast("int")
     to_all = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
     left = whole.withColumn("rows", block(row_blocks, 1)).withColumn("asked", to_all(query_blocks))
-    right = queries.withColumn("asked", block(query_blocks, 2)).withColumn("rows", to_all(row_blocks))
+    right = (queries.withColumn("asked", block(query_blocks, 2)).withColumn("rows", to_all(row_blocks))
+             .select("rows", "asked", "dims", "query", F.col("vec_id").alias("own"), F.col("v").alias("wanted")))
 
     def search(rows: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
         found = []
         if len(rows) and len(asked):
             values, ids = np.stack(rows["v"]), rows["vec_id"].to_numpy()
-            wanted = np.stack(asked["v"])
+            wanted = np.stack(asked["wanted"])
             largest = max(np.abs(values).max(initial=0), np.abs(wanted).max(initial=0))
             if float(largest) ** 2 * max(values.shape[1], 1) < 2**53:  # then floats are exact, and faster
                 values, wanted = values.astype(float), wanted.astype(float)
             lists = np.argsort(-values, axis=0, kind="stable").T
-            for number, own, query in zip(asked["query"], asked["vec_id"], wanted):
+            for number, own, query in zip(asked["query"], asked["own"], wanted):
                 found += [(number, own, ids[r], int(values[r] @ query)) for r in threshold_search(lists, values, query, ids, own, k)]
         return pd.DataFrame(found, columns=["query", "query_id", "vec_id", "score"])
 
