@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillwise.llm import decontamination, language, lm, packing, pages, privacy, simhash, toxicity, vectors
+from tillwise.llm import (
+    decontamination, flatgraph, language, lexical, lm, manifest, packing, pages, privacy, simhash, toxicity, vectors)
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -54,3 +56,21 @@ def surrogate_documents(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Visible text of every web page."""
     return pages.extract_text(table(spark, folder, "pages"))
+
+
+def tampered_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Proof of every document, where a drill took the line breaks out of every second text: only those that had some fail."""
+    hit = F.crc32(F.col("doc_id").cast("string")) % 2 == 0
+    drill = {"text": F.when(hit, F.replace("text", F.lit("\n"), F.lit(""))).otherwise(F.col("text"))}
+    found = manifest.verify_documents(table(spark, folder, "documents"), drill)
+    return found.select("doc_id", "leaf", "subroot", "root", F.sha2("proof", 256).alias("proof_sha256"), "folded_root", "verified")
+
+
+def linked_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Near-duplicate group and number of links of every embedding."""
+    return flatgraph.near_duplicate_vectors(table(spark, folder, "embeddings"))
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty best documents for every benchmark item."""
+    return lexical.rank_documents(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
