@@ -2,7 +2,11 @@ import datetime as dt
 import tempfile
 from types import SimpleNamespace
 
+from pyspark.sql import functions as F
+
+from tillwise.operators import marts, marts_sql
 from tillwise.plans.batch import STAR_TABLES, export_csv, record_run, write_star
+from tillwise.plans.warehouse import Warehouse
 from tillwise.sources.layers import LayerStore
 
 
@@ -39,3 +43,29 @@ def test_an_empty_table_replaces_that_of_an_earlier_run(spark):
     assert not store.exists("gold", "dim_campaign")
     assert written(fact_orders=full.limit(0), dim_date=full.limit(0))["fact_orders"] == 0
     assert store.read("gold", "fact_orders").count() == store.read("gold", "dim_date").count() == 0
+
+
+def test_lookup_dimensions_are_tables_of_their_own(spark, small_dir):
+    w = Warehouse(spark, small_dir)
+    assert len(STAR_TABLES) == 13
+    lookups = [getattr(w, f"dim_{d}") for d in ("channel", "location", "supplier", "payment_method")]
+    assert all(x.columns == ["value", "value_key", "region"] for x in lookups)
+    assert sum(x.count() for x in lookups) == w.dim_lookups.count()
+
+
+def test_low_margin_leaves_out_lines_of_better_or_unknown_margin(spark):
+    line = "order_id string, product_id string, status string, quantity double, discount_pct double, discount_amount double, gross_revenue double, net_sales double, gross_profit double, gross_margin_pct double"
+    lines = spark.createDataFrame([("a", "p", "COMPLETED", 1.0, 0.0, 0.0, 100.0, 100.0, 5.0, 0.05), ("b", "p", "COMPLETED", 1.0, 0.0, 0.0, 100.0, 100.0, 60.0, 0.6),
+                                   ("c", "p", "COMPLETED", 1.0, 0.0, 0.0, 0.0, 0.0, -9.0, None)], line)
+    none = lambda schema: spark.createDataFrame([], schema)
+    found = marts_sql.sql_revenue_leakage(
+        lines, none("order_id string, product_id string, return_value double, quantity_returned double"), none("payment_method string, payment_status string, amount double"),
+        none("product_id string, units_available double, units_sold double"), none("product_id string, selling_price double")).collect()
+    assert [(r.mechanism, r.entity_id, r.estimated_impact, r.transaction_count) for r in found] == [("Low Margin", "p", 10.0, 1)]
+
+
+def test_all_anomalies_compete_for_the_queue(spark):
+    rows = [("f", i, f"o{i}", 10.0 + i % 3, 0.0, 1.0) for i in range(400)] + [("g", i, f"p{i}", 100.0, 0.0, 1.0) for i in range(60)] + [("z", 1, "last", 9e6, 0.0, 1.0)]
+    orders = spark.createDataFrame(rows, "source_file string, raw_row long, order_id string, gross_revenue double, discount_pct double, quantity double")
+    assert marts.business_anomalies(orders).count() == 50
+    assert marts.business_anomalies(orders, keep=None).orderBy(F.desc("estimated_impact")).first().entity_id == "last"

@@ -344,8 +344,8 @@ ANOMALY_METRICS = ("gross_revenue", "discount_pct", "quantity")
 
 
 def business_anomalies(orders: DataFrame, metrics=ANOMALY_METRICS, k: float = IQR_K,
-                       keep: int = ANOMALY_KEEP) -> DataFrame:
-    """Outlying lines per metric by interquartile fences, first ``keep`` in load order."""
+                       keep: int | None = ANOMALY_KEEP) -> DataFrame:
+    """Outlying lines per metric by interquartile fences: the first ``keep`` in load order, or all for None."""
     parts = []
     for m in metrics:
         q1, med, q3 = exact_quantiles(orders, m, [0.25, 0.5, 0.75])
@@ -353,8 +353,9 @@ def business_anomalies(orders: DataFrame, metrics=ANOMALY_METRICS, k: float = IQ
             continue
         iqr = q3 - q1
         v = F.col(m)
-        out = (orders.where(v.isNotNull() & ((v < q1 - k * iqr) | (v > q3 + k * iqr)))
-               .orderBy("source_file", "raw_row").limit(keep))
+        out = orders.where(v.isNotNull() & ((v < q1 - k * iqr) | (v > q3 + k * iqr)))
+        if keep is not None:
+            out = out.orderBy("source_file", "raw_row").limit(keep)
         parts.append(out.select(
             F.lit(m).alias("metric_name"), "source_file", "raw_row", F.col("order_id").alias("entity_id"),
             v.cast("double").alias("observed_value"), F.lit(med).alias("baseline_value"),

@@ -185,7 +185,7 @@ def sql_inventory_risk(inventory: DataFrame, products: DataFrame, lines: DataFra
         F.round("avg_units_available", MONEY).alias("avg_units_available"),
         F.round("avg_nonzero_units_sold", MONEY).alias("avg_nonzero_units_sold"),
         "total_units_sold", "max_units_available", "sales_velocity",
-        F.round(doi_raw, MONEY).alias("days_of_inventory"),
+        F.round(doi_raw, 1).alias("days_of_inventory"),
         F.round(opportunity, MONEY).alias("stockout_opportunity"),
         dead.alias("is_dead_stock"), tier.alias("risk_tier"), order.alias("_order"))
         .orderBy("_order", "product_id", "warehouse").drop("_order"))
@@ -367,7 +367,7 @@ def sql_revenue_leakage(lines: DataFrame, returns: DataFrame, payments: DataFram
         F.count_if(cancelled).alias("transaction_count"),
         (F.count_if(cancelled) / F.count("*")).alias("leakage_rate"))
         .select(F.lit("Cancellations").alias("mechanism"), F.col("product_id").alias("entity_id"), *cols[2:]))
-    low = (live.groupBy("product_id").agg(
+    low = (live.where(F.col("gross_margin_pct") < margin_threshold).groupBy("product_id").agg(
         F.sum(F.col("net_sales") * margin_threshold - F.col("gross_profit")).alias("estimated_impact"),
         F.sum("quantity").alias("units_affected"), F.count("*").alias("transaction_count"),
         F.avg("gross_margin_pct").alias("leakage_rate"))
@@ -565,7 +565,7 @@ _RISK_CTES = {
 
 SQL_INVENTORY_RISK_SQL = _view_sql(_RISK_CTES, "SELECT product_id, warehouse, snapshot_date, units_available, snapshot_count, stockout_count, "
    "round(a, 2) AS avg_units_available, round(nz, 2) AS avg_nonzero_units_sold, total_units_sold, "
-   "max_units_available, v AS sales_velocity, round(doi, 2) AS days_of_inventory, "
+   "max_units_available, v AS sales_velocity, round(doi, 1) AS days_of_inventory, "
    "round(stockout_count * coalesce(nz, 0.0) * selling_price, 2) AS stockout_opportunity, dead AS is_dead_stock, "
    "CASE WHEN units_available = 0 THEN 'HIGH - Stockout' WHEN doi < 7 THEN 'HIGH - Low Stock' "
    "WHEN dead THEN 'MEDIUM - Dead Stock' WHEN doi <= 30 THEN 'MEDIUM - Watch' ELSE 'LOW' END AS risk_tier FROM j")
@@ -692,7 +692,7 @@ _LEAKAGE_CTES = {
         "0.0), sum(quantity) FILTER (WHERE status = 'CANCELLED'), count(*) FILTER (WHERE status = 'CANCELLED'), "
         "count(*) FILTER (WHERE status = 'CANCELLED') / count(*) FROM sold GROUP BY product_id "
         "UNION ALL SELECT 'Low Margin', product_id, sum(net_sales * 0.15 - gross_profit), sum(quantity), count(*), "
-        "avg(gross_margin_pct) FROM live GROUP BY product_id "
+        "avg(gross_margin_pct) FROM live WHERE gross_margin_pct < 0.15 GROUP BY product_id "
         "UNION ALL SELECT 'Stockout', i.product_id, count(*) FILTER (WHERE units_available = 0) * "
         "avg(units_sold) FILTER (WHERE units_sold <> 0) * max(p.selling_price), NULL, "
         "count(*) FILTER (WHERE units_available = 0), count(*) FILTER (WHERE units_available = 0) / count(*) "

@@ -74,6 +74,11 @@ def dim_lookups(orders: DataFrame, products: DataFrame, payments: DataFrame) ->
     return keyed.select("dimension", "value", "value_key", region.alias("region"))
 
 
+def lookup_rows(dims: DataFrame, dimension: str) -> DataFrame:
+    """One lookup dimension as a table of its own."""
+    return dims.where(F.col("dimension") == dimension).drop("dimension")
+
+
 def lookup(dims: DataFrame, dimension: str, key_name: str, value_name: str) -> DataFrame:
     return (dims.where(F.col("dimension") == dimension)
             .select(F.col("value").alias(value_name), F.col("value_key").alias(key_name)))

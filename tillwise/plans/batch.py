@@ -24,8 +24,9 @@ from tillwise.session import checkpoint_dir
 from tillwise.sources.feeds import LINEAGE
 from tillwise.sources.layers import LayerStore
 
-STAR_TABLES = ("dim_date", "dim_customer", "dim_product", "dim_lookups", "dim_campaign", "fact_orders",
-               "fact_payments", "fact_returns", "fact_inventory", "fact_marketing")
+STAR_TABLES = ("dim_date", "dim_customer", "dim_product", "dim_channel", "dim_location", "dim_supplier",
+               "dim_payment_method", "dim_campaign", "fact_orders", "fact_payments", "fact_returns", "fact_inventory",
+               "fact_marketing")
 MART_TABLES = ("mart_daily_financials", "mart_product_profitability", "mart_customer_health",
                "mart_revenue_leakage", "mart_inventory_risk", "mart_marketing_efficiency", "mart_business_anomalies",
                "mart_investigation_queue")

@@ -294,7 +294,8 @@ def sql_leakage_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def sql_investigation_queue(spark: SparkSession, raw_dir: str) -> DataFrame:
     w = warehouse(spark, raw_dir)
-    return marts_sql.sql_investigation_queue(_profitability(w), _health(w), _anomalies(w), _risk(w), w.order_lines)
+    anomalies = marts.business_anomalies(w.silver_orders, keep=None)  # all of them compete for the places
+    return marts_sql.sql_investigation_queue(_profitability(w), _health(w), anomalies, _risk(w), w.order_lines)
 
 
 # --------------------------------------------------------------------------

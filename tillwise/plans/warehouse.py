@@ -116,6 +116,22 @@ class Warehouse:
     def dim_lookups(self) -> DataFrame:
         return self._keep(star.dim_lookups(self.silver_orders, self.silver_products, self.silver_payments))
 
+    @property
+    def dim_channel(self) -> DataFrame:
+        return star.lookup_rows(self.dim_lookups, "channel")
+
+    @property
+    def dim_location(self) -> DataFrame:
+        return star.lookup_rows(self.dim_lookups, "location")
+
+    @property
+    def dim_supplier(self) -> DataFrame:
+        return star.lookup_rows(self.dim_lookups, "supplier")
+
+    @property
+    def dim_payment_method(self) -> DataFrame:
+        return star.lookup_rows(self.dim_lookups, "payment_method")
+
     @cached_property
     def dim_campaign(self) -> DataFrame:
         return self._keep(star.dim_campaign(self.silver_marketing))
