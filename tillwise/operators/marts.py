@@ -56,11 +56,16 @@ def daily_financials(lines: DataFrame, returns: DataFrame) -> DataFrame:
                   .select("order_id", *[F.col(f"_f.{k}").alias(k) for k in keys]))
     per_order = returns.groupBy("order_id").agg(F.sum("return_value").alias("return_value"))
     ret = first_line.join(per_order, "order_id").groupBy(*keys).agg(F.sum("return_value").alias("return_value"))
-    joined = sums.join(ret, keys, "left").withColumn("return_value", F.coalesce("return_value", _z()))
+    return daily_rows(sums.join(ret, keys, "left"))
+
+
+def daily_rows(sums: DataFrame, *more: str) -> DataFrame:
+    """Daily financials from the sums, number of orders and returns of each group; columns in ``more`` are kept."""
     net_revenue = F.col("net_sales") - F.col("return_value")
-    return (joined.withColumn("net_revenue", net_revenue)
+    return (sums.withColumn("return_value", F.coalesce("return_value", _z()))
+            .withColumn("net_revenue", net_revenue)
             .withColumn("gross_profit", F.col("net_revenue") - F.col("cogs"))
-            .select(*keys, F.lit("All").alias("category"), "order_count", "gross_revenue", "discount_amount",
+            .select(*more, "report_date", "channel", "region", F.lit("All").alias("category"), "order_count", "gross_revenue", "discount_amount",
                     "net_sales", "return_value", "net_revenue", "cogs", "gross_profit", "units_sold",
                     ratio_pos("gross_profit", "net_revenue").alias("gross_margin_pct"),
                     (F.col("net_revenue") / F.col("order_count")).alias("avg_order_value")))
