@@ -2,10 +2,10 @@
 and single tabular files (csv, txt, tsv) as named tables.
 
 Feed files of one entity may carry different headers (columns added or
-dropped over time).  Files are grouped by their header line, each group is
-read with its own all-text schema, and the groups are unioned by name, so
-a column absent from a file is null in its rows while a blank cell is the
-empty string.  Only file names and header lines are read on the driver.
+dropped over time).  Cells are taken by the header of their own file, so a
+column absent from a file is null in its rows while a blank cell is the
+empty string.  Large files are read by many tasks; the driver sees file
+names and column names only.
 """
 
 from __future__ import annotations
@@ -13,11 +13,11 @@ from __future__ import annotations
 import os
 import re
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from tillwise.operators.modeling import clean_identifier
+from tillwise.sources.split_csv import read_split_csv
 
 
 def _fs(spark: SparkSession, path: str):
@@ -38,16 +38,6 @@ def list_files(spark: SparkSession, folder: str, suffixes: tuple[str, ...] = (".
     return sorted(out)
 
 
-def header_line(spark: SparkSession, path: str) -> str:
-    jpath, fs = _fs(spark, path)
-    jvm = spark._jvm
-    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(fs.open(jpath), "UTF-8"))
-    try:
-        return (reader.readLine() or "").lstrip("\ufeff")
-    finally:
-        reader.close()
-
-
 def read_landed_csv(spark: SparkSession, folder: str, root: str | None = None, sep: str = ",") -> DataFrame:
     """Every CSV file of ``folder`` as text with ``source_file`` and ``raw_row``.
 
@@ -57,27 +47,17 @@ def read_landed_csv(spark: SparkSession, folder: str, root: str | None = None, s
     """
     files = list_files(spark, folder)
     root = (root or os.path.dirname(folder.rstrip("/"))).rstrip("/")
-    groups: dict[tuple[str, ...], list[str]] = {}
-    for path in files:
-        names = tuple(h.strip().lower().replace(" ", "_") for h in header_line(spark, path).split(sep))
-        groups.setdefault(names, []).append(path)
-    frames = []
-    for names, paths in groups.items():
-        schema = StructType([StructField(n, StringType()) for n in names])
-        df = (spark.read.schema(schema).option("header", True).option("multiLine", True).option("sep", sep)
-              .csv(paths))
-        df = df.select(*[F.coalesce(F.col(f"`{n}`"), F.lit("")).alias(n) for n in names],
-                       F.col("_metadata.file_path").alias("_path"))
-        frames.append(df)
-    if not frames:
+    if not files:
         return spark.createDataFrame([], "source_file string, raw_row bigint")
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f, allowMissingColumns=True)
-    rel = F.regexp_replace(F.col("_path"), "^(file:)?" + re.escape(root.removeprefix("file:")) + "/", "")
-    # Each file is one read task (multi-line CSV), so the id order is the line order.
-    line = F.row_number().over(Window.partitionBy("_path").orderBy(F.monotonically_increasing_id()))
-    return out.withColumn("raw_row", line.cast("long")).withColumn("source_file", rel).drop("_path")
+    records = read_split_csv(spark, files, sep)
+    name = lambda h: F.regexp_replace(F.lower(F.trim(h)), " ", "_")
+    headers = records.where("record = 0").select("path", F.transform("cells", name).alias("header"))
+    names = [r[0] for r in headers.select(F.explode("header").alias("name")).distinct().orderBy("name").collect()]
+    place = lambda n: F.array_position("header", F.lit(n)).cast("int")
+    cell = lambda n: F.when(place(n) > 0, F.coalesce(F.get("cells", place(n) - 1), F.lit("")))  # short lines end in blanks
+    rel = F.regexp_replace("path", "^(file:(//)?)?" + re.escape(root.removeprefix("file:")) + "/", "")
+    return (records.where("record > 0").join(F.broadcast(headers), "path")
+            .select(*[cell(n).alias(n) for n in names], rel.alias("source_file"), F.col("record").alias("raw_row")))
 
 
 def read_table_file(spark: SparkSession, path: str) -> tuple[str, DataFrame]:
