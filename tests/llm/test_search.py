@@ -8,7 +8,7 @@ from math import floor, log
 import numpy as np
 import pytest
 
-from tillwise.llm import flatgraph, lexical
+from tillwise.llm import flatgraph, language, lexical
 
 TERMS = "[^\\x00-\\x2F\\x3A-\\x40\\x5B-\\x60\\x7B-\\x7F]+"
 
@@ -88,3 +88,9 @@ def test_linked_vectors_of_odd_tables(spark):
     rows = [(5, [1.0, 0.0]), (5, [1.0, 0.0]), (None, [1.0]), (7, [0.0, 1.0])]  # repeated, without id, shorter
     found = flatgraph.near_duplicate_vectors(spark.createDataFrame(rows, schema)).collect()
     assert sorted((r.vec_id or 0, r.n_links, r.component_id) for r in found) == [(0, 2, 5), (5, 2, 5), (5, 2, 5), (7, 0, 7)]
+
+
+def test_labels_of_many_languages():
+    scores = np.zeros((3, 200), np.float32)
+    scores[[0, 1, 2], [150, 150, 199]] = 9
+    assert language.label_words(scores, np.array([2, 1]), 1.0).tolist() == [150, 150, 199]

@@ -106,8 +106,8 @@ def label_words(scores: np.ndarray, lengths: np.ndarray, penalty: float) -> np.n
     starts = (np.cumsum(lengths) - lengths)[order]
     active = np.searchsorted(-lengths[order], -np.arange(lengths.max(initial=0)), "left")
     best = np.zeros((len(lengths), scores.shape[1]), np.float32)
-    own = np.arange(scores.shape[1], dtype=np.int8)
-    back = np.zeros(scores.shape, np.int8)
+    own = np.arange(scores.shape[1], dtype=np.int16)
+    back = np.zeros(scores.shape, np.int16)
     for t, n in enumerate(active):
         rows, now = starts[:n] + t, best[:n]
         top = now.argmax(axis=1)
@@ -115,7 +115,7 @@ def label_words(scores: np.ndarray, lengths: np.ndarray, penalty: float) -> np.n
         back[rows] = np.where(now >= switch, own, top[:, None])
         np.maximum(now, switch, out=now)
         now += scores[rows]
-    state, labels = best.argmax(axis=1), np.zeros(len(scores), np.int8)
+    state, labels = best.argmax(axis=1), np.zeros(len(scores), np.int16)
     for t in range(len(active) - 1, -1, -1):
         n = active[t]
         rows = starts[:n] + t
@@ -146,7 +146,7 @@ def language_column(text: Column | str, model: LanguageModel, penalty: float = 1
                 winner = np.where(lengths > 0, counts.argmax(axis=1), len(model.languages))
                 share = counts.max(axis=1) / np.maximum(lengths, 1)
                 edges = np.flatnonzero(np.concatenate(([True], (np.diff(labels) != 0) | (np.diff(doc) != 0)))) if len(labels) else np.zeros(0, int)
-                span_langs, span_words = names[labels[edges]], np.diff(np.append(edges, len(labels))).astype(np.int32)
+                span_langs, span_words = names[labels[edges]], np.diff(np.append(edges, len(labels))).astype(np.int16)
                 cuts = np.searchsorted(doc[edges], np.arange(len(block) + 1))
                 rows.append(pd.DataFrame({
                     "lang": names[winner], "score": share,
