@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillwise.sources import sheets
 from tillwise.sources.landing import read_landed_csv, read_table_file
+from tillwise.sources.layers import LayerStore
 
 
 
@@ -70,3 +71,20 @@ def test_late_values_decide_on_a_column_too(spark):
     for rows in (values, values[::-1]):
         out, done = sheets.sanitize_frame(spark.createDataFrame(rows, "total_amount string").coalesce(1))
         assert done == {} and out.where("total_amount is null").count() == 0
+
+
+def test_merge_touches_only_partitions_that_change(spark):
+    store = LayerStore(spark, tempfile.mkdtemp(prefix="tillwise-merge-test-"))
+    rows = lambda *pairs: spark.createDataFrame(pairs, "id string, at int, v double")
+    last = lambda stored, new: stored.unionByName(new).groupBy("id").agg(F.max_by(F.struct("at", "v"), "at").alias("r")).select("id", "r.*")
+    merge = lambda *pairs: store.merge(rows(*pairs), "gold", "t", "id", last)
+    files = lambda: {os.path.join(d, f) for d, _, names in os.walk(store.path("gold", "t")) for f in names if f.endswith(".parquet")}
+    assert merge(*[(f"k{i}", 1, 0.5) for i in range(200)], (None, 1, 1.0))
+    before = files()
+    changed = merge(("k7", 2, None))
+    assert len(changed) == 1 and len(before - files()) == 1 == len(files() - before)
+    before = files()
+    assert merge(("k7", 2, None)) == merge(("k9", 0, 3.0)) == merge() == [] and files() == before
+    found = {r.id: r.v for r in store.read("gold", "t").collect()}
+    assert len(found) == 201 and found["k7"] is None and found["k9"] == 0.5 and found[None] == 1.0
+    assert [r.id for r in store.read_keys("gold", "t", rows(("k3", 0, 0.0), ("none", 0, 0.0)).select("id")).collect()] == ["k3"]

@@ -22,7 +22,7 @@ from tillwise.plans.warehouse import ENTITIES, Warehouse
 from tillwise.sources.bronze import write_bronze
 from tillwise.session import checkpoint_dir
 from tillwise.sources.feeds import LINEAGE
-from tillwise.sources.layers import LayerStore
+from tillwise.sources.layers import BUCKET, LayerStore
 
 STAR_TABLES = ("dim_date", "dim_customer", "dim_product", "dim_channel", "dim_location", "dim_supplier",
                "dim_payment_method", "dim_campaign", "fact_orders", "fact_payments", "fact_returns", "fact_inventory",
@@ -79,25 +79,15 @@ def export_csv(tables: dict[str, DataFrame], store: LayerStore, folder: str = "e
 
 
 def record_run(store: LayerStore, run: dict) -> DataFrame:
-    """Upsert one audit row keyed by run_id; all runs are kept.
-
-    The merged table is checkpointed before it replaces the old one, so the
-    overwrite never reads the files it is replacing.
-    """
+    """Upsert one audit row keyed by run_id; all runs are kept."""
     spark = store.spark
-    checkpoint_dir(spark)
     schema = "run_id string, started_at timestamp, finished_at timestamp, status string, phases string"
     new = spark.createDataFrame([(run["run_id"], run["started_at"], run["finished_at"], run["status"],
                                   run["phases"])], schema)
-    merged = new
-    if store.exists("audit", "pipeline_runs"):
-        merged = store.read("audit", "pipeline_runs").unionByName(new)
-    latest = (merged.groupBy("run_id").agg(F.max_by(F.struct("started_at", "finished_at", "status", "phases"),
-                                                     "finished_at").alias("r"))
-              .select("run_id", "r.*"))
-    kept = latest.checkpoint(eager=True)
-    store.write(kept, "audit", "pipeline_runs")
-    return store.read("audit", "pipeline_runs")
+    last = F.max_by(F.struct("started_at", "finished_at", "status", "phases"), "finished_at").alias("r")
+    store.merge(new, "audit", "pipeline_runs", "run_id",
+                lambda stored, new: stored.unionByName(new).groupBy("run_id").agg(last).select("run_id", "r.*"))
+    return store.read("audit", "pipeline_runs").drop(BUCKET)
 
 
 def warehouse_batch_run(spark: SparkSession, raw_dir: str, store: LayerStore, run_id: str) -> DataFrame:
@@ -223,13 +213,10 @@ def merge_registry(store: LayerStore, deliveries: DataFrame, name: str = "file_r
     checkpoint_dir(store.spark)
     log_name = f"{name}_deliveries"
     incoming = deliveries.select("file_name", "entity", "landed_at", "size_bytes")
-    merged = incoming
-    if store.exists("audit", log_name):
-        merged = store.read("audit", log_name).unionByName(incoming)
-    log = (merged.groupBy("file_name", "landed_at")
-           .agg(F.max_by(F.struct("entity", "size_bytes"), "size_bytes").alias("d"))
-           .select("file_name", "d.entity", "landed_at", "d.size_bytes").checkpoint(eager=True))
-    store.write(log, "audit", log_name)
+    largest = F.max_by(F.struct("entity", "size_bytes"), "size_bytes").alias("d")
+    store.merge(incoming, "audit", log_name, "file_name", lambda stored, new: (
+        stored.unionByName(new).groupBy("file_name", "landed_at").agg(largest)
+        .select("file_name", "d.entity", "landed_at", "d.size_bytes")))
     log = store.read("audit", log_name)
     registry = (log.groupBy("file_name").agg(
         F.max_by(F.struct("entity", "landed_at", "size_bytes"), F.struct("landed_at", "size_bytes")).alias("last"),
@@ -250,14 +237,15 @@ def merge_customer_history(store: LayerStore, lines: DataFrame) -> DataFrame:
 
     The cleaned lines are kept beside the versions, so files may come one by
     one, together, again or late: the history is always that of all lines.
+    Only the customers in ``lines`` get their versions anew.
     """
-    checkpoint_dir(store.spark)
-    if store.exists("gold", "customer_lines"):
-        lines = store.read("gold", "customer_lines").unionByName(lines)
     values = [c for c in lines.columns if c not in LINEAGE]
     listed_first = F.struct(F.col("landed_at").isNull(), F.col("landed_at"))
-    merged = (lines.groupBy(*LINEAGE).agg(F.min_by(F.struct(*values), listed_first).alias("line"))
-              .select("line.*", *LINEAGE).checkpoint())
-    store.write(merged, "gold", "customer_lines")
-    store.write(customer_versions(store.read("gold", "customer_lines")), "gold", "customer_history")
-    return store.read("gold", "customer_history")
+    store.merge(lines, "gold", "customer_lines", "customer_id", lambda stored, new: (
+        stored.unionByName(new).groupBy(*LINEAGE).agg(F.min_by(F.struct(*values), listed_first).alias("line"))
+        .select("line.*", *LINEAGE)))
+    touched = lines.select("customer_id").distinct()
+    versions = customer_versions(store.read_keys("gold", "customer_lines", touched))
+    store.merge(versions, "gold", "customer_history", "customer_id",
+                lambda stored, new: stored.join(touched, "customer_id", "left_anti").unionByName(new))
+    return store.read("gold", "customer_history").drop(BUCKET)
