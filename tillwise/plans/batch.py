@@ -90,11 +90,16 @@ def record_run(store: LayerStore, run: dict) -> DataFrame:
     return store.read("audit", "pipeline_runs").drop(BUCKET)
 
 
-def warehouse_batch_run(spark: SparkSession, raw_dir: str, store: LayerStore, run_id: str) -> DataFrame:
+def warehouse_batch_run(spark: SparkSession, raw_dir: str, store: LayerStore, run_id: str,
+                        tables: dict[str, DataFrame] | None = None, last_phase: str = "export") -> DataFrame:
     """Bronze, quality gate, silver, gold, marts, anomalies, forecast, export
-    and one audit row.  A CRITICAL gate stops the run after quality."""
+    and one audit row.  A CRITICAL gate stops the run after quality.
+
+    ``tables`` stand in for tables of ``raw_dir``; phases after ``last_phase``
+    are left out.
+    """
     started = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    source = Warehouse(spark, raw_dir)
+    source = Warehouse(spark, raw_dir, tables=tables)
     phases: list[tuple[str, str, int]] = []
     reasons: list[str] = []
 
@@ -116,7 +121,7 @@ def warehouse_batch_run(spark: SparkSession, raw_dir: str, store: LayerStore, ru
         return _finish(spark, store, run_id, started, phases, reasons)
     bronze = {e: store.read("bronze", e).where(F.col("run_id") == run_id).drop("run_id", "ingestion_timestamp")
               for e in ENTITIES}
-    w = Warehouse(spark, raw_dir, bronze=bronze)
+    w = Warehouse(spark, raw_dir, tables=tables, bronze=bronze)
     gate = {}
 
     def do_quality():
@@ -150,7 +155,7 @@ def warehouse_batch_run(spark: SparkSession, raw_dir: str, store: LayerStore, ru
          .agg(F.sum("row_count")).first()[0] or 0),
     ]
     for name, fn in steps:
-        if not phase(name, fn):
+        if not phase(name, fn) or name == last_phase:
             break
     return _finish(spark, store, run_id, started, phases, reasons)
 

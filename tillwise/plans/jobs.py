@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.stats import exact_quantiles
 from tillwise.operators import anomaly, briefing, customers, dashboard, forecast, marts, marts_sql, measures, modeling
-from tillwise.operators import orders, quality, quarantine
+from tillwise.operators import orders, quality, quarantine, revenue, uploads
 from tillwise.operators.expressions import evaluate_by_member, evaluate_expressions
 from tillwise.plans.warehouse import ENTITIES, Warehouse, warehouse
 
@@ -393,6 +393,17 @@ def cohort_retention(spark: SparkSession, raw_dir: str) -> DataFrame:
     return customers.cohort_retention(warehouse(spark, raw_dir).silver_orders)
 
 
+def revenue_drivers(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Each product's monthly change in net sales by volume, price, discount and range."""
+    return revenue.revenue_drivers(warehouse(spark, raw_dir).silver_orders)
+
+
+def late_revenue(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """How each month's revenue grew as late files landed."""
+    w = warehouse(spark, raw_dir)
+    return revenue.late_revenue(w.silver_orders, w.table("landed_files"))
+
+
 def churn_risk(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Risk that a customer has stopped buying, learned from earlier behaviour."""
     return customers.churn_risk(warehouse(spark, raw_dir).silver_orders)
@@ -977,6 +988,30 @@ def landed_csv_load(spark: SparkSession, raw_dir: str) -> DataFrame:
     return load.lines()
 
 
+def landed_csv_warehouse(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Load new CSV files, run the warehouse on all loaded so far, and return its product profitability."""
+    from tillwise.plans.batch import run_id_for, warehouse_batch_run as run
+    from tillwise.sources.layers import LayerStore
+    from tillwise.streaming.csv_load import CsvLoad
+    root = f"{store_for(spark, raw_dir).root}/csv_warehouse"
+    load = CsvLoad(spark, f"{root}/load")
+    load.run(raw_dir, glob="landed_csv*.parquet")
+    tables = {e: load.entity_lines(e) for e in ENTITIES}
+    store = LayerStore(spark, root)
+    run(spark, raw_dir, store, run_id_for(root), tables | {"landed_files": load.files().where("outcome = 'loaded'")}, last_phase="marts")
+    if store.exists("gold", "mart_product_profitability"):
+        return store.read("gold", "mart_product_profitability")
+    return _profitability(Warehouse(spark, raw_dir, tables=tables)).limit(0)  # the first gate has stopped the run
+
+
+def file_dashboards(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Revenue and units per month of every dropped CSV file, each kept as a table of its own."""
+    from tillwise.streaming.csv_load import first_readable
+    store = store_for(spark, raw_dir)
+    store.write(first_readable(warehouse(spark, raw_dir).table("landed_csv")), "uploads", "files", partition_by=["table_name"])
+    return uploads.file_dashboards(store.read("uploads", "files"))
+
+
 # --------------------------------------------------------------------------
 # Uploaded sheets through the generic sheet path
 # --------------------------------------------------------------------------

@@ -48,7 +48,7 @@ PARSED = (StructType().add("fault", StringType()).add("header", ArrayType(String
           .add("lines", ArrayType(ArrayType(StringType()))))
 
 
-@F.udf(PARSED)
+@F.udf(PARSED, useArrow=True)
 def parsed_csv(text: str | None):
     """Header and data lines of one file, or why it cannot be read. Short lines are filled up with ''."""
     csv.field_size_limit(sys.maxsize)
@@ -65,6 +65,16 @@ def parsed_csv(text: str | None):
     return None, header, [row + [""] * (len(header) - len(row)) for row in rows[1:]]
 
 
+def first_readable(files: DataFrame) -> DataFrame:
+    """Lines of the first readable delivery of every file name: source_file, raw_row, header, line and table_name."""
+    parsed = (files.where(accepted_name(F.col("file_name"))).withColumn("csv", parsed_csv("content"))
+              .select("file_name", F.struct("landed_at", "file_id").alias("at"), "csv.*").where("lines is not null"))
+    first = parsed.groupBy("file_name").agg(F.min_by(F.struct("header", "lines"), "at").alias("csv"))
+    table = F.regexp_replace(F.lower(F.regexp_replace("file_name", r"\.csv$", "")), "[^a-z0-9]+", "_")
+    return first.select(F.col("file_name").alias("source_file"), F.col("csv.header").alias("header"), table.alias("table_name"),
+                        F.posexplode("csv.lines").alias("at", "line")).withColumn("raw_row", F.col("at") + 1).drop("at")
+
+
 class CsvLoad:
     """One loading stream: its progress, bronze tables and file log under ``root``."""
 
@@ -119,10 +129,16 @@ class CsvLoad:
                  .option("checkpointLocation", self.checkpoint).trigger(availableNow=True).start())
         query.awaitTermination()
 
+    def entity_lines(self, entity: str) -> DataFrame:
+        """Loaded lines of one entity, each cell under its column."""
+        columns = ["source_file string", "raw_row bigint", *[f"{c} string" for c in FEEDS[entity].allowed]]
+        if not self.store.exists("bronze", entity):
+            return self.spark.createDataFrame([], ", ".join(columns))
+        return self._read("bronze", entity, ", ".join(columns)).drop("batch_id")
+
     def lines(self) -> DataFrame:
         """Every loaded line with its cells in the column order of its entity."""
-        tables = [self._read("bronze", entity, ", ".join(["source_file string", "raw_row bigint",
-                                                          *[f"{c} string" for c in feed.allowed]]))
+        tables = [self.entity_lines(entity)
                   .select("source_file", "raw_row", F.lit(entity).alias("entity"), F.array(*feed.allowed).alias("cells"))
                   for entity, feed in FEEDS.items() if self.store.exists("bronze", entity)]
         if not tables:
