@@ -4,7 +4,8 @@ from types import SimpleNamespace
 
 from pyspark.sql import functions as F
 
-from tillwise.operators import marts, marts_sql
+from tillwise.operators import marts, marts_sql, silver
+from tillwise.plans import jobs
 from tillwise.plans.batch import STAR_TABLES, export_csv, record_run, write_star
 from tillwise.plans.warehouse import Warehouse
 from tillwise.sources.layers import LayerStore
@@ -69,3 +70,24 @@ def test_all_anomalies_compete_for_the_queue(spark):
     orders = spark.createDataFrame(rows, "source_file string, raw_row long, order_id string, gross_revenue double, discount_pct double, quantity double")
     assert marts.business_anomalies(orders).count() == 50
     assert marts.business_anomalies(orders, keep=None).orderBy(F.desc("estimated_impact")).first().entity_id == "last"
+
+
+def test_queries_write_their_tables_and_counts_once(spark, small_dir):
+    store = jobs.store_for(spark, small_dir)
+    for _ in range(2):  # a second run doubles nothing
+        orders, customers, dims = (getattr(jobs, q)(spark, small_dir) for q in ("silver_orders", "silver_customers", "dim_product"))
+        report = jobs.quality_report(spark, small_dir)
+    assert store.read("silver", "orders").count() == orders.count() and store.read("gold", "dim_product").count() == dims.count()
+    assert store.read("audit", "quality_log").count() == report.count()
+    counts = {(r.entity, r.problem): r.lines for r in store.read("audit", "silver_counts").collect()}
+    assert counts["orders", "lines"] - counts["orders", "rejected"] == orders.count()
+    assert counts["customers", "lines"] - counts["customers", "rejected"] - counts["customers", "superseded"] == customers.count()
+
+
+def test_counts_of_rejected_lines(spark):
+    # made-up lines: sound, without id, with a date and a quantity that cannot be read
+    rows = [("a", "2024-01-01", "1", "2"), (" ", "2024-01-01", "1", "2"), ("b", "TBD", "x", "2"), ("c", "", "1", None)]
+    lines = spark.createDataFrame(rows, "order_id string, order_date string, quantity string, unit_price string")
+    assert tuple(silver.silver_order_counts(lines).first()) == (4, 3, 1, 1, 0)
+    people = spark.createDataFrame([("a",), ("a ",), ("",), (None,), ("b",)], "customer_id string")
+    assert tuple(silver.silver_customer_counts(people).first()) == (5, 2, 1)

@@ -184,6 +184,17 @@ def silver_order_counts(bronze: DataFrame) -> DataFrame:
     )
 
 
+def silver_customer_counts(bronze: DataFrame) -> DataFrame:
+    """Customer lines without an id, and those that a later line of the same customer replaced, one row."""
+    ids = bronze.groupBy(clean_id("customer_id").alias("id")).agg(F.count("*").alias("n"))
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0))
+    return ids.agg(total("n").alias("lines"), total(F.when(F.col("id").isNull(), F.col("n"))).alias("rejected"),
+                   total(F.when(F.col("id").isNotNull(), F.col("n") - 1)).alias("superseded"))
+
+
+#: Entities whose cleaning is counted.
+COUNTS = {"orders": silver_order_counts, "customers": silver_customer_counts}
+
 SILVER_BUILDERS = {
     "orders": silver_orders,
     "customers": silver_customers,

@@ -15,7 +15,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.operators import anomaly, forecast, marts, quality
+from tillwise.operators import anomaly, forecast, marts, quality, silver
 from tillwise.operators.customers import customer_versions
 from tillwise.plans import jobs
 from tillwise.plans.warehouse import ENTITIES, Warehouse
@@ -45,20 +45,37 @@ def write_star(w: Warehouse, store: LayerStore) -> DataFrame:
     """
     rows = []
     for name in STAR_TABLES:
-        df = getattr(w, name)
-        empty = df.isEmpty()
-        if empty and not store.exists("gold", name):
-            rows.append((name, 0))
-            continue
-        if name == "fact_orders":
-            df = df.withColumn("order_month", (F.col("date_key") / 100).cast("int"))
-            store.write(df, "gold", name, partition_by=None if empty else ["order_month"])
-        else:
-            store.write(df, "gold", name)
-        rows.append((name, store.read("gold", name).count()))
+        write_star_table(store, name, getattr(w, name))
+        rows.append((name, _count(store, "gold", name)))
     return w.spark.createDataFrame(rows, "table_name string, row_count bigint")
 
 
+def write_star_table(store: LayerStore, name: str, df: DataFrame) -> None:
+    """Replace one table of the star; an empty one is written only over an earlier build."""
+    empty = df.isEmpty()
+    if empty and not store.exists("gold", name):
+        return
+    if name == "fact_orders":
+        df = df.withColumn("order_month", (F.col("date_key") / 100).cast("int"))
+    store.write(df, "gold", name, partition_by=["order_month"] if name == "fact_orders" and not empty else None)
+
+
+def write_silver(w: Warehouse, store: LayerStore, entity: str) -> None:
+    """Replace a silver table, and store how many lines cleaning rejected, replaced or could not parse."""
+    store.write(w.silver(entity), "silver", entity)
+    if entity in silver.COUNTS:
+        counts = silver.COUNTS[entity](w.bronze(entity)).withColumn("entity", F.lit(entity))
+        long = counts.unpivot("entity", [c for c in counts.columns if c != "entity"], "problem", "lines")
+        store.write(long, "audit", "silver_counts", partition_by=["entity"], replace_partitions=True)
+
+
+def log_quality(store: LayerStore, report: DataFrame, run_id: str) -> DataFrame:
+    """Add a run's quality report to the log, in place of what the same run has logged before."""
+    stamped = report.withColumn("run_id", F.lit(run_id)).withColumn("logged_at", F.current_timestamp())
+    store.write(stamped, "audit", "quality_log", partition_by=["run_id"], replace_partitions=True)
+    return store.read("audit", "quality_log").where(F.col("run_id") == run_id)
+
+
 def mart_frames(spark: SparkSession, raw_dir: str) -> dict[str, DataFrame]:
     return {name: getattr(jobs, name)(spark, raw_dir) for name in MART_TABLES}
 
@@ -125,11 +142,9 @@ def warehouse_batch_run(spark: SparkSession, raw_dir: str, store: LayerStore, ru
     gate = {}
 
     def do_quality():
-        report = jobs._report(w).withColumn("run_id", F.lit(run_id)).withColumn("logged_at", F.current_timestamp())
-        store.write(report, "audit", "quality_log", partition_by=["run_id"], replace_partitions=True)
-        gate.update(quality.quality_status(store.read("audit", "quality_log").where(
-            F.col("run_id") == run_id)).first().asDict())
-        return store.read("audit", "quality_log").where(F.col("run_id") == run_id).count()
+        logged = log_quality(store, jobs._report(w), run_id)
+        gate.update(quality.quality_status(logged).first().asDict())
+        return logged.count()
 
     if not phase("quality", do_quality) or not gate.get("proceed", False):
         return _finish(spark, store, run_id, started, phases, reasons)
@@ -137,7 +152,7 @@ def warehouse_batch_run(spark: SparkSession, raw_dir: str, store: LayerStore, ru
     def do_silver():
         total = 0
         for e in ENTITIES:
-            store.write(w.silver(e), "silver", e)
+            write_silver(w, store, e)
             w.__dict__[f"silver_{e}"] = store.read("silver", e)
             total += w.__dict__[f"silver_{e}"].count()
         return total

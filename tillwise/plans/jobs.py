@@ -36,39 +36,55 @@ def _keep(w: Warehouse, df: DataFrame) -> DataFrame:
 # Silver and star
 # --------------------------------------------------------------------------
 
+def _silver_written(spark: SparkSession, raw_dir: str, entity: str) -> DataFrame:
+    """Replace the stored silver table and its counts, and return its rows."""
+    from tillwise.plans.batch import write_silver
+    w = warehouse(spark, raw_dir)
+    write_silver(w, store_for(spark, raw_dir), entity)
+    return w.silver(entity)
+
+
+def _star_written(spark: SparkSession, raw_dir: str, name: str) -> DataFrame:
+    """Replace the stored gold table, and return its rows."""
+    from tillwise.plans.batch import write_star_table
+    df = getattr(warehouse(spark, raw_dir), name)
+    write_star_table(store_for(spark, raw_dir), name, df)
+    return df
+
+
 def silver_orders(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Typed order lines with gross, discount and net amounts."""
-    return warehouse(spark, raw_dir).silver_orders
+    return _silver_written(spark, raw_dir, "orders")
 
 
 def silver_customers(spark: SparkSession, raw_dir: str) -> DataFrame:
     """One current row per customer."""
-    return warehouse(spark, raw_dir).silver_customers
+    return _silver_written(spark, raw_dir, "customers")
 
 
 def silver_products(spark: SparkSession, raw_dir: str) -> DataFrame:
     """One current row per SKU with unit margin."""
-    return warehouse(spark, raw_dir).silver_products
+    return _silver_written(spark, raw_dir, "products")
 
 
 def silver_payments(spark: SparkSession, raw_dir: str) -> DataFrame:
     """One current row per payment."""
-    return warehouse(spark, raw_dir).silver_payments
+    return _silver_written(spark, raw_dir, "payments")
 
 
 def silver_returns(spark: SparkSession, raw_dir: str) -> DataFrame:
     """One current row per return."""
-    return warehouse(spark, raw_dir).silver_returns
+    return _silver_written(spark, raw_dir, "returns")
 
 
 def silver_inventory(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Every usable weekly stock snapshot."""
-    return warehouse(spark, raw_dir).silver_inventory
+    return _silver_written(spark, raw_dir, "inventory")
 
 
 def silver_marketing(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Daily campaign rows with click-through rate."""
-    return warehouse(spark, raw_dir).silver_marketing
+    return _silver_written(spark, raw_dir, "marketing")
 
 
 def dim_date(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -77,14 +93,16 @@ def dim_date(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def dim_customer(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return warehouse(spark, raw_dir).dim_customer
+    return _star_written(spark, raw_dir, "dim_customer")
 
 
 def dim_product(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return warehouse(spark, raw_dir).dim_product
+    return _star_written(spark, raw_dir, "dim_product")
 
 
 def dim_lookups(spark: SparkSession, raw_dir: str) -> DataFrame:
+    for name in ("dim_channel", "dim_location", "dim_supplier", "dim_payment_method"):
+        _star_written(spark, raw_dir, name)
     return warehouse(spark, raw_dir).dim_lookups
 
 
@@ -93,7 +111,7 @@ def dim_campaign(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def fact_orders(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return warehouse(spark, raw_dir).fact_orders
+    return _star_written(spark, raw_dir, "fact_orders")
 
 
 def fact_payments(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -198,8 +216,11 @@ def _leakage(w: Warehouse) -> DataFrame:
 
 
 def mart_daily_financials(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Daily financials by channel and location; the stored mart is replaced."""
     w = warehouse(spark, raw_dir)
-    return marts.daily_financials(w.order_lines, w.return_lines)
+    daily = _memo(w, "daily", lambda: _keep(w, marts.daily_financials(w.order_lines, w.return_lines)))
+    store_for(spark, raw_dir).write(daily, "gold", "mart_daily_financials")
+    return daily
 
 
 def mart_product_profitability(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -732,7 +753,10 @@ def _report(w: Warehouse) -> DataFrame:
 
 def quality_report(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Every quality check of every entity in one table."""
-    return _report(warehouse(spark, raw_dir))
+    from tillwise.plans.batch import log_quality, run_id_for
+    report = _report(warehouse(spark, raw_dir))
+    log_quality(store_for(spark, raw_dir), report, run_id_for(raw_dir))
+    return report
 
 
 def quality_status_gate(spark: SparkSession, raw_dir: str) -> DataFrame:

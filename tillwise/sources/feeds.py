@@ -111,8 +111,8 @@ def read_feed(spark: SparkSession, raw_dir: str, entity: str) -> DataFrame:
 
 
 def file_lines(raw: DataFrame) -> DataFrame:
-    """Each (source_file, raw_row) line once; re-delivered copies are identical."""
-    return raw.dropDuplicates(list(LINEAGE))
+    """Each (source_file, raw_row) line once; re-delivered copies are identical, so whole rows are compared, by hashing alone."""
+    return raw.distinct()
 
 
 def bronze_lines(raw: DataFrame, entity: str) -> DataFrame:
