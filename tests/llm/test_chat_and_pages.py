@@ -1,5 +1,7 @@
 """Preference texts, page layout and the whole pipeline; all talk and markup is made up for the tests."""
 
+import time
+
 from tillwise.llm.chat import format_preferences
 from tillwise.llm.pages import build_tree, extract_text, render
 
@@ -43,6 +45,19 @@ def test_heads_end_where_the_body_begins():
         assert render(build_tree(page)) == "Text", page
 
 
+def test_broken_pages_take_no_longer_than_sound_ones():
+    started = time.perf_counter()
+    for part in ("<a ", "<!x ", "<a 'b", '<a "b> ', "<script></script ", "</b ", "<b></i>", "<a href='x>y"):
+        render(build_tree(part * 200_000))
+    assert time.perf_counter() - started < 60  # some of these took hours
+    assert render(build_tree("<p>one <a href='x>two</a> three")) == "one two three"
+
+
+def test_drawn_text_and_spanning_cells():
+    assert render(build_tree("<svg><title>no</title><desc>no</desc><text>bar</text></svg> <math><mi>x</mi></math>")) == "bar x"
+    assert render(build_tree("<table><tr><th>a<th>b<th>c<tr><td colspan='2'>wide<td>3</table>")) == "a     b  c\nwide     3"
+
+
 def test_odd_pages(spark):
     pages = [(1, None, "x"), (2, "", "x"), (3, "<b>" * 20_000 + "deep", "x"), (4, "a < b <a href='", "x"), (5, "<td>cell", "x")]
     found = dict(extract_text(spark.createDataFrame(pages, "page_id long, html string, text string")).select("page_id", "text").collect())

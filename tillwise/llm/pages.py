@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html import unescape
 from itertools import zip_longest
 
@@ -11,12 +12,13 @@ from pyspark.sql import DataFrame
 
 from tillwise.llm.words import text_udf
 
-MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>|<[!?/][^>]*>""", re.S)
+MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>?|<[!?/][^>]*>?""", re.S)
+SPAN = re.compile(r"""\bcolspan\s*=\s*["']?\s*(\d{1,4})""", re.I)
 ATTRIBUTE = re.compile(r"""([^\s/=][^\s/=]*)(?:\s*=\s*("[^"]*"|'[^']*'|\S+))?""")
 MAY_HIDE = re.compile("hidden|none", re.I)
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 RAW = frozenset("script style textarea title noscript noframes template iframe".split())
-UNSEEN = frozenset("head title script style template noscript noframes iframe svg math datalist object audio video canvas".split())
+UNSEEN = frozenset("head title script style template noscript noframes iframe datalist object audio video canvas desc metadata defs annotation annotation-xml".split())
 IN_HEAD = frozenset("base basefont bgsound link meta title script style template noscript noframes".split())
 #: Blank lines that an element keeps around itself: 2 for a paragraph's distance, 1 for a line of its own.
 DISTANCE = {t: 2 for t in "p h1 h2 h3 h4 h5 h6 ul ol dl table blockquote pre figure hr fieldset".split()} | {
@@ -31,10 +33,10 @@ ENDS = {
 
 
 class Element:
-    __slots__ = ("tag", "hidden", "children")
+    __slots__ = ("tag", "hidden", "span", "children")
 
-    def __init__(self, tag: str, hidden: bool = False):
-        self.tag, self.hidden, self.children = tag, hidden, []
+    def __init__(self, tag: str, hidden: bool = False, span: int = 1):
+        self.tag, self.hidden, self.span, self.children = tag, hidden, span, []
 
 
 def hides(attributes: str) -> bool:
@@ -48,13 +50,20 @@ def hides(attributes: str) -> bool:
 
 
 def build_tree(html: str) -> Element:
-    """Elements and texts of a page, with missing end tags supplied."""
+    """Elements and texts of a page, with missing end tags supplied.
+
+    A tag with a quote that never closes ends at the next ``>``; where there is
+    none, the rest of the page is text. So no part is searched again and again.
+    """
     root = Element("#root")
-    stack, at = [root], 0
+    stack, at, opened = [root], 0, Counter()
 
     def close(tags: set[str], scope: set[str]) -> None:
+        if not any(opened[tag] for tag in tags):
+            return
         for depth in range(len(stack) - 1, 0, -1):
             if stack[depth].tag in tags:
+                opened.subtract(element.tag for element in stack[depth:])
                 del stack[depth:]
                 return
             if stack[depth].tag in scope:
@@ -62,13 +71,19 @@ def build_tree(html: str) -> Element:
 
     def add(text: str) -> None:
         if stack[-1].tag == "head" and not text.isspace():
-            stack.pop()
+            opened[stack.pop().tag] -= 1
         stack[-1].children.append(unescape(text))
 
     while match := MARKUP.search(html, at):
         if match.start() > at:
             add(html[at:match.start()])
         at, (slash, tag, attributes) = match.end(), match.groups()
+        if html[at - 1] != ">" and not html.startswith("<!--", match.start()):
+            end = html.find(">", match.end(2) if tag else at)
+            if end < 0:
+                at = match.start()
+                break
+            at, attributes = end + 1, html[match.end(2):end]
         if not tag:
             continue
         tag = tag.lower()
@@ -76,17 +91,19 @@ def build_tree(html: str) -> Element:
             close({tag}, set() if tag in ("table", "body", "html") else {"table"} - {tag})
             continue
         if stack[-1].tag == "head" and tag not in IN_HEAD:
-            stack.pop()
+            opened[stack.pop().tag] -= 1
         if tag in ENDS:
             close(*ENDS[tag])
-        element = Element(tag, tag in UNSEEN or hides(attributes))
+        span = SPAN.search(attributes) if tag in ("td", "th") else None
+        element = Element(tag, tag in UNSEEN or hides(attributes), min(1000, max(1, int(span[1]))) if span else 1)
         stack[-1].children.append(element)
         if tag in RAW:
-            end = re.compile(f"</{tag}[^>]*>", re.I).search(html, at)
+            end = re.compile(f"</{tag}[^>]*>?", re.I).search(html, at)
             element.children.append(unescape(html[at:end.start() if end else len(html)]))
             at = end.end() if end else len(html)
         elif tag not in VOID:
             stack.append(element)
+            opened[tag] += 1
     if at < len(html):
         add(html[at:])
     return root
@@ -161,7 +178,8 @@ def render(root: Element) -> str:
             out.append(Lines())
             if not tables[-1]:
                 tables[-1].append([])
-            work.append(lambda row=tables[-1][-1]: row.append(str(out.pop())))
+            # A cell that spans columns leaves the others empty, so later cells stay below their heads.
+            work.append(lambda row=tables[-1][-1], span=node.span: row.extend([str(out.pop()), *[""] * (span - 1)]))
         elif distance:
             nested = tag in ("ul", "ol") and bool(lists)
             lines.block(1 if nested else distance)
