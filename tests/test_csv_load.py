@@ -44,3 +44,13 @@ def test_files_load_once_however_the_stream_is_cut(spark):
         ("Refunds/1.csv", 2, "returns", ["R2", "O2", "", "", "", ""]),
         ("rma/open.csv", 1, "returns", ["R3", "O3", "P3", "", "", ""]),
     ]
+
+
+def test_landed_table_may_be_a_folder_of_part_files(spark):
+    rows = [(i, name, dt.datetime(2024, 1, 1 + i), text) for i, (name, text) in enumerate(FILES)]
+    work = tempfile.mkdtemp(prefix="tillwise-csv-")
+    spark.createDataFrame(rows, FILE_SCHEMA).repartition(3).write.parquet(f"{work}/in/landed_csv.parquet")
+    load = CsvLoad(spark, f"{work}/out")
+    load.run(f"{work}/in", glob="landed_csv*.parquet")
+    assert load.files().count() == len([name for name, _ in FILES if not name.startswith("~$") and name.endswith(".csv")])
+    assert load.lines().count() == 4
