@@ -56,3 +56,16 @@ def test_registry_merge_is_idempotent(spark, small_dir):
     again = sorted(tuple(r) for r in merge_registry(store, landed).collect())
     assert first == again
     assert len(first) == min(100, landed.select("file_name").distinct().count())
+
+
+def test_manifest_table_may_be_a_folder_of_part_files(spark, small_dir):
+    landed = spark.read.parquet(f"{small_dir}/landed_files.parquet")
+    logs = []
+    for parts in (None, 3):
+        work = tempfile.mkdtemp(prefix="tillwise-manifest-test-")
+        if parts:
+            landed.repartition(parts).write.parquet(f"{work}/in/landed_files.parquet")
+        stream = BronzeStream(spark, f"{work}/out", feed_line_source(spark, small_dir))
+        stream.run(f"{work}/in" if parts else small_dir, glob="landed_files*.parquet")
+        logs.append([(r.files_ingested, r.rows_ingested, r.status) for r in stream.run_log().collect()])
+    assert logs[0] == logs[1] and logs[0][0][1] > 0
