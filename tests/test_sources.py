@@ -3,6 +3,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from tillwise.sources.feeds import file_lines
 from tillwise.sources import sheets
 from tillwise.sources.landing import read_landed_csv, read_table_file
 from tillwise.sources.layers import LayerStore
@@ -88,3 +89,13 @@ def test_merge_touches_only_partitions_that_change(spark):
     found = {r.id: r.v for r in store.read("gold", "t").collect()}
     assert len(found) == 201 and found["k7"] is None and found["k9"] == 0.5 and found[None] == 1.0
     assert [r.id for r in store.read_keys("gold", "t", rows(("k3", 0, 0.0), ("none", 0, 0.0)).select("id")).collect()] == ["k3"]
+
+
+def test_file_lines_are_dealt_out_before_copies_are_sought(spark):
+    lines = spark.createDataFrame([("a.csv", 1, "x"), ("a.csv", 1, "x"), ("a.csv", 2, "x"), ("b.csv", 1, None)],
+                                  "source_file string, raw_row long, cell string")
+    once = file_lines(lines)
+    assert sorted(tuple(r)[:2] for r in once.collect()) == [("a.csv", 1), ("a.csv", 2), ("b.csv", 1)]
+    plan = once._jdf.queryExecution().executedPlan().toString()
+    plan = plan.split("== Initial Plan ==")[-1]
+    assert plan.count("Exchange") == 1 and plan.rindex("HashAggregate") < plan.index("Exchange")
