@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillwise.functions.joins import left_lookup
 from tillwise.functions.numeric import literal_rows, sum0
 from tillwise.functions.parsing import last_word
 from tillwise.functions.stats import global_rank
@@ -22,7 +23,7 @@ from tillwise.operators import marts as _marts
 def dashboard_base(orders: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
     prod = products.select("product_id", "category", F.col("product_name"), F.col("cost").alias("unit_cost"))
     cust = customers.select("customer_id", "segment", F.lit(True).alias("_known_customer"))
-    base = orders.join(prod, "product_id", "left").join(cust, "customer_id", "left")
+    base = left_lookup(left_lookup(orders, prod, "product_id"), cust, "customer_id")
     cost = F.coalesce(F.col("quantity") * F.col("unit_cost"), F.lit(0.0))
     return (base.withColumn("revenue", F.col("net_sales")).withColumn("cost", cost)
             .withColumn("profit", F.col("revenue") - F.col("cost")))
