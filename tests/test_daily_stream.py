@@ -1,5 +1,6 @@
 """Daily financials kept up batch by batch against those of all lines at once; all lines are made up for the tests."""
 
+import os
 import random
 import tempfile
 from types import SimpleNamespace
@@ -8,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tillwise.operators import marts, silver, star
+from tillwise.plans import jobs
 from tillwise.sources.feeds import FEEDS
 from tillwise.sources.layers import LayerStore
 from tillwise.streaming.daily import MART, DailyFinancials
@@ -74,3 +76,11 @@ def test_a_small_batch_changes_only_its_months(spark):
     for batch, months in ((0, None), (1, ["2025-03"]), (2, ["2025-02"])):
         daily.add_batch(batch)
         assert daily.changed_months(batch - 1, batch) == months
+
+
+def test_refresh_follows_a_manifest_table_of_part_files(spark, small_dir, tmp_path):
+    for table in os.listdir(small_dir):
+        if table.startswith("raw_"):
+            os.symlink(os.path.join(small_dir, table), tmp_path / table)
+    spark.read.parquet(f"{small_dir}/landed_files.parquet").repartition(3).write.parquet(f"{tmp_path}/landed_files.parquet")
+    assert jobs.stream_refresh(spark, str(tmp_path)).where("order_count > 0").count() > 0
