@@ -78,9 +78,17 @@ def test_a_small_batch_changes_only_its_months(spark):
         assert daily.changed_months(batch - 1, batch) == months
 
 
-def test_refresh_follows_a_manifest_table_of_part_files(spark, small_dir, tmp_path):
+def test_refresh_follows_a_manifest_table_of_part_files(spark, small_dir, tmp_path, monkeypatch):
+    held, write = {}, LayerStore.write
+
+    def watched(store, df, layer, name, **options):
+        held[name] = df._jdf.queryExecution().optimizedPlan().toString().count("InMemoryRelation")
+        return write(store, df, layer, name, **options)
+
+    monkeypatch.setattr(LayerStore, "write", watched)
     for table in os.listdir(small_dir):
         if table.startswith("raw_"):
             os.symlink(os.path.join(small_dir, table), tmp_path / table)
     spark.read.parquet(f"{small_dir}/landed_files.parquet").repartition(3).write.parquet(f"{tmp_path}/landed_files.parquet")
     assert jobs.stream_refresh(spark, str(tmp_path)).where("order_count > 0").count() > 0
+    assert held["mart_customer_health"] <= 4  # kept frames in its plan: not those of every layer below

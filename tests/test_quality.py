@@ -58,3 +58,8 @@ def test_orphans_count_every_row_of_a_shared_reference(spark):
     found = {(r["child_entity"], r["child_column"]): r["affected_count"]
              for r in quality.dq_referential(empty | {"orders": orders, "products": products}).collect()}
     assert found[("orders", "product_id")] == 3 and found[("inventory", "product_id")] == 0
+
+
+def test_report_is_not_one_query_of_all_checks(spark, small_dir):
+    plan = jobs._report(Warehouse(spark, small_dir, persist=False))._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan and "parquet" not in plan
