@@ -4,7 +4,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from tillwise.sources import sheets
-from tillwise.sources.feeds import file_lines
+from tillwise.sources.feeds import file_lines, files_with_copies, lines_once
 from tillwise.sources.landing import read_landed_csv, read_table_file
 from tillwise.sources.layers import LayerStore
 
@@ -99,3 +99,15 @@ def test_file_lines_are_dealt_out_before_copies_are_sought(spark):
     plan = once._jdf.queryExecution().executedPlan().toString()
     plan = plan.split("== Initial Plan ==")[-1]
     assert plan.count("Exchange") == 1 and plan.rindex("HashAggregate") < plan.index("Exchange")
+
+
+def test_only_files_with_repeated_lines_are_compared(spark):
+    rows = [("a.csv", n, "x") for n in range(1, 200)] + [("b.csv", 63, "x"), ("b.csv", 64, "x"), ("b.csv", 64, "x"), ("b.csv", 127, None)]
+    lines = spark.createDataFrame(rows, "source_file string, raw_row long, cell string")
+    assert [r[0] for r in files_with_copies(lines).collect()] == ["b.csv"]
+    compared = []
+    once = lines_once(lines, lambda df: compared.append(df) or df)
+    assert sorted(tuple(r)[:2] for r in once.collect()) == sorted({r[:2] for r in rows})
+    assert compared[0].count() == 3
+    plan = lines_once(lines.where("source_file = 'a.csv'"))._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan
