@@ -71,3 +71,15 @@ def test_dense_keys_restart_per_group(spark):
     df = spark.createDataFrame(rows, "g string, v string")
     got = sorted((r["g"], r["v"], r["k"]) for r in stats.dense_keys(df, "v", "k", group="g", partitions=2).collect())
     assert got == [("x", "a", 1), ("x", "b", 2), ("y", "b", 1), ("y", "c", 2)]
+
+
+def test_several_quantiles_are_narrowed_down_together(spark, monkeypatch):
+    monkeypatch.setattr(stats, "FETCH_LIMIT", 2)
+    values = spark.range(3000).selectExpr("CAST(id * id AS DOUBLE) AS v")
+    sc = values.sparkSession.sparkContext
+    jobs = {}
+    for ranks in ({1500}, {0, 1, 700, 1500, 1501, 2999}):
+        sc.setJobGroup(f"ranks-{len(ranks)}", "")
+        assert stats._values_at(values, ranks, 0.0, 2999.0 ** 2) == {r: float(r * r) for r in ranks}
+        jobs[len(ranks)] = len(sc.statusTracker().getJobIdsForGroup(f"ranks-{len(ranks)}"))
+    assert jobs[6] <= jobs[1] + 4
