@@ -1,7 +1,8 @@
 from pyspark.sql import functions as F
 
 from tillwise.operators.silver import keep_last
-from tillwise.operators.star import first_order_price
+from tillwise.operators.star import first_order_price, returned_lines
+from tillwise.plans import jobs
 from tillwise.plans.warehouse import Warehouse
 from tillwise.sources.feeds import FEEDS
 
@@ -22,6 +23,8 @@ def test_order_lines_need_no_customers(spark, tmp_path):
     w = Warehouse(spark, str(tmp_path), tables=tables)  # a folder without any table of customers
     line, = w.order_lines.collect()
     assert (line.customer_id, line.product_key, line.channel_key, line.cogs, line.gross_profit) == ("C1", 1, 1, 6.0, 4.0)
+    shown = jobs._base(w).first()
+    assert (shown.product_name, shown.cost, shown.profit) == ("Kite", 6.0, 4.0)
     w.release()
 
 
@@ -38,4 +41,4 @@ def test_price_is_found_for_returned_orders_only(spark):
     orders = spark.createDataFrame([("O1", "b.csv", 1, 7.0), ("O1", "a.csv", 9, 5.0), ("O2", "a.csv", 1, 2.0)],
                                    "order_id string, source_file string, raw_row long, unit_price double")
     returns = spark.createDataFrame([("O1",), ("O1",), ("O3",)], "order_id string")
-    assert [tuple(r) for r in first_order_price(orders, returns).collect()] == [("O1", 5.0)]
+    assert [tuple(r) for r in first_order_price(returned_lines(orders, returns)).collect()] == [("O1", 5.0)]

@@ -2,8 +2,9 @@
 waterfalls, matrices and chart series.
 
 The dashboard base is every silver order line with its product (category,
-name, unit cost) and customer (segment); revenue is net sales and cost is
-quantity times unit cost (0 when the product or its cost is unknown).
+name, unit cost) and, where asked for, customer (segment); revenue is net
+sales and cost is quantity times unit cost (0 when the product or its cost is
+unknown).
 Top-k lists use ``orderBy(...).limit(k)``, which Spark runs as a
 distributed top-k; every filter is applied to rows, never by scaling totals.
 """
@@ -20,10 +21,15 @@ from tillwise.functions.stats import global_rank
 from tillwise.operators import marts as _marts
 
 
-def dashboard_base(orders: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
+def dashboard_base(orders: DataFrame, products: DataFrame, customers: DataFrame | None = None) -> DataFrame:
+    """Order lines with product and money columns, and the customer's if ``customers`` are given.
+
+    At size that lookup shuffles all lines, so panels that show nothing of the customer go without it.
+    """
     prod = products.select("product_id", "category", F.col("product_name"), F.col("cost").alias("unit_cost"))
-    cust = customers.select("customer_id", "segment", F.lit(True).alias("_known_customer"))
-    base = left_lookup(left_lookup(orders, prod, "product_id"), cust, "customer_id")
+    base = left_lookup(orders, prod, "product_id")
+    if customers is not None:
+        base = left_lookup(base, customers.select("customer_id", "segment", F.lit(True).alias("_known_customer")), "customer_id")
     cost = F.coalesce(F.col("quantity") * F.col("unit_cost"), F.lit(0.0))
     return (base.withColumn("revenue", F.col("net_sales")).withColumn("cost", cost)
             .withColumn("profit", F.col("revenue") - F.col("cost")))
